@@ -266,7 +266,7 @@ def file_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality.price_rules()
     summary = ordered.file_summary(sheet, files, rules)
     outcome = ordered.outcomes(spark, summary, _current_mark(spark, folder))
-    return ordered.outcome_report(sheet, summary, outcome, rules)
+    return ordered.outcome_report(sheet, outcome, rules)
 
 
 def refresh_staging_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,5 +44,12 @@ def keep_values(df: DataFrame, column: str, allowed: Iterable[str] = STATION_PRO
 
 
 def clean_sheet(df: DataFrame, tokens: Sequence[str] = DASH, products: Iterable[str] = STATION_PRODUCTS) -> DataFrame:
-    """The load's clean step: dashes to NULL, then only the station fuels."""
-    return keep_values(nullify_sentinels(df, tokens), "produto", products)
+    """The load's clean step: dashes to NULL, then only the station fuels.
+
+    When no product name is a placeholder token (the usual case) the product filter
+    goes first, where it reaches the Parquet scan; the result is the same.
+    """
+    products = list(products)
+    if set(products) & set(tokens):
+        return keep_values(nullify_sentinels(df, tokens), "produto", products)
+    return nullify_sentinels(keep_values(df, "produto", products), tokens)

@@ -14,6 +14,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ from weekpanel.operators.clean import clean_sheet
 from weekpanel.operators.incremental import advance, control_row, newer_than, read_watermark
 from weekpanel.operators.quality import Rule, failure_cases, price_rules, schema_ok
 from weekpanel.operators.staging import dedup_lines, normalize, upsert
-from weekpanel.schemas import DEFAULT_WATERMARK, SHEET_SCHEMA, STAGING_COLUMNS, STATES
-from weekpanel.sources.sinks import append_raw, archive_batches, archive_folder, fact_layout, overwrite_weeks
+from weekpanel.plans import ordered
+from weekpanel.schemas import DEFAULT_WATERMARK, STAGING_COLUMNS, STATES
+from weekpanel.sources.sinks import append_raw, archive_batches, fact_layout, overwrite_weeks
 from weekpanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -84,7 +86,27 @@ def run_load(
     control = wh.control.read()
     stored = read_watermark(spark, control, DEFAULT_WATERMARK)
     mark = stored if watermark is None else watermark
-    batch = clean_sheet(newer_than(sheet, mark))
+    # The batch is kept for the run so the gate and every write see the same rows
+    # without recomputing them; a lost block is recomputed from the unchanged landing.
+    batch = clean_sheet(newer_than(sheet, mark)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load_batch(spark, batch, files, wh, rules, mark, stored, control is not None, now, incremental_fact)
+    finally:
+        batch.unpersist()
+
+
+def _load_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    files: DataFrame | None,
+    wh: Warehouse,
+    rules: Sequence[Rule],
+    mark: _dt.date,
+    stored: _dt.date,
+    has_control: bool,
+    now: Column | None,
+    incremental_fact: bool,
+) -> LoadResult:
     if not schema_ok(batch):
         raise ValueError("the landing lacks a column the gate requires, or has it with another type")
     stats = gate_stats(batch, rules)
@@ -99,15 +121,13 @@ def run_load(
 
     pasta = stats["newest"].isoformat()
     archive_batches(batch, wh.archive, pasta)
-    archived = spark.read.schema(SHEET_SCHEMA).parquet(archive_folder(wh.archive, pasta))
-    append_raw(archived, wh.raw)
+    append_raw(batch, wh.raw)
     staging = wh.staging.ensure()
-    merged = upsert(staging, dedup_lines(archived, files))
-    wh.staging.replace(merged)
+    wh.staging.replace(upsert(staging, dedup_lines(batch, files)))
     new_staging = wh.staging.read()
-    weeks = archived.select(F.to_date("data_inicial").alias("data_inicial")).distinct() if incremental_fact else None
+    weeks = batch.select(F.to_date("data_inicial").alias("data_inicial")).distinct() if incremental_fact else None
     publish_fact(spark, wh, new_staging, weeks)
-    new_mark = advance(stored if control is not None else None, stats["newest"])
+    new_mark = advance(stored if has_control else None, stats["newest"])
     wh.control.replace(control_row(spark, new_mark, now))
     log.info("loaded %d lines up to %s", stats["n"], pasta)
     return LoadResult("loaded", mark, new_mark, stats["n"], pasta)
@@ -133,17 +153,6 @@ def fact_rows(wh: Warehouse) -> DataFrame:
     return wh.fact.read()
 
 
-__all__ = [
-    "LoadResult",
-    "fact_layout",
-    "gate_stats",
-    "publish_fact",
-    "rebuild_staging",
-    "refresh_staging",
-    "replace_staging",
-    "run_load",
-]
-
 
 @dataclass
 class FilesResult:
@@ -168,21 +177,37 @@ def run_file_loads(
     same name wins), one raw append, one staging version, the touched fact weeks,
     and the control row last.
     """
-    from weekpanel.plans import ordered
-
     rules = price_rules(states)
     control = wh.control.read()
     stored = read_watermark(spark, control, DEFAULT_WATERMARK)
     summary = ordered.file_summary(sheet, files, rules)
-    outcome = ordered.outcomes(spark, summary, stored).checkpoint(eager=True)
-    report = ordered.outcome_report(sheet, summary, outcome, rules)
+    outcome = ordered.outcomes(spark, summary, stored)
+    report = ordered.outcome_report(sheet, outcome, rules)
     for r in outcome.where(F.col("situacao") == "rejected").select("file_id").limit(LOGGED_FAILURES).collect():
         log.warning("workbook %s rejected by the quality gate", r.file_id)
     loaded = outcome.where(F.col("situacao") == "loaded").count()
     if loaded == 0:
         return FilesResult(report, 0, stored)
 
-    lines = ordered.loaded_lines(sheet, outcome)
+    lines = ordered.loaded_lines(sheet, outcome).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load_files(spark, lines, files, outcome, report, loaded, stored, control is not None, wh, now)
+    finally:
+        lines.unpersist()
+
+
+def _load_files(
+    spark: SparkSession,
+    lines: DataFrame,
+    files: DataFrame,
+    outcome: DataFrame,
+    report: DataFrame,
+    loaded: int,
+    stored: _dt.date,
+    has_control: bool,
+    wh: Warehouse,
+    now: Column | None,
+) -> FilesResult:
     archive_batches(ordered.archive_rows(lines, outcome), wh.archive, F.col("pasta"))
     append_raw(lines, wh.raw)
     staging = wh.staging.ensure()
@@ -191,5 +216,19 @@ def run_file_loads(
     weeks = lines.select(F.to_date("data_inicial").alias("data_inicial")).distinct()
     publish_fact(spark, wh, new_staging, weeks)
     mark = ordered.final_mark(outcome, stored)
-    wh.control.replace(control_row(spark, advance(stored if control is not None else None, mark), now))
+    wh.control.replace(control_row(spark, advance(stored if has_control else None, mark), now))
     return FilesResult(report, loaded, mark)
+
+
+__all__ = [
+    "FilesResult",
+    "LoadResult",
+    "fact_layout",
+    "gate_stats",
+    "publish_fact",
+    "rebuild_staging",
+    "refresh_staging",
+    "replace_staging",
+    "run_file_loads",
+    "run_load",
+]

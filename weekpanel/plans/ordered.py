@@ -44,7 +44,8 @@ _DAY_US = 86_400_000_000
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 OUTCOME_SCHEMA = (
-    "ordem long, file_id long, landed_at timestamp, antes date, situacao string, marca_apos date, pasta string"
+    "ordem long, file_id long, landed_at timestamp, linhas long, antes date, situacao string, marca_apos date, "
+    "pasta string"
 )
 
 
@@ -89,25 +90,25 @@ def _step(state: np.ndarray, dom: np.ndarray, index: dict[int, int], m, a) -> np
 
 
 def outcomes(spark: SparkSession, summary: DataFrame, start: _dt.date, partitions: int | None = None) -> DataFrame:
-    """Per file, in arrival order: ordem, file_id, landed_at, antes (mark before it),
+    """Per file, in arrival order: ordem, file_id, landed_at, linhas, antes (mark before it),
     situacao ('skipped', 'rejected', 'loaded'), marca_apos and pasta (loaded files only)."""
-    # The reachable marks: the start and the day of each file's newest clean line.
-    days = summary.where(F.col("_m").isNotNull()).select(
-        (F.col("_m") - F.pmod(F.col("_m"), F.lit(_DAY_US))).alias("d")
-    ).distinct()
-    domain = sorted({_us(start)} | {int(r["d"]) for r in days.collect()})
-    index = {d: i for i, d in enumerate(domain)}
-    start_state = index[_us(start)]
-
     shared_folder(spark)  # the reliable checkpoint below needs the shared folder
     p = partitions or spark.sparkContext.defaultParallelism
     ranged = (
         summary.repartitionByRange(p, "landed_at", "file_id")
         .sortWithinPartitions("landed_at", "file_id")
         .withColumn("_pid", F.spark_partition_id())
-        # Reliable checkpoint: both passes must see the same partition boundaries.
+        # Reliable checkpoint: both passes must see the same partition boundaries,
+        # and the landing is aggregated once.
         .checkpoint(eager=True)
     )
+    # The reachable marks: the start and the day of each file's newest clean line.
+    days = ranged.where(F.col("_m").isNotNull()).select(
+        (F.col("_m") - F.pmod(F.col("_m"), F.lit(_DAY_US))).alias("d")
+    ).distinct()
+    domain = sorted({_us(start)} | {int(r["d"]) for r in days.collect()})
+    index = {d: i for i, d in enumerate(domain)}
+    start_state = index[_us(start)]
 
     def compose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         dom = np.array(domain, dtype=np.int64)
@@ -161,6 +162,7 @@ def outcomes(spark: SparkSession, summary: DataFrame, start: _dt.date, partition
                     "ordem": np.arange(i + 1, i + n + 1, dtype=np.int64),
                     "file_id": pdf["file_id"].to_numpy(),
                     "landed_at": pdf["landed_at"],
+                    "linhas": pdf["linhas"].to_numpy(),
                     "antes": before,
                     "situacao": status,
                     "marca_apos": after,
@@ -169,7 +171,8 @@ def outcomes(spark: SparkSession, summary: DataFrame, start: _dt.date, partition
             )
             i += n
 
-    return ranged.mapInPandas(apply, OUTCOME_SCHEMA)
+    # One row per file; checkpointed so the pandas pass runs once however often it is read.
+    return ranged.mapInPandas(apply, OUTCOME_SCHEMA).checkpoint(eager=True)
 
 
 def file_counts(sheet: DataFrame, outcome: DataFrame, rules: Sequence[Rule], products=STATION_PRODUCTS) -> DataFrame:
@@ -186,12 +189,11 @@ def file_counts(sheet: DataFrame, outcome: DataFrame, rules: Sequence[Rule], pro
     )
 
 
-def outcome_report(sheet: DataFrame, summary: DataFrame, outcome: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def outcome_report(sheet: DataFrame, outcome: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """ordem, file_id, linhas, novas, limpas, falhas, situacao, marca_apos, pasta."""
     counts = file_counts(sheet, outcome, rules)
     return (
-        outcome.join(summary.select("file_id", "linhas"), "file_id", "left")
-        .join(counts, "file_id", "left")
+        outcome.join(counts, "file_id", "left")
         .select(
             "ordem",
             "file_id",

@@ -17,15 +17,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekpanel.plans.load import FilesResult, run_file_loads
 from weekpanel.schemas import SHEET_SCHEMA, STATES
 from weekpanel.sources.warehouse import Warehouse
+from weekpanel.sources.workbook import HEADER_ROW, parse_workbooks
 
 OUTCOMES = "outcomes"
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def arrived_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Registered workbooks with lines in this micro-batch (a semi join on a small key set)."""
@@ -71,3 +76,47 @@ def run_available(
     )
     query.awaitTermination()
     return results
+
+
+def run_available_workbooks(
+    spark: SparkSession,
+    landing: str,
+    wh: Warehouse,
+    checkpoint: str,
+    pattern: str = "*.xlsx",
+    max_files_per_trigger: int | None = None,
+    header_row: int = HEADER_ROW,
+    states: Sequence[str] = STATES,
+) -> list[FilesResult]:
+    """The recurring load straight from a folder of .xlsx workbooks.
+
+    Each micro-batch parses its arrived workbooks (in parallel across files), then
+    loads them one batch per workbook in arrival order, as ``run_available`` does.
+    """
+    results: list[FilesResult] = []
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        lines, files = parse_workbooks(batch, header_row)
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            result = run_file_loads(session, lines, files, wh, states)
+            result.report.withColumn("lote", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
+                f"{wh.root}/{OUTCOMES}"
+            )
+        finally:
+            lines.unpersist()
+        results.append(result)
+
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (
+        reader.load(landing)
+        .writeStream.foreachBatch(load_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return results

@@ -142,6 +142,14 @@ def coverage(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.coverage(_fact(spark, folder))
 
 
+def delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.delivery_lag(_sheet(spark, folder), _files(spark, folder))
+
+
+def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_revisions(clean_sheet(_sheet(spark, folder)))
+
+
 # The load and its steps ------------------------------------------------------------
 
 

@@ -164,3 +164,46 @@ def coverage(fact: DataFrame) -> DataFrame:
         F.min("data_inicial").alias("inicio"),
         F.max("data_inicial").alias("fim"),
     )
+
+
+def delivery_lag(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per registered workbook: its newest survey week and the whole days from that
+    week's end (start + 6 days) to its landing; NULL for a workbook without dated lines.
+
+    One partial aggregation by file over the lines, then a join to the register.
+    """
+    newest = lines.groupBy("file_id").agg(
+        F.max(F.to_date("data_inicial")).alias("semana"), F.count(F.lit(1)).alias("linhas")
+    )
+    landed = F.to_date(F.col("landed_at"))
+    return files.select("file_id", "file_name", "landed_at").join(newest, "file_id", "left").select(
+        "file_id",
+        "file_name",
+        "landed_at",
+        F.coalesce("linhas", F.lit(0)).cast("bigint").alias("linhas"),
+        "semana",
+        F.datediff(landed, F.date_add("semana", 6)).cast("bigint").alias("dias_apos_semana"),
+    )
+
+
+def price_revisions(lines: DataFrame) -> DataFrame:
+    """Keys (week, state, product) delivered with more than one retail price.
+
+    entregas: distinct files that carried the key; precos: distinct prices; minimo,
+    maximo: the price range. Prices are compared after NaN becomes NULL; NULL prices
+    are not a revision.
+    """
+    price = F.when(~F.isnan("preco_medio_revenda"), F.col("preco_medio_revenda"))
+    keyed = lines.select(
+        F.to_date("data_inicial").alias("data_inicial"), "estado", "produto", "file_id", price.alias("p")
+    )
+    return (
+        keyed.groupBy("data_inicial", "estado", "produto")
+        .agg(
+            F.count_distinct("file_id").alias("entregas"),
+            F.count_distinct("p").alias("precos"),
+            F.min("p").alias("minimo"),
+            F.max("p").alias("maximo"),
+        )
+        .where(F.col("precos") > 1)
+    )

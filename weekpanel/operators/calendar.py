@@ -55,7 +55,7 @@ def with_calendar(
     The calendar's size is known from its bounds (``days``); it is broadcast only when
     that bound is below MAX_BROADCAST_DAYS, otherwise the planner picks the join.
     """
-    cal = calendar.drop("__unused__")
+    cal = calendar
     if days is not None and days <= MAX_BROADCAST_DAYS:
         cal = F.broadcast(cal)
     joined = fact.join(cal, fact[on] == cal["data"], "left")

@@ -143,16 +143,6 @@ def rebuild_staging(raw: DataFrame) -> DataFrame:
     return normalize(raw)
 
 
-def replace_staging(wh: Warehouse, df: DataFrame) -> DataFrame:
-    """Replace staging with ``df`` (a new version, complete before it becomes current)."""
-    wh.staging.replace(df)
-    return wh.staging.read()
-
-
-def fact_rows(wh: Warehouse) -> DataFrame:
-    return wh.fact.read()
-
-
 
 @dataclass
 class FilesResult:
@@ -228,7 +218,6 @@ __all__ = [
     "publish_fact",
     "rebuild_staging",
     "refresh_staging",
-    "replace_staging",
     "run_file_loads",
     "run_load",
 ]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekpanel.schemas import SHEET_COLUMNS, STAGING_COLUMNS, STAGING_KEYS
+from weekpanel.schemas import SHEET_COLUMNS, STAGING_COLUMNS
 
 ARCHIVE_PARTITION = "semana"
 
@@ -64,7 +64,6 @@ def overwrite_weeks(staging: DataFrame, weeks: DataFrame, path: str, partition:
 
 __all__ = [
     "ARCHIVE_PARTITION",
-    "STAGING_KEYS",
     "append_raw",
     "archive_batches",
     "archive_folder",

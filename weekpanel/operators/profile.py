@@ -127,28 +127,95 @@ def profile_domains(df: DataFrame, max_values: int = 30, edge: int = 5) -> DataF
     )
 
 
+def exact_percentiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75), partitions: int | None = None
+) -> DataFrame:
+    """Exact percentiles, interpolated linearly between closest ranks: coluna, p, valor.
+
+    A distributed selection, so no task holds a column's whole domain: distinct values
+    are counted (map-side combined), range-partitioned by (column, value) and
+    checkpointed; the driver receives only each partition's count per column (P x
+    columns numbers) and turns them into rank offsets; a running count within each
+    partition then places every distinct value's rank span, and a join to the wanted
+    ranks (two per percentile) picks the values to interpolate.
+    """
+    import math
+
+    from weekpanel.sources.warehouse import shared_folder
+
+    spark = df.sparkSession
+    values = df.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("coluna"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in columns])
+        )
+    ).where(F.col("v").isNotNull())
+    counts = values.groupBy("coluna", "v").agg(F.count(F.lit(1)).alias("k"))
+    shared_folder(spark)
+    p = partitions or spark.sparkContext.defaultParallelism
+    ranged = (
+        counts.repartitionByRange(p, "coluna", "v").withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    totals = sorted(ranged.groupBy("_pid", "coluna").agg(F.sum("k").alias("t")).collect(), key=lambda r: r["_pid"])
+    offsets, n = [], {}
+    for r in totals:
+        offsets.append((r["_pid"], r["coluna"], n.get(r["coluna"], 0)))
+        n[r["coluna"]] = n.get(r["coluna"], 0) + r["t"]
+    targets = []
+    for c, total in n.items():
+        for q in probs:
+            h = q * (total - 1)
+            for rank in {math.floor(h), math.ceil(h)}:
+                targets.append((c, float(q), float(h), math.floor(h), rank))
+    schema = "coluna string, p double, h double, lo long, rank long"
+    if not targets:
+        return spark.createDataFrame([], "coluna string, p double, valor double")
+    offs = spark.createDataFrame(offsets, "_pid int, coluna string, _off long")
+    wanted = spark.createDataFrame(targets, schema)
+    running = Window.partitionBy("_pid", "coluna").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = ranged.join(F.broadcast(offs), ["_pid", "coluna"]).withColumn(
+        "_end", F.col("_off") + F.sum("k").over(running)
+    )
+    hits = spans.join(F.broadcast(wanted), "coluna").where(
+        (F.col("rank") >= F.col("_end") - F.col("k")) & (F.col("rank") < F.col("_end"))
+    )
+    picked = hits.groupBy("coluna", "p", "h", "lo").agg(
+        F.max(F.when(F.col("rank") == F.col("lo"), F.col("v"))).alias("v_lo"),
+        F.max(F.when(F.col("rank") != F.col("lo"), F.col("v"))).alias("v_hi"),
+    )
+    return picked.select(
+        "coluna",
+        "p",
+        F.when(F.col("v_hi").isNull(), F.col("v_lo"))
+        .otherwise(F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
+        .alias("valor"),
+    )
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Per column: contagem, media, desvio (sample), minimo, q1, mediana, q3, maximo.
 
-    NULL and NaN are left out. ``exact`` quartiles interpolate linearly between closest
-    ranks (``percentile``: its buffer holds one entry per distinct value). Otherwise
-    ``percentile_approx`` with rank error at most 1/``accuracy`` of the count, in
-    bounded memory.
+    NULL and NaN are left out. Count, moments and extremes come from one aggregation.
+    ``exact`` quartiles come from ``exact_percentiles`` (a distributed selection);
+    otherwise ``percentile_approx`` with rank error at most 1/``accuracy`` of the
+    count, in bounded memory and the same single aggregation.
     """
     aggs = []
     for i, c in enumerate(columns):
         v = nan_to_null(F.col(c).cast("double"))
-        quart = (
-            F.percentile(v, [0.25, 0.5, 0.75]) if exact else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-        )
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"m{i}"),
             F.stddev_samp(v).alias(f"d{i}"),
             F.min(v).alias(f"lo{i}"),
-            quart.alias(f"q{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
+    quart = (
+        (lambda i, k: F.col(f"q{i}")[k].cast("double"))
+        if not exact
+        else (lambda i, k: F.lit(None).cast("double"))
+    )
     rows = F.array(
         *[
             F.struct(
@@ -157,15 +224,25 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = True, a
                 F.col(f"m{i}").alias("media"),
                 F.col(f"d{i}").alias("desvio"),
                 F.col(f"lo{i}").alias("minimo"),
-                F.col(f"q{i}")[0].cast("double").alias("q1"),
-                F.col(f"q{i}")[1].cast("double").alias("mediana"),
-                F.col(f"q{i}")[2].cast("double").alias("q3"),
+                quart(i, 0).alias("q1"),
+                quart(i, 1).alias("mediana"),
+                quart(i, 2).alias("q3"),
                 F.col(f"hi{i}").alias("maximo"),
             )
             for i, c in enumerate(columns)
         ]
     )
-    return df.agg(*aggs).select(F.inline(rows))
+    summary = df.agg(*aggs).select(F.inline(rows))
+    if not exact:
+        return summary
+    q = exact_percentiles(df, columns).groupBy("coluna").agg(
+        F.max(F.when(F.col("p") == 0.25, F.col("valor"))).alias("q1"),
+        F.max(F.when(F.col("p") == 0.5, F.col("valor"))).alias("mediana"),
+        F.max(F.when(F.col("p") == 0.75, F.col("valor"))).alias("q3"),
+    )
+    return summary.drop("q1", "mediana", "q3").join(q, "coluna", "left").select(
+        "coluna", "contagem", "media", "desvio", "minimo", "q1", "mediana", "q3", "maximo"
+    )
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "contagem") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,9 +109,7 @@ def failure_cases(df: DataFrame, rules: Sequence[Rule], ids: Sequence[str] = ("f
 def any_failure(df: DataFrame, rules: Sequence[Rule]) -> Column:
     """True where a row breaks at least one rule."""
     types = _dtypes(df)
-    return F.greatest(*[r.fails(types[r.column]) for r in rules]) if len(rules) > 1 else rules[0].fails(
-        types[rules[0].column]
-    )
+    return reduce(lambda a, b: a | b, [r.fails(types[r.column]) for r in rules])
 
 
 def failure_count(df: DataFrame, rules: Sequence[Rule]) -> Column:

@@ -53,7 +53,7 @@ WITH RECURSIVE
     SELECT o.ordem, o.file_id, o.linhas,
         count(c.file_id) FILTER (WHERE c.data_inicial > CAST(o.antes AS TIMESTAMP)) AS novas,
         count(c.file_id) FILTER (WHERE c.data_inicial > CAST(o.antes AS TIMESTAMP) AND c.produto IN ('GASOLINA COMUM', 'GASOLINA ADITIVADA', 'ETANOL HIDRATADO', 'OLEO DIESEL', 'OLEO DIESEL S10')) AS limpas,
-        COALESCE(sum(
+        CAST(COALESCE(sum(
             CASE WHEN c.data_inicial > CAST(o.antes AS TIMESTAMP) AND c.produto IN ('GASOLINA COMUM', 'GASOLINA ADITIVADA', 'ETANOL HIDRATADO', 'OLEO DIESEL', 'OLEO DIESEL S10') THEN
                 (c.unidade_de_medida IS NULL)::INT + (c.produto IS NULL)::INT + (c.estado IS NULL)::INT
                 + (c.data_inicial IS NULL)::INT + (c.preco_medio_revenda IS NULL OR isnan(c.preco_medio_revenda))::INT
@@ -64,7 +64,7 @@ WITH RECURSIVE
     'PARA', 'PARAIBA', 'PARANA', 'PERNAMBUCO', 'PIAUI', 'RIO DE JANEIRO', 'RIO GRANDE DO NORTE',
     'RIO GRANDE DO SUL', 'RONDONIA', 'RORAIMA', 'SANTA CATARINA', 'SAO PAULO', 'SERGIPE', 'TOCANTINS'))::INT
                 + (c.preco_medio_revenda IS NOT NULL AND NOT isnan(c.preco_medio_revenda) AND NOT (c.preco_medio_revenda > 0))::INT
-            ELSE 0 END), 0) AS falhas,
+            ELSE 0 END), 0) AS BIGINT) AS falhas,
         o.situacao, o.marca_apos, CASE WHEN o.situacao = 'loaded' THEN o.m_day END AS pasta
     FROM o LEFT JOIN c ON c.file_id = o.file_id
     GROUP BY o.ordem, o.file_id, o.linhas, o.antes, o.situacao, o.marca_apos, o.m_day

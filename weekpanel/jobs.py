@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,13 +196,17 @@ def next_control(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_batch(spark: SparkSession, folder: str) -> DataFrame:
-    batch = _clean_batch(spark, folder)
-    newest = batch.agg(F.max(F.to_date("data_inicial")).alias("d")).first()["d"]
-    if newest is None:
-        return spark.createDataFrame([], "pasta string, linhas bigint")
-    wh = _warehouse(spark, folder, "archive", from_current_state=True)
-    pasta = newest.isoformat()
-    archive_batches(batch, wh.archive, pasta)
+    # Kept for the job: the newest week and the write read the same rows once.
+    batch = _clean_batch(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        newest = batch.agg(F.max(F.to_date("data_inicial")).alias("d")).first()["d"]
+        if newest is None:
+            return spark.createDataFrame([], "pasta string, linhas bigint")
+        wh = _warehouse(spark, folder, "archive", from_current_state=True)
+        pasta = newest.isoformat()
+        archive_batches(batch, wh.archive, pasta)
+    finally:
+        batch.unpersist()
     written = spark.read.parquet(archive_folder(wh.archive, pasta))
     return written.agg(F.count(F.lit(1)).alias("linhas")).select(F.lit(pasta).alias("pasta"), "linhas")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from weekpanel.llm.text import IS_WORD, Texts, mix, span_hashes, window_hashes, words
+from weekpanel.llm.text import IS_WORD, Texts, in_row, span_hashes, window_hashes, words
 
 WINDOW_WORDS = 8
 
@@ -32,11 +32,6 @@ def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[offsets])
 
 
-def _in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return mix(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-
-
 def statistics(texts: Texts) -> dict[str, np.ndarray]:
     """Per text: ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
@@ -53,14 +48,14 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
     ends = np.sort(np.concatenate([breaks, offsets[1:]]))
     line_row = np.repeat(np.arange(texts.rows), _per_row(data == 10, offsets) + 1)
     has_word = np.diff(np.concatenate([[0], np.cumsum(in_word)])[np.stack([starts, ends])], axis=0)[0] > 0
-    lines = _in_row(span_hashes(data, starts, ends), line_row)[has_word]
+    lines = in_row(span_hashes(data, starts, ends), line_row)[has_word]
     line_row = line_row[has_word]
     out["n_lines"] = np.bincount(line_row, minlength=texts.rows)
     out["n_dup_lines"] = out["n_lines"] - np.bincount(line_row[np.unique(lines, return_index=True)[1]], minlength=texts.rows)
 
     windows, whole = window_hashes(found, WINDOW_WORDS)
     at = np.flatnonzero(whole)
-    windows = _in_row(windows[at], row[at])
+    windows = in_row(windows[at], row[at])
     in_order = np.sort(windows)
     twice = np.unique(in_order[1:][in_order[1:] == in_order[:-1]])
     again = at[np.isin(windows, twice)] if len(twice) else at[:0]
@@ -69,6 +64,6 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
     np.add.at(change, again + WINDOW_WORDS, -1)
     out["n_repeat_words"] = _per_row(np.cumsum(change)[:-1] > 0, found.of_row)
 
-    distinct = np.unique(_in_row(found.hashes, row), return_index=True)[1]
+    distinct = np.unique(in_row(found.hashes, row), return_index=True)[1]
     out["n_distinct"] = np.bincount(row[distinct], minlength=texts.rows)
     return out | {name: _per_row(table[data], offsets) for name, table in _CLASSES.items()}

@@ -72,6 +72,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def in_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashes that tell equal spans of different rows apart."""
+    with np.errstate(over="ignore"):
+        return mix(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     out = []

@@ -7,13 +7,13 @@ one text, if that is longer), whatever the size of the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
@@ -21,6 +21,9 @@ SLICE_BYTES = 1 << 20
 # Characters that part words: tab, line feed, vertical tab, form feed, carriage return, space.
 IS_WORD = np.ones(256, bool)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+# Words without punctuation: digits, letters and everything beyond ASCII.
+IS_ALPHANUMERIC = np.zeros(256, bool)
+IS_ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 _RANDOM = np.random.default_rng(20)
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -65,6 +68,17 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         first = last
 
 
+def keep_texts(docs: DataFrame, good: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is good."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column("text")):
+                yield batch.slice(texts.first, texts.rows).filter(pa.array(good(texts)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -111,9 +125,9 @@ class Words:
         return np.diff(self.of_row)
 
 
-def words(texts: Texts, fold_case: bool) -> Words:
-    """Words and their 64-bit hashes; ``fold_case`` treats A-Z as a-z."""
-    inside = IS_WORD[texts.data]
+def words(texts: Texts, fold_case: bool, characters: np.ndarray = IS_WORD) -> Words:
+    """Words (runs of ``characters``) and their 64-bit hashes; ``fold_case`` treats A-Z as a-z."""
+    inside = characters[texts.data]
     before = np.zeros(len(inside) + 1, bool)
     before[1:] = inside
     borders = texts.offsets[:-1]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_STEPS = 60
+BROADCAST_LINKS = 500_000  # up to 8 MB of ids; longer tables are joined by a shuffle
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -21,24 +22,23 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     """
     spark = links.sparkSession
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     for step in range(MAX_STEPS):
         path = f"{folder}/step-{step}"
         edges.write.parquet(path)
         edges = spark.read.parquet(path)
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == before or not seen[0]:
+        # Stars: every id hangs under one other, and nothing hangs under an id that hangs itself.
+        ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("under")), F.struct(F.col("b").alias("id"), F.lit(0).alias("under")))))
+        ends = ends.groupBy("id").agg(F.sum("under").alias("under"), F.min("under").alias("above"))
+        open_ids, count = ends.agg(F.count_if((F.col("under") > 1) | ((F.col("under") == 1) & (F.col("above") == 0))), F.coalesce(F.sum("under"), F.lit(0))).first()
+        if not open_ids:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = seen
-        both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        hung = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
-        edges = (
-            hung.join(lowest, "a")
-            .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-            .select("e.*")
-            .where("a <> b")
-            .distinct()
-        )
+
+        def lowest(pairs: DataFrame, value, small: bool = count <= BROADCAST_LINKS) -> DataFrame:
+            found = pairs.groupBy("a").agg(value.alias("low"))
+            return F.broadcast(found) if small else found
+
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        hung = both.where("b > a").join(lowest(both, F.least(F.min("b"), F.col("a"))), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        pairs = F.inline(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
+        edges = hung.join(lowest(hung, F.min("b")), "a").select(pairs).where("a <> b").distinct()
     raise RuntimeError(f"links did not settle within {MAX_STEPS} steps")

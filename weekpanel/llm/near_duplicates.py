@@ -7,8 +7,9 @@ Jaccard similarity is at least ``SIMILARITY``. The join runs in four steps:
 2. Chosen paths: in each of ``TREES`` independent trees a document follows ``BRANCHES``
    randomly chosen minwise tokens from every node, so similar documents keep meeting. Nodes
    that are small enough are compared exhaustively on sketches. A large node is compared with
-   its first document: whatever is near enough is tied to it, and what is so close that all of
-   its own partners must be tied to it too (the Jaccard distance is a metric) leaves the node.
+   a few of its documents, the heads: whatever is near enough is tied to a head, and what is so
+   close to one that all of its own partners must be tied to it too (the Jaccard distance is a
+   metric) leaves the node.
    The rest branches on. The result is a set of loose clusters that no link crosses.
 3. Exact links: each document's text goes once to its cluster, where full sets are compared.
    Pairs that are already connected are skipped, so a group of n copies costs about n
@@ -41,10 +42,12 @@ COORDINATES = 128  # minwise hashes of a document
 TREES = 6
 BRANCHES = 2
 SMALL_NODE = 32
-DEPTH = 6
-# Estimates on 128 hashes are off by 0.04 on average. TIED lies that far and more below the 0.5
-# that a partner of a close document must reach; CLOSE lies above the threshold.
-TIED, CLOSE, ALIKE = 0.35, 0.85, 0.55
+DEPTH = 3
+# Estimates on 128 hashes are off by 0.04 on average. If a document is at least 0.62 similar to a
+# head, each of its partners is at least 0.37 similar to it (distances add up: 0.38 + 0.25), which
+# leaves both estimates three such errors of room.
+TIED, CLOSE, ALIKE = 0.25, 0.7, 0.55
+HEADS = 8  # documents that stand for a large node
 BLOCK = 512  # documents of a cluster that one task compares
 SHARED = 16  # documents that all blocks of a cluster have in common, on average
 
@@ -125,14 +128,20 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
         yield None
 
 
-def _compare_with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps the heads that a document is tied to, and says how alike the nearest one is."""
     for batch in batches:
         if batch.num_rows:
-            alike = (_sketch_rows(batch["sketch"]) == _sketch_rows(batch["first_sketch"])).mean(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["id"], batch["sketch"], batch["first_id"], pa.array(alike)],
-                ["node", "id", "sketch", "first_id", "alike"],
-            )
+            sketch, heads = _sketch_rows(batch["sketch"]), batch["heads"]
+            of = np.repeat(np.arange(len(heads)), np.diff(heads.offsets.to_numpy()))
+            ids, others = (heads.flatten().field(name) for name in ("id", "sketch"))
+            alike = (sketch[of] == _sketch_rows(others)).mean(axis=1)
+            nearest = np.zeros(len(heads))
+            np.maximum.at(nearest, of, alike)
+            tied = alike >= TIED
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(of[tied], minlength=len(heads)))])
+            tied_ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.to_numpy()[tied]))
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["id"], batch["sketch"], tied_ids, pa.array(nearest)], ["node", "id", "sketch", "tied", "alike"])
 
 
 def loose_clusters(sets: DataFrame, folder: str) -> DataFrame:
@@ -153,18 +162,18 @@ def loose_clusters(sets: DataFrame, folder: str) -> DataFrame:
         large = rows.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        first = large.groupBy("node").agg(F.min(F.struct("id", "sketch")).alias("first"))
-        first = first.select("node", F.col("first.id").alias("first_id"), F.col("first.sketch").alias("first_sketch"))
+        heads = large.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(HEADS)).alias("k")).agg(F.min(F.struct("id", "sketch")).alias("head"))
+        heads = heads.groupBy("node").agg(F.collect_list("head").alias("heads"))
         compared = kept(
-            large.join(first, "node")
-            .select("node", "id", "sketch", "first_id", "first_sketch")
-            .mapInArrow(_compare_with_first, "node long, id long, sketch binary, first_id long, alike double"),
+            large.join(heads, "node").select("node", "id", "sketch", "heads").mapInArrow(_compare_with_heads, "node long, id long, sketch binary, tied array<long>, alike double"),
             f"compared-{depth}",
         )
-        # The last level ties whole nodes: sharing so many tokens, they are left to the exact step.
-        near = F.lit(depth == DEPTH) | (F.col("alike") >= TIED)
-        ties.append(compared.where(near & (F.col("id") != F.col("first_id"))).select(F.col("id").alias("a"), F.col("first_id").alias("b")))
+        ties.append(compared.select(F.col("id").alias("a"), F.explode("tied").alias("b")).where("a <> b"))
         if depth == DEPTH:
+            # Sharing so many tokens, what is left of a node is one cluster for the exact step.
+            left = compared.where(F.col("alike") < CLOSE)
+            lowest = left.groupBy("node").agg(F.min("id").alias("b"))
+            ties.append(left.join(lowest, "node").select(F.col("id").alias("a"), "b").where("a <> b"))
             break
         branch = F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1)))
         place = F.pmod(F.xxhash64("node", "branch"), F.lit(COORDINATES)).cast("int")
@@ -187,13 +196,15 @@ def loose_clusters(sets: DataFrame, folder: str) -> DataFrame:
 
 
 def _linked(similarity: float):
-    """Compares the full sets of one block, skipping pairs that are known to be connected."""
+    """Compares the full sets of one block, skipping pairs that are known to be connected, and
+    returns which labels verified links connect."""
 
     def link(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         order = np.argsort(ids, kind="stable")
         ids, table = ids[order], table.take(order)
-        label = table["label"].to_numpy().copy()
+        before = table["label"].to_numpy()
+        label = before.copy()
         visitor = table["visitor"].to_numpy(zero_copy_only=False)
         sketch = _sketch_rows(table["sketch"])
         sets: list[np.ndarray] = []
@@ -202,7 +213,6 @@ def _linked(similarity: float):
             sets += [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         n = np.array([len(x) for x in sets])
         all_pairs = not visitor.any() or (label == ids).all()
-        a, b = [], []
         for i in range(1, len(ids)):
             hopeful = (label[:i] != label[i]) & (np.minimum(n[:i], n[i]) >= similarity * np.maximum(n[:i], n[i]))
             if not all_pairs:
@@ -216,16 +226,16 @@ def _linked(similarity: float):
                     continue
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * shared >= round(100 * similarity) * (n[i] + n[j] - shared):
-                    a.append(ids[i])
-                    b.append(ids[j])
-                    label[label == label[i]] = label[j]
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                    label[(label == label[i]) | (label == label[j])] = min(label[i], label[j])
+        # One link from each label to the smallest one it is connected to.
+        changed = np.unique(np.stack([before, label])[:, before != label], axis=1)
+        return pa.table({"a": pa.array(changed[0], pa.int64()), "b": pa.array(changed[1], pa.int64())})
 
     return link
 
 
-def exact_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame:
-    """Enough verified links to connect whatever is connected: columns ``a`` and ``b``."""
+def linked_components(docs: DataFrame, sets: DataFrame, clusters: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame:
+    """Components of the verified links: ``id`` and ``component`` of all but each one's smallest id."""
     spark = docs.sparkSession
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
     blocks = F.ceil(F.col("members") / BLOCK)
@@ -253,11 +263,11 @@ def exact_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, folder: s
     links = own.select(columns).union(guests.select(columns)).groupBy("cluster", "part", "block").applyInArrow(_linked(similarity), shape)
     links.write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
+    found = components(links, f"{folder}/blocks")
     if split.isEmpty():
-        return links
+        return found
 
     # Documents outside the largest component of a split cluster meet every block of it.
-    found = components(links.join(split.select(F.col("id").alias("a")), "a", "left_semi"), f"{folder}/blocks")
     split = split.join(found, "id", "left").withColumn("label", F.coalesce("component", "id"))
     groups = split.groupBy("cluster", "label").agg(F.count("*").alias("n"))
     largest = groups.groupBy("cluster").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("all"))
@@ -272,7 +282,11 @@ def exact_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, folder: s
     )
     hosts = split.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumn("visitor", F.lit(False))
     more = outside.select(columns).union(hosts.select(columns)).groupBy("cluster", "part", "block").applyInArrow(_linked(similarity), shape)
-    return links.union(more)
+    more.write.parquet(f"{folder}/more-links")
+    more = spark.read.parquet(f"{folder}/more-links")
+    if more.isEmpty():
+        return found
+    return components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), f"{folder}/joined")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -302,8 +316,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     clusters.write.parquet(f"{folder}/loose")
     clusters = spark.read.parquet(f"{folder}/loose")
     texts = docs.join(clusters.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    links = exact_links(texts, single, clusters, folder, similarity)
-    found = components(links, f"{folder}/components")
+    found = linked_components(texts, single, clusters, folder, similarity)
     own = classes.join(found.withColumnRenamed("id", "low"), "low", "left").select("fingerprint", "n", F.coalesce("component", "low").alias("component"))
     out = sets.select("id", "n", "fingerprint").join(own, ["fingerprint", "n"], "left")
     component = F.coalesce("component", "id")

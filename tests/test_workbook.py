@@ -5,8 +5,10 @@ import os
 import zipfile
 from decimal import Decimal
 
+from pyspark.sql import types as T
+
 from weekpanel.sources.warehouse import Warehouse
-from weekpanel.sources.workbook import ascii_name, read_workbooks
+from weekpanel.sources.workbook import _convert, ascii_name, read_workbooks
 from weekpanel.streaming.arrivals import run_available_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -78,6 +80,12 @@ def test_ascii_headers():
     assert ascii_name("NÚMERO DE POSTOS PESQUISADOS") == "numero_de_postos_pesquisados"
 
 
+def test_small_numbers_keep_their_value():
+    assert _convert("n", "6.9000000000000006E-2", T.StringType(), frozenset()) == "0.069"
+    assert _convert("n", "2.58", T.StringType(), frozenset()) == "2.58"
+    assert _convert("n", "30", T.StringType(), frozenset()) == "30"
+
+
 def test_read_workbooks(spark, scratch):
     write_xlsx(f"{scratch}/a.xlsx", WEEK1)
     lines, files = read_workbooks(spark, scratch)

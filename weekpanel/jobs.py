@@ -22,9 +22,9 @@ from weekpanel.operators import analytics, profile, quality
 from weekpanel.operators.calendar import build_calendar, with_calendar
 from weekpanel.operators.clean import clean_sheet, keep_values, nullify_sentinels
 from weekpanel.operators.incremental import newer_than, next_control_row, read_control, read_watermark, watermark_frame
-from weekpanel.operators.staging import dedup_lines, upsert
+from weekpanel.operators.staging import dedup_lines
 from weekpanel.plans import ordered
-from weekpanel.plans.load import publish_fact, rebuild_staging, refresh_staging, run_load
+from weekpanel.plans.load import keep_failures, merge_into_staging, publish_fact, rebuild_staging, refresh_staging, run_load
 from weekpanel.schemas import (
     CALENDAR_END,
     CALENDAR_START,
@@ -35,8 +35,9 @@ from weekpanel.schemas import (
     SUSPECT_TOKENS,
     SUSPECT_TOKENS_AFTER,
 )
-from weekpanel.sources.sinks import archive_batches, archive_folder
-from weekpanel.sources.tables import read_files, read_sheet, read_staging
+from weekpanel.sources.sinks import archive_batch as store_batch
+from weekpanel.sources.sinks import archive_folder, fact_layout_report
+from weekpanel.sources.tables import is_folder, path_exists, read_files, read_sheet, read_staging
 from weekpanel.sources.warehouse import Warehouse, new_run_folder
 from weekpanel.streaming.arrivals import run_available
 
@@ -184,15 +185,13 @@ def dedup_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_staging(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "upsert", from_current_state=True)
-    source = dedup_lines(_clean_batch(spark, folder), _files(spark, folder))
-    staging = wh.staging.ensure()
-    wh.staging.replace(upsert(staging, source))
-    return wh.staging.read()
+    return merge_into_staging(wh, dedup_lines(_clean_batch(spark, folder), _files(spark, folder)))
 
 
 def next_control(spark: SparkSession, folder: str) -> DataFrame:
-    control = read_control(spark, Survey(folder).control)
-    return next_control_row(spark, _clean_batch(spark, folder), control)
+    wh = _warehouse(spark, folder, "control", from_current_state=True)
+    wh.control.replace(next_control_row(spark, _clean_batch(spark, folder), wh.control.read()))
+    return wh.control.read()
 
 
 def archive_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +203,7 @@ def archive_batch(spark: SparkSession, folder: str) -> DataFrame:
             return spark.createDataFrame([], "pasta string, linhas bigint")
         wh = _warehouse(spark, folder, "archive", from_current_state=True)
         pasta = newest.isoformat()
-        archive_batches(batch, wh.archive, pasta)
+        store_batch(batch, wh.archive, pasta)
     finally:
         batch.unpersist()
     written = spark.read.parquet(archive_folder(wh.archive, pasta))
@@ -254,8 +253,10 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream(spark: SparkSession, folder: str, name: str, from_current_state: bool) -> Warehouse:
     wh = _warehouse(spark, folder, name, from_current_state)
-    # The survey folder is the landing; its sheet file is the one arrived file.
-    run_available(spark, folder, _files(spark, folder), wh, f"{wh.root}/_stream", pattern="sheet_rows.parquet")
+    # The landed lines are one file of the survey folder, or a folder of part files.
+    landing = Survey(folder).sheet
+    where, pattern = (landing, "*.parquet") if is_folder(spark, landing) else (folder, "sheet_rows.parquet")
+    run_available(spark, where, _files(spark, folder), wh, f"{wh.root}/_stream", pattern=pattern)
     return wh
 
 
@@ -273,6 +274,21 @@ def raw_after_replay(spark: SparkSession, folder: str) -> DataFrame:
     return raw if raw is not None else spark.createDataFrame([], _sheet(spark, folder).schema)
 
 
+def rejected_file_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failure case of every workbook that the replayed stream rejects, from the failure table."""
+    wh = _stream(spark, folder, "replay", from_current_state=False)
+    columns = "file_id bigint, sheet_row bigint, marca date, coluna string, regra string, valor string"
+    cases = spark.read.schema(columns).parquet(wh.failures) if path_exists(spark, wh.failures) else spark.createDataFrame([], columns)
+    names = _files(spark, folder).select("file_id", "file_name")
+    return cases.join(names, "file_id", "left").select("file_id", "file_name", "sheet_row", "coluna", "regra", "valor", "marca")
+
+
+def fact_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact's weekly partitions: their rows, and whether each file is in order."""
+    wh = _warehouse(spark, folder, "fact", from_current_state=True)
+    return fact_layout_report(spark, publish_fact(spark, wh, wh.staging.read()))
+
+
 def file_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The per-file report of the arrival-order load from the current state, without writes."""
     sheet, files = _sheet(spark, folder), _files(spark, folder)
@@ -284,9 +300,7 @@ def file_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_staging_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "refresh", from_current_state=True)
-    staging = wh.staging.ensure()
-    wh.staging.replace(refresh_staging(clean_sheet(_sheet(spark, folder)), staging, _files(spark, folder)))
-    return wh.staging.read()
+    return refresh_staging(wh, clean_sheet(_sheet(spark, folder)), _files(spark, folder))
 
 
 def rebuild_staging_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,7 +354,10 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     sheet = _sheet(spark, folder)
     files = _files(spark, folder).select("file_id", "landed_at")
     order = [F.col("landed_at").asc_nulls_last(), F.col("file_id").asc(), F.col("sheet_row").asc()]
-    return profile.preview(sheet.join(files, "file_id", "left"), n, order).select(*sheet.columns)
+    # The first n places are found from two columns; only their lines are then read in full.
+    places = profile.preview(sheet.select("file_id", "sheet_row").join(files, "file_id", "left"), n, order)
+    lines = sheet.join(F.broadcast(places.select("file_id", "sheet_row").distinct()), ["file_id", "sheet_row"], "left_semi")  # n rows
+    return profile.preview(lines.join(files, "file_id", "left"), n, order).select(*sheet.columns)
 
 
 def schema_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,5 +390,6 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gate_each_file(spark: SparkSession, folder: str) -> DataFrame:
-    passed, _failures = quality.gate_each_file(_gated(spark, folder), quality.price_rules(STATES))
+    passed, failures = quality.gate_each_file(_gated(spark, folder), quality.price_rules(STATES))
+    keep_failures(failures, _warehouse(spark, folder, "gate", from_current_state=True))
     return passed

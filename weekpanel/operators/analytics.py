@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekpanel.operators.quality import failure_count, price_rules
 from weekpanel.schemas import REGULAR_PETROL
 
 PRICE = "preco_medio_revenda"
@@ -175,7 +176,8 @@ def delivery_lag(lines: DataFrame, files: DataFrame) -> DataFrame:
     newest = lines.groupBy("file_id").agg(
         F.max(F.to_date("data_inicial")).alias("semana"), F.count(F.lit(1)).alias("linhas")
     )
-    landed = F.to_date(F.col("landed_at"))
+    # The day in UTC, whatever the session's time zone.
+    landed = F.to_date(F.to_utc_timestamp("landed_at", F.current_timezone()))
     return files.select("file_id", "file_name", "landed_at").join(newest, "file_id", "left").select(
         "file_id",
         "file_name",
@@ -187,15 +189,14 @@ def delivery_lag(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def price_revisions(lines: DataFrame) -> DataFrame:
-    """Keys (week, state, product) delivered with more than one retail price.
+    """Keys (week, state, product) whose retail price differs between deliveries.
 
     entregas: distinct files that carried the key; precos: distinct prices; minimo,
-    maximo: the price range. Prices are compared after NaN becomes NULL; NULL prices
-    are not a revision.
+    maximo: the price range. Lines that break a rule of the load gate do not count, and
+    two prices within one delivery are no revision.
     """
-    price = F.when(~F.isnan("preco_medio_revenda"), F.col("preco_medio_revenda"))
-    keyed = lines.select(
-        F.to_date("data_inicial").alias("data_inicial"), "estado", "produto", "file_id", price.alias("p")
+    keyed = lines.where(failure_count(lines, price_rules()) == 0).select(
+        F.to_date("data_inicial").alias("data_inicial"), "estado", "produto", "file_id", F.col("preco_medio_revenda").alias("p")
     )
     return (
         keyed.groupBy("data_inicial", "estado", "produto")
@@ -205,5 +206,5 @@ def price_revisions(lines: DataFrame) -> DataFrame:
             F.min("p").alias("minimo"),
             F.max("p").alias("maximo"),
         )
-        .where(F.col("precos") > 1)
+        .where((F.col("precos") > 1) & (F.col("entregas") > 1))
     )

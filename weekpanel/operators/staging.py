@@ -79,13 +79,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = STAGING_K
 
     Keys compare with ``=``, so a NULL key never matches. The source (a batch) is
     usually small: the anti join then broadcasts it and the target is never shuffled.
-    Both sides must have unique keys.
+    Both sides must have unique keys. The source is read twice; persist one that is
+    costly to compute.
     """
     cols = target.columns
     kept = target.join(source.select(*keys), on=list(keys), how="left_anti")
     return kept.select(*cols).unionByName(source.select(*cols))
-
-
-def upsert_singleton(target: DataFrame, row: DataFrame) -> DataFrame:
-    """``MERGE ... ON TRUE`` with a one-row source: the one-row table becomes ``row``."""
-    return row.select(*target.columns)

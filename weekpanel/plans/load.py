@@ -1,8 +1,7 @@
 """The weekly load as one Spark application, and the staging and fact jobs it runs.
 
 Order of a run: watermark -> newer lines -> clean -> gate (one aggregation, before
-any write) -> archive (the batch materialised once; every later step reads it) ->
-raw append -> staging merge (new version) -> fact -> control row, last. A failure
+any other write; a rejected batch leaves its failure cases only) -> archive -> raw append -> staging merge (new version) -> fact -> control row, last. A failure
 before the control row leaves the watermark where it was, so a rerun takes the same
 batch again; the merge is idempotent, so staging ends the same.
 """
@@ -11,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -24,13 +24,31 @@ from weekpanel.operators.quality import Rule, failure_cases, price_rules, schema
 from weekpanel.operators.staging import dedup_lines, normalize, upsert
 from weekpanel.plans import ordered
 from weekpanel.schemas import DEFAULT_WATERMARK, STAGING_COLUMNS, STATES
-from weekpanel.sources.sinks import append_raw, archive_batches, fact_layout, overwrite_weeks
+from weekpanel.sources.sinks import append_raw, archive_batch, archive_batches, fact_layout, overwrite_weeks
 from weekpanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Failure cases printed to the log when a batch is rejected; the full set stays a DataFrame.
-LOGGED_FAILURES = 20
+
+def merge_into_staging(wh: Warehouse, source: DataFrame) -> DataFrame:
+    """Upserts ``source`` (at most one row per key) as staging's next version and reads it back.
+
+    The source is computed once for both halves of the merge.
+    """
+    staging = wh.staging.ensure()
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.staging.replace(upsert(staging, source))
+    finally:
+        source.unpersist()
+    return wh.staging.read()
+
+
+def keep_failures(cases: DataFrame, wh: Warehouse, run: str | None = None) -> DataFrame:
+    """Writes failure cases below ``wh.failures``; the same run replaces what it wrote before."""
+    path = f"{wh.failures}/run={run or uuid.uuid4().hex}"
+    cases.write.mode("overwrite").parquet(path)
+    return cases.sparkSession.read.parquet(path)
 
 
 @dataclass
@@ -114,17 +132,14 @@ def _load_batch(
         log.info("no new lines after %s: run skipped", mark)
         return LoadResult("skipped", mark, stored)
     if stats["failing"]:
-        failures = failure_cases(batch, rules)
-        for r in failures.limit(LOGGED_FAILURES).collect():
-            log.warning("rejected line %s/%s: %s %s %r", r.file_id, r.sheet_row, r.coluna, r.regra, r.valor)
+        failures = keep_failures(failure_cases(batch, rules), wh)
+        log.warning("batch rejected by the quality gate, cases in %s: %s", wh.failures, stats["failing"])
         return LoadResult("rejected", mark, stored, stats["n"], failures=failures, failing_rules=stats["failing"])
 
     pasta = stats["newest"].isoformat()
-    archive_batches(batch, wh.archive, pasta)
+    archive_batch(batch, wh.archive, pasta)
     append_raw(batch, wh.raw)
-    staging = wh.staging.ensure()
-    wh.staging.replace(upsert(staging, dedup_lines(batch, files)))
-    new_staging = wh.staging.read()
+    new_staging = merge_into_staging(wh, dedup_lines(batch, files))
     weeks = batch.select(F.to_date("data_inicial").alias("data_inicial")).distinct() if incremental_fact else None
     publish_fact(spark, wh, new_staging, weeks)
     new_mark = advance(stored if has_control else None, stats["newest"])
@@ -133,9 +148,9 @@ def _load_batch(
     return LoadResult("loaded", mark, new_mark, stats["n"], pasta)
 
 
-def refresh_staging(raw: DataFrame, staging: DataFrame, files: DataFrame | None) -> DataFrame:
+def refresh_staging(wh: Warehouse, raw: DataFrame, files: DataFrame | None) -> DataFrame:
     """Normalize and deduplicate the whole raw history, then merge it into staging."""
-    return upsert(staging, dedup_lines(raw, files))
+    return merge_into_staging(wh, dedup_lines(raw, files))
 
 
 def rebuild_staging(raw: DataFrame) -> DataFrame:
@@ -158,6 +173,8 @@ def run_file_loads(
     wh: Warehouse,
     states: Sequence[str] = STATES,
     now: Column | None = None,
+    start: _dt.date | None = None,
+    run: str | None = None,
 ) -> FilesResult:
     """Load every workbook in ``files`` as its own batch, in arrival order, from the
     warehouse's current staging and watermark (see ``weekpanel.plans.ordered``).
@@ -165,21 +182,27 @@ def run_file_loads(
     The effect equals one ``run_load`` per file in order; the writes are batched:
     one archive write (a folder per loaded file's newest week; a later file with the
     same name wins), one raw append, one staging version, the touched fact weeks,
-    and the control row last.
+    and the control row last. Every failure case of a rejected workbook goes to the
+    warehouse's failure table.
+
+    ``start`` replaces the stored watermark as the mark before the first workbook, and
+    ``run`` names the run's failure cases; a run that is repeated passes the same ones.
     """
     rules = price_rules(states)
     control = wh.control.read()
     stored = read_watermark(spark, control, DEFAULT_WATERMARK)
     summary = ordered.file_summary(sheet, files, rules)
-    outcome = ordered.outcomes(spark, summary, stored)
+    outcome = ordered.outcomes(spark, summary, start or stored)
     report = ordered.outcome_report(sheet, outcome, rules)
-    for r in outcome.where(F.col("situacao") == "rejected").select("file_id").limit(LOGGED_FAILURES).collect():
-        log.warning("workbook %s rejected by the quality gate", r.file_id)
-    loaded = outcome.where(F.col("situacao") == "loaded").count()
+    loaded, rejected = outcome.agg(F.count_if(F.col("situacao") == "loaded"), F.count_if(F.col("situacao") == "rejected")).first()
+    if rejected:
+        cases = failure_cases(ordered.batch_lines(sheet, outcome, "rejected"), rules, ("file_id", "sheet_row", "antes"))
+        keep_failures(cases.withColumnRenamed("antes", "marca"), wh, run)
+        log.warning("%d workbooks rejected by the quality gate, cases in %s", rejected, wh.failures)
     if loaded == 0:
         return FilesResult(report, 0, stored)
 
-    lines = ordered.loaded_lines(sheet, outcome).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = ordered.batch_lines(sheet, outcome).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _load_files(spark, lines, files, outcome, report, loaded, stored, control is not None, wh, now)
     finally:
@@ -198,11 +221,10 @@ def _load_files(
     wh: Warehouse,
     now: Column | None,
 ) -> FilesResult:
-    archive_batches(ordered.archive_rows(lines, outcome), wh.archive, F.col("pasta"))
+    archive_batches(ordered.archive_rows(lines, outcome), wh.archive, "pasta")
     append_raw(lines, wh.raw)
-    staging = wh.staging.ensure()
-    wh.staging.replace(ordered.staging_after(staging, lines, files))
-    new_staging = wh.staging.read()
+    # Sequential merges as one: a later workbook's batch wins a key outright.
+    new_staging = merge_into_staging(wh, dedup_lines(lines, files, load_order="ordem"))
     weeks = lines.select(F.to_date("data_inicial").alias("data_inicial")).distinct()
     publish_fact(spark, wh, new_staging, weeks)
     mark = ordered.final_mark(outcome, stored)

@@ -208,17 +208,17 @@ def outcome_report(sheet: DataFrame, outcome: DataFrame, rules: Sequence[Rule])
     )
 
 
-def loaded_lines(sheet: DataFrame, outcome: DataFrame, products=STATION_PRODUCTS) -> DataFrame:
-    """The batches of the loaded files: cleaned lines later than each file's mark, with
-    the file's ``ordem`` and ``pasta``."""
+def batch_lines(sheet: DataFrame, outcome: DataFrame, status: str = "loaded", products=STATION_PRODUCTS) -> DataFrame:
+    """The batches of the files with this outcome: cleaned lines later than each file's
+    mark, with the file's ``ordem``, ``pasta`` and mark (``antes``)."""
     clean = nullify_sentinels(sheet)
-    loaded = outcome.where(F.col("situacao") == "loaded").select(
-        "file_id", "ordem", "pasta", F.col("antes").cast("timestamp_ntz").alias("_w")
+    loaded = outcome.where(F.col("situacao") == status).select(
+        "file_id", "ordem", "pasta", "antes", F.col("antes").cast("timestamp_ntz").alias("_w")
     )
     return (
         clean.join(loaded, "file_id")
         .where((F.col("data_inicial") > F.col("_w")) & F.col("produto").isin(list(products)))
-        .select(*SHEET_COLUMNS, "ordem", "pasta")
+        .select(*SHEET_COLUMNS, "ordem", "pasta", "antes")
     )
 
 
@@ -228,12 +228,6 @@ def final_mark(outcome: DataFrame, start: _dt.date) -> _dt.date:
     return start if row["m"] is None else row["m"]
 
 
-def staging_after(staging: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Sequential merges of every loaded batch, as one: a later file's batch wins a key
-    outright, so dedup orders by ``ordem`` first, then as within one batch."""
-    return upsert(staging, dedup_lines(lines, files, load_order="ordem"))
-
-
 def archive_rows(lines: DataFrame, outcome: DataFrame) -> DataFrame:
     """Batches to archive: of loaded files sharing a folder name, only the last one's."""
     last = outcome.where(F.col("situacao") == "loaded").groupBy("pasta").agg(F.max("ordem").alias("ordem"))

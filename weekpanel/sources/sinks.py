@@ -2,42 +2,40 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekpanel.schemas import SHEET_COLUMNS, STAGING_COLUMNS
+from weekpanel.sources.tables import Folder
 
-ARCHIVE_PARTITION = "semana"
 
-
-def write_batch(df: DataFrame, path: str) -> None:
-    """Write a batch as Parquet, replacing an earlier one. Never call it on the batch's own input."""
-    df.write.mode("overwrite").parquet(path)
+def archive_folder(root: str, pasta: str) -> str:
+    """The archive folder of one batch, named after its newest week: ``<root>/<yyyy-mm-dd>``."""
+    return f"{root.rstrip('/')}/{pasta}"
 
 
-def archive_folder(root: str, pasta: str) -> str:
-    """The archive folder of one week: ``<root>/semana=<yyyy-mm-dd>``."""
-    return f"{root.rstrip('/')}/{ARCHIVE_PARTITION}={pasta}"
+def archive_batch(df: DataFrame, root: str, pasta: str) -> None:
+    """Store one batch in its folder, replacing an earlier one; every task writes its own part."""
+    df.select(*SHEET_COLUMNS).write.mode("overwrite").parquet(archive_folder(root, pasta))
 
 
-def archive_batches(df: DataFrame, root: str, pasta: str | F.Column) -> None:
-    """Store batches under one folder per newest week, replacing folders of the same name.
+def archive_batches(df: DataFrame, root: str, pasta: str) -> None:
+    """Store many batches in one write, each in the folder that its column ``pasta`` names.
 
-    ``pasta`` is the folder name (yyyy-mm-dd) as a literal or a per-row column. Dynamic
-    partition overwrite replaces only the folders being written, and one write stores
-    any number of batches.
+    The batches are written aside and then moved into place, so an earlier folder of the same
+    name is whole until its successor is complete. A folder that is replaced moves aside.
     """
-    label = F.lit(pasta) if isinstance(pasta, str) else pasta
-    out = df.select(*SHEET_COLUMNS, label.alias(ARCHIVE_PARTITION))
-    (
-        out.repartition(ARCHIVE_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(ARCHIVE_PARTITION)
-        .parquet(root)
-    )
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    aside = f"{root.rstrip('/')}/_new-{run}"
+    df.select(*SHEET_COLUMNS, F.col(pasta).alias("pasta")).repartition("pasta", "file_id").write.partitionBy("pasta").parquet(aside)
+    for name in (files := Folder(spark, aside)).child_dirs():
+        target = archive_folder(root, name.removeprefix("pasta="))
+        if files.exists(target):
+            files.move(target, f"{aside}/_replaced-{name.removeprefix('pasta=')}")
+        files.move(f"{aside}/{name}", target)
 
 
 def append_raw(df: DataFrame, path: str) -> None:
@@ -50,6 +48,24 @@ def fact_layout(df: DataFrame, partition: str = "data_inicial", cluster: Sequenc
     return df.select(*STAGING_COLUMNS).repartition(partition).sortWithinPartitions(partition, *cluster)
 
 
+def fact_layout_report(spark: SparkSession, path: str, partition: str = "data_inicial") -> DataFrame:
+    """Per stored partition: linhas, estados, produtos, and ordenada (true if each of its
+    files holds its rows in ascending order of state and product).
+
+    A file's rows are compared with the row stored before them. Row positions come from the
+    files themselves, so reading in splits does not matter.
+    """
+    stored = spark.read.parquet(path).select(partition, "estado", "produto", "_metadata.file_path", "_metadata.row_index")
+    before = F.lag(F.struct("estado", "produto")).over(Window.partitionBy("file_path").orderBy("row_index"))
+    placed = stored.withColumn("certo", F.coalesce(before <= F.struct("estado", "produto"), F.lit(True)))
+    return placed.groupBy(partition).agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.count_distinct("estado").alias("estados"),
+        F.count_distinct("produto").alias("produtos"),
+        F.bool_and("certo").alias("ordenada"),
+    )
+
+
 def overwrite_weeks(staging: DataFrame, weeks: DataFrame, path: str, partition: str = "data_inicial") -> None:
     """Rewrite only the fact partitions of ``weeks`` (a small distinct set) from staging."""
     touched = staging.join(weeks.select(partition).distinct(), partition, "left_semi")
@@ -63,11 +79,10 @@ def overwrite_weeks(staging: DataFrame, weeks: DataFrame, path: str, partition:
 
 
 __all__ = [
-    "ARCHIVE_PARTITION",
     "append_raw",
+    "archive_batch",
     "archive_batches",
     "archive_folder",
     "fact_layout",
     "overwrite_weeks",
-    "write_batch",
 ]

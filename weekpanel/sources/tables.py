@@ -29,12 +29,7 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAGING_SCHEMA).parquet(path)
 
 
-def read_batch(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
-class _FS:
+class Folder:
     """Hadoop FileSystem access for the path's scheme (local, HDFS, object stores)."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,8 +47,20 @@ class _FS:
         return [s.getPath().getName() for s in self.fs.listStatus(self.root) if s.isDirectory()]
 
 
+    def is_folder(self) -> bool:
+        return bool(self.fs.exists(self.root)) and bool(self.fs.getFileStatus(self.root).isDirectory())
+
+    def move(self, source: str, target: str) -> None:
+        if not self.fs.rename(self._Path(source), self._Path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).is_folder()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    return _FS(spark, path).exists(path)
+    return Folder(spark, path).exists(path)
 
 
 class VersionedTable:
@@ -72,7 +79,7 @@ class VersionedTable:
         self.seed = seed
 
     def _versions(self) -> list[int]:
-        fs = _FS(self.spark, self.path)
+        fs = Folder(self.spark, self.path)
         out = []
         for name in fs.child_dirs():
             if name.startswith(self.PREFIX) and name[1:].isdigit():
@@ -107,8 +114,9 @@ class VersionedTable:
 
     def replace(self, df: DataFrame, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version; it becomes current once its write commits."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
+        # Numbered past every folder, so that what a killed write left is never in the way.
+        taken = [int(n[1:]) for n in Folder(self.spark, self.path).child_dirs() if n.startswith(self.PREFIX) and n[1:].isdigit()]
+        nxt = max(taken, default=0) + 1
         target = f"{self.path}/{self.PREFIX}{nxt:08d}"
         out = df.select(*[f.name for f in self.schema.fields])
         if partition_by:

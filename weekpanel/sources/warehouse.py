@@ -61,7 +61,12 @@ class Warehouse:
 
     @property
     def staging(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/staging", STAGING_SCHEMA, self.staging_seed)
+        return VersionedTable(self.spark, f"{self.root}/staging", STAGING_SCHEMA, self._seed(self.staging_seed))
+
+    @property
+    def failures(self) -> str:
+        """Failure cases of rejected batches, one folder per run."""
+        return f"{self.root}/failures"
 
     @property
     def fact(self) -> VersionedTable:
@@ -69,8 +74,10 @@ class Warehouse:
 
     @property
     def control(self) -> VersionedTable:
-        seed = self.control_seed if self.control_seed and path_exists(self.spark, self.control_seed) else None
-        return VersionedTable(self.spark, f"{self.root}/control", CONTROL_SCHEMA, seed)
+        return VersionedTable(self.spark, f"{self.root}/control", CONTROL_SCHEMA, self._seed(self.control_seed))
+
+    def _seed(self, path: str | None) -> str | None:
+        return path if path and path_exists(self.spark, path) else None
 
     def read_raw(self) -> DataFrame | None:
         if not path_exists(self.spark, self.raw):

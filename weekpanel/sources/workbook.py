@@ -6,7 +6,7 @@ parallel across files with the standard library's ``zipfile`` and XML parser. On
 parse runs in Python: the register's checksum, identifiers and arrival times are
 Spark expressions over the file metadata.
 
-Cells: shared and inline strings, numbers (kept as their stored text in text
+Cells: shared and inline strings, numbers (as plain decimals in text
 columns), booleans and serial dates (day 0 is 1899-12-30). Headers are matched by
 their lower-case ASCII form, so 'PREÇO MÉDIO REVENDA' feeds ``preco_medio_revenda``.
 """
@@ -20,6 +20,7 @@ import sys
 import unicodedata
 import zipfile
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -111,7 +112,8 @@ def _convert(kind: str, raw: str, dtype: T.DataType, na_tokens: frozenset):
     if kind == "s" and raw in na_tokens:
         return None
     if isinstance(dtype, T.StringType):
-        return raw
+        # Excel stores 0.069 as 6.9000000000000006E-2; the shortest plain decimal is the value.
+        return format(Decimal(repr(float(raw))).normalize(), "f") if kind == "n" else raw
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         if kind == "n":
             return _EXCEL_EPOCH + _dt.timedelta(days=float(raw))

@@ -1,8 +1,11 @@
--- Survey keys delivered with more than one retail price among the cleaned lines.
+-- Survey keys with more than one valid retail price among at least two deliveries.
 SELECT CAST(data_inicial AS DATE) AS data_inicial, estado, produto,
-    count(DISTINCT file_id) AS entregas, count(DISTINCT p) AS precos, min(p) AS minimo, max(p) AS maximo
-FROM (SELECT data_inicial, NULLIF(estado, '-') AS estado, produto, file_id,
-             CASE WHEN isnan(preco_medio_revenda) THEN NULL ELSE preco_medio_revenda END AS p
-      FROM sheet_rows WHERE produto IN ('GASOLINA COMUM', 'GASOLINA ADITIVADA', 'ETANOL HIDRATADO', 'OLEO DIESEL', 'OLEO DIESEL S10'))
+    count(DISTINCT file_id) AS entregas, count(DISTINCT preco_medio_revenda) AS precos,
+    min(preco_medio_revenda) AS minimo, max(preco_medio_revenda) AS maximo
+FROM sheet_rows
+WHERE produto IN ('GASOLINA COMUM', 'GASOLINA ADITIVADA', 'ETANOL HIDRATADO', 'OLEO DIESEL', 'OLEO DIESEL S10')
+    AND estado IN (SELECT estado FROM staged_prices)
+    AND unidade_de_medida IN ('R$/l') AND data_inicial IS NOT NULL
+    AND preco_medio_revenda > 0 AND NOT isnan(preco_medio_revenda)
 GROUP BY 1, 2, 3
-HAVING count(DISTINCT p) > 1
+HAVING count(DISTINCT preco_medio_revenda) > 1 AND count(DISTINCT file_id) > 1

@@ -8,21 +8,24 @@ in arrival order, on top of the staging and watermark the previous micro-batch l
 The stream's checkpoint records which files are done, so a restart resumes after the
 last committed micro-batch and a finished run started again loads nothing.
 
-A micro-batch that fails after the raw append is replayed from the same watermark
-(the control row is written last), so staging and fact end the same; raw may then
-hold that batch twice, as an append-only log may.
+Before a micro-batch writes anything, it notes the watermark it starts from under its
+number. If it fails at any later point and is replayed, it starts from that mark again,
+so the same workbooks are loaded and rejected, and staging and fact end the same; raw may
+then hold that batch twice, as an append-only log may.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from weekpanel.operators.incremental import read_watermark
 from weekpanel.plans.load import FilesResult, run_file_loads
-from weekpanel.schemas import SHEET_SCHEMA, STATES
+from weekpanel.schemas import DEFAULT_WATERMARK, SHEET_SCHEMA, STATES
+from weekpanel.sources.tables import path_exists
 from weekpanel.sources.warehouse import Warehouse
 from weekpanel.sources.workbook import HEADER_ROW, parse_workbooks
 
@@ -32,6 +35,22 @@ OUTCOMES = "outcomes"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def starting_mark(wh: Warehouse, batch_id: int) -> _dt.date:
+    """The watermark that this micro-batch started from when it first ran."""
+    spark, path = wh.spark, f"{wh.root}/marks/lote={batch_id}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        mark = read_watermark(spark, wh.control.read(), DEFAULT_WATERMARK)
+        spark.createDataFrame([(mark,)], "marca date").write.mode("overwrite").parquet(path)
+    return spark.read.schema("marca date").parquet(path).first()["marca"]
+
+
+def load_arrivals(wh: Warehouse, lines: DataFrame, files: DataFrame, batch_id: int, states: Sequence[str]) -> FilesResult:
+    """Loads one micro-batch's workbooks and writes its per-file report under its number."""
+    result = run_file_loads(lines.sparkSession, lines, files, wh, states, start=starting_mark(wh, batch_id), run=f"lote-{batch_id}")
+    result.report.write.mode("overwrite").parquet(f"{wh.root}/{OUTCOMES}/lote={batch_id}")
+    return result
+
+
 def arrived_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Registered workbooks with lines in this micro-batch (a semi join on a small key set)."""
     return files.join(lines.select("file_id").distinct(), "file_id", "left_semi")
@@ -50,19 +69,14 @@ def run_available(
     """Load every workbook landed in the ``landing`` folder (files matching ``pattern``)
     since the last run, then stop.
 
-    Each micro-batch's per-file report is appended to ``<warehouse>/outcomes``.
+    Each micro-batch's per-file report is kept in ``<warehouse>/outcomes``. The lines of a
+    workbook must land together: with ``max_files_per_trigger``, in one file.
     Returns the micro-batches' results in order.
     """
     results: list[FilesResult] = []
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        arrived = arrived_files(files, batch)
-        result = run_file_loads(session, batch, arrived, wh, states)
-        result.report.withColumn("lote", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            f"{wh.root}/{OUTCOMES}"
-        )
-        results.append(result)
+        results.append(load_arrivals(wh, batch, arrived_files(files, batch), batch_id, states))
 
     reader = spark.readStream.schema(SHEET_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -96,17 +110,12 @@ def run_available_workbooks(
     results: list[FilesResult] = []
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         lines, files = parse_workbooks(batch, header_row)
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            result = run_file_loads(session, lines, files, wh, states)
-            result.report.withColumn("lote", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-                f"{wh.root}/{OUTCOMES}"
-            )
+            results.append(load_arrivals(wh, lines, files, batch_id, states))
         finally:
             lines.unpersist()
-        results.append(result)
 
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:

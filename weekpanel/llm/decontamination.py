@@ -74,8 +74,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WOR
     starts = at.join(rarest, "word").withColumn("start", F.col("at") - F.col("place")).where("start >= 0 and start + length <= n")
     starts = starts.join(_small_side(windows), "id").groupBy("row").agg(F.collect_set(F.struct("start", "window", "items")).alias("candidates"))
 
-    # The array of words is an output of its own step, so that it is built once per text.
-    joined = texts.join(starts, "row", "left").select("document", "candidates", folded_words(F.col("document.text")).alias("words"))
+    # The words pass through a generator (one row in, one row out). Spark cannot push a filter on
+    # the results below it, where it would split the text anew for every candidate.
+    once = F.explode_outer(F.array(folded_words(F.col("document.text"))))
+    joined = texts.join(starts, "row", "left").select("document", "candidates", once.alias("words"))
     same = F.filter("candidates", lambda c: F.slice(F.col("words"), c["start"] + 1, F.size(c["window"])) == c["window"])
     held = joined.select("document", F.size("words").cast("long").alias("n_words"), F.when(F.col("candidates").isNotNull(), same).alias("held"))
     hit = F.array_distinct(F.flatten(F.transform("held", lambda c: F.sequence(c["start"], c["start"] + F.size(c["window"]) - 1))))

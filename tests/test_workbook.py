@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import types as T
 
+from weekpanel.plans.load import land_workbooks
 from weekpanel.sources.warehouse import Warehouse
 from weekpanel.sources.workbook import _convert, ascii_name, read_workbooks
 from weekpanel.streaming.arrivals import run_available_workbooks
@@ -115,3 +116,22 @@ def test_stream_of_workbooks_loads_in_arrival_order(spark, scratch):
     staging = sorted((r.data_inicial, r.preco_medio_revenda, r.preco_medio_distribuicao) for r in wh.staging.read().collect())
     assert staging == [(dt.date(2013, 1, 6), 3.2, Decimal("2.7")), (dt.date(2013, 1, 13), 3.3, None)]
     assert wh.control.read().first().ultima_data_carregada == dt.date(2013, 1, 13)
+
+
+def test_deliveries_are_landed_and_registered(spark, scratch):
+    """Cut-off, foreign and missing files give no lines and do not stop the others."""
+    write_xlsx(f"{scratch}/a.xlsx", [*WEEK1, [None] * 11, ["texto", None, "N/A", " nota ", "", "12", "R$/l", "3,1", None, 0.069, 3]])
+    with open(f"{scratch}/a.xlsx", "rb") as fh:
+        good = fh.read()
+    landed = dt.datetime(2013, 1, 7)
+    contents = [good, good[:-40], b"<html>made-up error page</html>", None, good]
+    files = spark.createDataFrame([(i, f"{i}.xlsx", landed, c) for i, c in enumerate(contents)], "file_id long, file_name string, landed_at timestamp, content binary")
+    lines, register = land_workbooks(Warehouse(spark, f"{scratch}/wh"), files)
+    assert sorted((r.file_id, r.sheet_row) for r in lines.collect()) == [(f, n) for f in (0, 4) for n in (19, 20, 22)]
+    odd = lines.where("sheet_row = 22 and file_id = 0").first()
+    assert (odd.data_inicial, odd.regiao, odd.estado, odd.produto) == (None, None, " nota ", None)
+    assert (odd.numero_de_postos_pesquisados, odd.preco_medio_revenda) == (None, None)
+    assert (odd.preco_medio_distribuicao, odd.margem_media_revenda) == ("0.069", "3")
+    got = {r.file_id: (r.lida, r.linhas, r.sheet_name, r.byte_size) for r in register.collect()}
+    assert got[0] == got[4] == (True, 3, "Planilha1", len(good))
+    assert got[1] == (False, 0, None, len(good) - 40) and got[3] == (False, 0, None, None)

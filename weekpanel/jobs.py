@@ -2,7 +2,8 @@
 
 A survey folder holds the landing and the state earlier loads left, as Parquet:
 ``sheet_rows`` (landed sheet lines), ``workbook_files`` (register of landed
-workbooks), ``staged_prices`` (staging) and ``load_control`` (the watermark). Each job
+workbooks), ``staged_prices`` (staging), ``load_control`` (the watermark) and
+``delivered_workbooks`` (workbooks that were not read yet). Each job
 takes ``(spark, folder)`` and returns a DataFrame. Jobs that write (loads, staging,
 fact) write into a fresh run folder inside the cluster's shared checkpoint folder and
 return what they read back; the survey folder itself is only read.
@@ -24,6 +25,7 @@ from weekpanel.operators.clean import clean_sheet, keep_values, nullify_sentinel
 from weekpanel.operators.incremental import newer_than, next_control_row, read_control, read_watermark, watermark_frame
 from weekpanel.operators.staging import dedup_lines
 from weekpanel.plans import ordered
+from weekpanel.plans.load import land_workbooks as land_deliveries
 from weekpanel.plans.load import keep_failures, merge_into_staging, publish_fact, rebuild_staging, refresh_staging, run_load
 from weekpanel.schemas import (
     CALENDAR_END,
@@ -39,6 +41,7 @@ from weekpanel.sources.sinks import archive_batch as store_batch
 from weekpanel.sources.sinks import archive_folder, fact_layout_report
 from weekpanel.sources.tables import is_folder, path_exists, read_files, read_sheet, read_staging
 from weekpanel.sources.warehouse import Warehouse, new_run_folder
+from weekpanel.sources.workbook import parse_deliveries, register
 from weekpanel.streaming.arrivals import run_available
 
 BACKFILL_WATERMARK = _dt.date(2022, 12, 25)
@@ -62,6 +65,10 @@ class Survey:
     def files(self) -> str:
         return self.path("workbook_files")
 
+    @property
+    def deliveries(self) -> str:
+        return self.path("delivered_workbooks")
+
     @property
     def staging(self) -> str:
         return self.path("staged_prices")
@@ -152,6 +159,40 @@ def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_revisions(clean_sheet(_sheet(spark, folder)))
 
 
+def price_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_breakdown(_fact(spark, folder))
+
+
+def survey_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.survey_gaps(_fact(spark, folder))
+
+
+def missed_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What a backfill of the loaded weeks would change in staging."""
+    loaded = clean_sheet(_sheet(spark, folder).where(F.col("data_inicial") <= midnight(_current_mark(spark, folder))))
+    valid = loaded.where(~quality.any_failure(loaded, quality.price_rules()))
+    return analytics.missed_revisions(dedup_lines(valid, _files(spark, folder), keep=["file_id"]), _fact(spark, folder))
+
+
+# Delivered workbooks ---------------------------------------------------------------
+
+
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(Survey(folder).deliveries)
+
+
+def land_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheet lines of all delivered workbooks, read back from the landing."""
+    wh = _warehouse(spark, folder, "landing", from_current_state=False)
+    return land_deliveries(wh, _deliveries(spark, folder))[0]
+
+
+def workbook_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per delivered workbook, and whether it could be read."""
+    files = register(parse_deliveries(_deliveries(spark, folder)))
+    return files.select("file_id", "file_name", "landed_at", "sheet_name", "lida", "linhas", "byte_size", "content_sha256")
+
+
 # The load and its steps ------------------------------------------------------------
 
 

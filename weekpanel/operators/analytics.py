@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekpanel.functions import nan_to_null
 from weekpanel.operators.quality import failure_count, price_rules
-from weekpanel.schemas import REGULAR_PETROL
+from weekpanel.schemas import REGULAR_PETROL, STAGING_COLUMNS, STAGING_KEYS, STATES, STATION_PRODUCTS
 
 PRICE = "preco_medio_revenda"
 
@@ -208,3 +209,69 @@ def price_revisions(lines: DataFrame) -> DataFrame:
         )
         .where((F.col("precos") > 1) & (F.col("entregas") > 1))
     )
+
+
+def price_breakdown(fact: DataFrame) -> DataFrame:
+    """Monthly means of retail price, wholesale price and margin per product, over the rows
+    that have all three, and the margin's share of the retail price in percent."""
+    parts = {"revenda": PRICE, "distribuicao": "preco_medio_distribuicao", "margem": "margem_media_revenda"}
+    rows = fact.select(
+        "produto",
+        F.year("data_inicial").cast("bigint").alias("ano"),
+        F.month("data_inicial").cast("bigint").alias("mes"),
+        *[nan_to_null(F.col(c).cast("double")).alias(name) for name, c in parts.items()],
+    ).dropna(subset=list(parts))
+    means = rows.groupBy("produto", "ano", "mes").agg(F.count(F.lit(1)).alias("linhas"), *[F.avg(c).alias(c) for c in parts])
+    return means.withColumn("margem_pct", F.try_divide("margem", "revenda") * F.lit(100.0))
+
+
+def survey_gaps(fact: DataFrame, states: Sequence[str] = STATES, products: Sequence[str] = STATION_PRODUCTS) -> DataFrame:
+    """Unbroken runs of weeks without a row, per expected state and product.
+
+    Expected weeks are every seventh day from the first to the last week of the fact. Each
+    series gets a week before and one after that span, so a gap is always a distance between
+    two neighbours, and a series without any row is one gap.
+    """
+    first, last = fact.agg(F.min("data_inicial"), F.max("data_inicial")).first()
+    if first is None:
+        return fact.sparkSession.createDataFrame([], "estado string, produto string, inicio date, fim date, semanas bigint")
+    end = first + _dt.timedelta(days=(last - first).days // 7 * 7 + 7)
+    series = [(s, p, day) for s in states for p in products for day in (first - _dt.timedelta(days=7), end)]
+    edges = fact.sparkSession.createDataFrame(series, "estado string, produto string, semana date")
+    surveyed = fact.where(
+        F.col("estado").isin(list(states)) & F.col("produto").isin(list(products)) & (F.datediff("data_inicial", F.lit(first)) % 7 == 0)
+    ).select("estado", "produto", F.col("data_inicial").alias("semana"))
+    following = F.lead("semana").over(Window.partitionBy("estado", "produto").orderBy("semana"))
+    weeks = surveyed.distinct().union(edges).withColumn("seguinte", following)
+    return weeks.where(F.datediff("seguinte", "semana") > 7).select(
+        "estado",
+        "produto",
+        F.date_add("semana", 7).alias("inicio"),
+        F.date_sub("seguinte", 7).alias("fim"),
+        (F.datediff("seguinte", "semana") / 7 - 1).cast("bigint").alias("semanas"),
+    )
+
+
+def missed_revisions(delivered: DataFrame, staging: DataFrame) -> DataFrame:
+    """Delivered keys that staging lacks or holds with other values.
+
+    ``delivered`` has staging's columns and ``file_id``, one row per key. ``colunas`` names
+    the columns that differ, all of them if staging lacks the key. NULL equals only NULL.
+    """
+    values = [c for c in STAGING_COLUMNS if c not in STAGING_KEYS]
+    # Staging rows that repeat are one.
+    staged = staging.distinct().select(*STAGING_KEYS, F.struct(*values).alias("staged"))
+    differing = [F.when(F.col("staged").isNull() | ~F.col(c).eqNullSafe(F.col(f"staged.{c}")), F.lit(c)) for c in values]
+    return (
+        delivered.join(staged, STAGING_KEYS, "left")
+        .withColumn("colunas", F.array_compact(F.array(*differing)))
+        .where(F.size("colunas") > 0)
+        .select(
+            *STAGING_KEYS,
+            F.col("staged").isNotNull().alias("em_staging"),
+            "colunas",
+            F.col(f"staged.{PRICE}").alias("preco_staging"),
+            F.col(PRICE).alias("preco_entregue"),
+            "file_id",
+        )
+    )

@@ -47,12 +47,13 @@ def dedup(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def dedup_lines(lines: DataFrame, files: DataFrame | None, load_order: str | None = None) -> DataFrame:
+def dedup_lines(lines: DataFrame, files: DataFrame | None, load_order: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Normalize cleaned landing lines and keep one row per (week, state, product).
 
     Order: ``load_order`` descending if given (a later load wins outright), then the
     raw start time, the file's landing time (NULL last), file_id, the payload
-    columns and sheet_row, all descending with NULLs last.
+    columns and sheet_row, all descending with NULLs last. ``keep`` names ordering
+    columns of the chosen line to return as well (``file_id``, ``sheet_row``).
     """
     extra = ["_ts", "file_id", "sheet_row"] + ([load_order] if load_order else [])
     with_ts = lines.withColumn("_ts", F.col("data_inicial"))
@@ -70,7 +71,7 @@ def dedup_lines(lines: DataFrame, files: DataFrame | None, load_order: str | Non
         *[F.col(c).desc_nulls_last() for c in PAYLOAD_ORDER],
         F.col("sheet_row").desc_nulls_last(),
     ]
-    return dedup(norm, STAGING_KEYS, order).select(*STAGING_COLUMNS)
+    return dedup(norm, STAGING_KEYS, order).select(*STAGING_COLUMNS, *keep)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = STAGING_KEYS) -> DataFrame:

@@ -26,6 +26,7 @@ from weekpanel.plans import ordered
 from weekpanel.schemas import DEFAULT_WATERMARK, STAGING_COLUMNS, STATES
 from weekpanel.sources.sinks import append_raw, archive_batch, archive_batches, fact_layout, overwrite_weeks
 from weekpanel.sources.warehouse import Warehouse
+from weekpanel.sources.workbook import parse_deliveries, register, sheet_lines
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,22 @@ def merge_into_staging(wh: Warehouse, source: DataFrame) -> DataFrame:
     return wh.staging.read()
 
 
+def land_workbooks(wh: Warehouse, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Appends the sheet lines of delivered workbooks to the raw landing and a row for each
+    workbook to the register, unreadable ones included; returns (lines, register)."""
+    parsed = parse_deliveries(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_raw(sheet_lines(parsed), wh.raw)
+        register(parsed).write.mode("append").parquet(wh.register)
+    finally:
+        parsed.unpersist()
+    files = wh.spark.read.parquet(wh.register)
+    unreadable = files.where("not lida").count()
+    if unreadable:
+        log.warning("%d workbooks could not be read; %s names them (lida = false)", unreadable, wh.register)
+    return wh.read_raw(), files
+
+
 def keep_failures(cases: DataFrame, wh: Warehouse, run: str | None = None) -> DataFrame:
     """Writes failure cases below ``wh.failures``; the same run replaces what it wrote before."""
     path = f"{wh.failures}/run={run or uuid.uuid4().hex}"

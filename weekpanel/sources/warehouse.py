@@ -59,6 +59,11 @@ class Warehouse:
     def raw(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def register(self) -> str:
+        """Delivered workbooks, readable or not."""
+        return f"{self.root}/register"
+
     @property
     def staging(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/staging", STAGING_SCHEMA, self._seed(self.staging_seed))

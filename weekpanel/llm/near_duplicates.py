@@ -129,7 +129,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _compare_with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the heads that a document is tied to, and says how alike the nearest one is."""
+    """Ties each document to the heads it resembles, without ties that others imply, and says how alike the nearest one is."""
     for batch in batches:
         if batch.num_rows:
             sketch, heads = _sketch_rows(batch["sketch"]), batch["heads"]
@@ -138,9 +138,15 @@ def _compare_with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             alike = (sketch[of] == _sketch_rows(others)).mean(axis=1)
             nearest = np.zeros(len(heads))
             np.maximum.at(nearest, of, alike)
-            tied = alike >= TIED
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(of[tied], minlength=len(heads)))])
-            tied_ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.to_numpy()[tied]))
+            near = np.flatnonzero(alike >= TIED)
+            head, of = ids.to_numpy()[near], of[near]
+            lowest = np.full(len(heads), np.iinfo(np.int64).max)
+            np.minimum.at(lowest, of, head)
+            # The tie to its lowest head is enough, unless a document is the first to connect two heads.
+            needed = head == lowest[of]
+            needed[np.unique(np.stack([lowest[of], head]), axis=1, return_index=True)[1]] = True
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(of[needed], minlength=len(heads)))])
+            tied_ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(head[needed]))
             yield pa.RecordBatch.from_arrays([batch["node"], batch["id"], batch["sketch"], tied_ids, pa.array(nearest)], ["node", "id", "sketch", "tied", "alike"])
 
 

@@ -105,10 +105,11 @@ def _compare_small_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             continue
         node, ids = node[:end], table["id"].to_numpy()[:end]
         sketch = _sketch_rows(table["sketch"].slice(0, end))
-        group = np.arange(end)  # equal groups are tied already
+        label = table["label"].to_numpy()[:end]
+        group = np.arange(end)  # equal groups are tied already, and so are equal labels
         a, b = [], []
         for gap in range(1, SMALL_NODE):
-            i = np.flatnonzero((node[gap:] == node[:-gap]) & (group[gap:] != group[:-gap]))
+            i = np.flatnonzero((node[gap:] == node[:-gap]) & (group[gap:] != group[:-gap]) & (label[gap:] != label[:-gap]))
             if not len(i) and not (node[gap:] == node[:-gap]).any():
                 break
             i = i[(sketch[i] == sketch[i + gap]).mean(axis=1) >= ALIKE]
@@ -134,11 +135,12 @@ def _compare_with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         if batch.num_rows:
             sketch, heads = _sketch_rows(batch["sketch"]), batch["heads"]
             of = np.repeat(np.arange(len(heads)), np.diff(heads.offsets.to_numpy()))
-            ids, others = (heads.flatten().field(name) for name in ("id", "sketch"))
+            ids, others, labels = (heads.flatten().field(name) for name in ("id", "sketch", "label"))
+            own, label = batch["id"].to_numpy(), batch["label"].to_numpy()
             alike = (sketch[of] == _sketch_rows(others)).mean(axis=1)
             nearest = np.zeros(len(heads))
             np.maximum.at(nearest, of, alike)
-            near = np.flatnonzero(alike >= TIED)
+            near = np.flatnonzero((alike >= TIED) & (label[of] != labels.to_numpy()))
             head, of = ids.to_numpy()[near], of[near]
             lowest = np.full(len(heads), np.iinfo(np.int64).max)
             np.minimum.at(lowest, of, head)
@@ -147,7 +149,11 @@ def _compare_with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             needed[np.unique(np.stack([lowest[of], head]), axis=1, return_index=True)[1]] = True
             offsets = np.concatenate([[0], np.cumsum(np.bincount(of[needed], minlength=len(heads)))])
             tied_ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(head[needed]))
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["id"], batch["sketch"], tied_ids, pa.array(nearest)], ["node", "id", "sketch", "tied", "alike"])
+            # The first head that a document is tied to labels it on its way down the tree.
+            label = np.where((label == own) & (lowest < np.iinfo(np.int64).max), lowest, label)
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], batch["id"], batch["sketch"], pa.array(label), tied_ids, pa.array(nearest)], ["node", "id", "sketch", "label", "tied", "alike"]
+            )
 
 
 def loose_clusters(sets: DataFrame, folder: str) -> DataFrame:
@@ -160,18 +166,18 @@ def loose_clusters(sets: DataFrame, folder: str) -> DataFrame:
 
     roots = sets.select("id", F.explode("roots").alias("node"))
     sizes = roots.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    rows = roots.join(sizes, "node").join(sets.select("id", "sketch"), "id")
+    rows = roots.join(sizes, "node").join(sets.select("id", "sketch", F.col("id").alias("label")), "id")
     ties, small = [], []
     for depth in range(DEPTH + 1):
         rows = kept(rows, f"level-{depth}")
-        small.append(rows.where(F.col("size") <= SMALL_NODE).select("node", "id", "sketch"))
+        small.append(rows.where(F.col("size") <= SMALL_NODE).select("node", "id", "sketch", "label"))
         large = rows.where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        heads = large.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(HEADS)).alias("k")).agg(F.min(F.struct("id", "sketch")).alias("head"))
+        heads = large.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(HEADS)).alias("k")).agg(F.min(F.struct("id", "sketch", "label")).alias("head"))
         heads = heads.groupBy("node").agg(F.collect_list("head").alias("heads"))
         compared = kept(
-            large.join(heads, "node").select("node", "id", "sketch", "heads").mapInArrow(_compare_with_heads, "node long, id long, sketch binary, tied array<long>, alike double"),
+            large.join(heads, "node").select("node", "id", "sketch", "label", "heads").mapInArrow(_compare_with_heads, "node long, id long, sketch binary, label long, tied array<long>, alike double"),
             f"compared-{depth}",
         )
         ties.append(compared.select(F.col("id").alias("a"), F.explode("tied").alias("b")).where("a <> b"))
@@ -185,9 +191,9 @@ def loose_clusters(sets: DataFrame, folder: str) -> DataFrame:
         place = F.pmod(F.xxhash64("node", "branch"), F.lit(COORDINATES)).cast("int")
         rows = (
             compared.where(F.col("alike") < CLOSE)
-            .select("node", "id", "sketch", branch.alias("branch"))
+            .select("node", "id", "sketch", "label", branch.alias("branch"))
             .withColumn("token", F.substring("sketch", place + 1, F.lit(1)))
-            .select(F.xxhash64("node", "branch", "token").alias("node"), "id", "sketch")
+            .select(F.xxhash64("node", "branch", "token").alias("node"), "id", "sketch", "label")
         )
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         rows = rows.join(sizes, "node")

@@ -153,6 +153,19 @@ def test_suffix_tree_beats_word_frequencies(spark, empty):
     assert suffix_tree.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_suffix_tree_keeps_rare_contexts(spark, monkeypatch):
+    # Each of 11,000 words has one successor and is less than one in 10,000 tokens.
+    n = 11_000
+    texts = [(i, " ".join(f"w{(at + k) % n}" for k in range(50))) for i, at in enumerate(range(0, 37 * 6000, 37))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") < 5900).where("doc_id >= 5900").collect()}
+    assert len(got) == 100 and all(r.score > r.base_score + 100 for r in got.values())
+    # What is joined instead of broadcast scores the same.
+    monkeypatch.setattr(suffix_tree, "BROADCAST_ROWS", 0)
+    again = suffix_tree.score_texts(docs, F.col("doc_id") < 5900).where("doc_id >= 5900").collect()
+    assert all(r.score == pytest.approx(got[r.doc_id].score) and r.n_known == got[r.doc_id].n_known for r in again)
+
+
 def test_licenses(spark, empty):
     texts = ["x " * 30 + "Licensed under the APACHE License - version 2.0!", "é Released under the MIT License. Licensed under CC BY-NC 4.0.", "the licence is unclear", None, ""]
     texts.append("This work is licensed under the GNU General Public License, version 3")

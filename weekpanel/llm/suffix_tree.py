@@ -1,22 +1,25 @@
 """Log probability of whole texts under a probabilistic suffix tree of words.
 
 Tokens are the lower-cased words of a text and its end; words never seen in training count as one
-more symbol. States of the tree are contexts of up to ``DEPTH`` preceding tokens. A context becomes
-a state if it makes up at least ``CONTEXT_SHARE`` of all tokens and if its next-token distribution
-diverges from that of its longest shorter state by more than its parameters cost. Distributions are
-smoothed towards that shorter state, down to the discounted word frequencies at the root. Each
-token is scored in the longest state that is a suffix of what came before it.
-
-Counts cover all training texts. What is broadcast has a fixed largest size however long the
-corpus: words above ``WORD_SHARE`` of all tokens (at most 1 / WORD_SHARE of them), and as many
-pairs of a context and a word. Rarer words share one symbol inside a state, which is divided by
-their overall frequency; that comes from a join with the full word counts.
+more symbol. States of the tree are contexts of up to ``DEPTH`` preceding tokens. A context that
+occurs ``CONTEXT_COUNT`` times becomes a state if its next-token distribution diverges from that of
+its longest shorter state by more than its parameters cost; next words need ``NEXT_COUNT``
+occurrences after it. Distributions are smoothed towards the shorter state, down to the discounted
+word frequencies at the root. Each token is scored in the longest state that is a suffix of what
+came before it.
+
+These are counts, not shares, so the tree grows with the corpus and is a Spark table. The logarithm
+of a text's probability is a sum over its word sequences of up to ``DEPTH + 1`` tokens: a sequence
+adds what it passes on as a context and what it gains as a next word. The table has that figure by
+the sequence's hash. Its most frequent rows are broadcast, all others are joined; how many are
+broadcast changes no result. Sieves of a fixed largest size keep most sequences that cannot be in a table
+from being sent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,159 +27,169 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekpanel.llm.text import Texts, remainder, slices, words
+from weekpanel.llm.text import Texts, mix, remainder, slices, words
 from weekpanel.sources.warehouse import new_run_folder
 
 DEPTH = 2
-CONTEXT_SHARE = 1e-4
-WORD_SHARE = 1e-6
+CONTEXT_COUNT = 20
+NEXT_COUNT = 3
 DISCOUNT = 0.8  # taken off each count inside a state
 PRIOR = 5.0  # occurrences that a state lends to the shorter state at least
-PAIR_COST = 3.0  # nats that each next word of a state must save on average
-ID_BITS = 21
+PAIR_COST = 3.0  # nats that each next word of a state must save
 END_WORD = 0  # stands for the end of a text among the word hashes
 PENDING = 1_000_000
+BROADCAST_ROWS = 1 << 20
+SIEVE_BITS = 22  # a sieve has at most 2^22 numbers of 64 bits
 HELD_OUT_FOLD = 2
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens, each row closed by its end, and the rows' offsets in them."""
     found = words(texts, fold_case=True)
-    return np.insert(found.hashes.view(np.int64), found.of_row[1:], END_WORD), found.of_row + np.arange(len(found.of_row))
+    return np.insert(found.hashes, found.of_row[1:], END_WORD), found.of_row + np.arange(len(found.of_row))
 
 
-def tally(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray]) -> DataFrame:
-    """How often each key occurs over all texts; tasks add up before they send."""
+def joined(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Hash of a sequence from the hashes of its parts without the last and without the first token."""
+    with np.errstate(over="ignore"):
+        return mix(before * np.uint64(0x9E3779B97F4A7C15) + own)
+
+
+def sequences(texts: Texts, depth: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the sequences that end at each token, by the length of their context, each token's
+    place in its row, and the rows' offsets.
+
+    A text's first token follows an end. Contexts of k tokens exist from place k - 1 on.
+    """
+    hashes, offsets = tokens(texts)
+    out = [hashes]
+    for _ in range(depth):
+        out.append(joined(np.roll(out[-1], 1), out[-1]))
+    return out, np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets)), offsets
+
+
+def tally(docs: DataFrame, names: list[str], keys_of: Callable[[Texts], list[np.ndarray]]) -> DataFrame:
+    """How often each key, of one or two columns, occurs over all texts; tasks add up before they send."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[tuple[np.ndarray, np.ndarray]] = []
+        pending: list[list[np.ndarray]] = []
+
+        def merge() -> list[np.ndarray]:
+            *keys, n = (np.concatenate(x) for x in zip(*pending, strict=True))
+            order = np.argsort(keys[0] if len(keys) == 1 else joined(*keys))
+            keys = [k[order] for k in keys]
+            fresh = np.ones(len(order), bool)
+            fresh[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+            first = np.flatnonzero(fresh)
+            return [*(k[first] for k in keys), np.add.reduceat(n[order], first) if len(first) else n]
 
-        def merge() -> tuple[np.ndarray, np.ndarray]:
-            keys, n = (np.concatenate(x) for x in zip(*pending, strict=True))
-            found, of = np.unique(keys, return_inverse=True)
-            return found, np.bincount(of, n).astype(np.int64)
+        def batch_of(columns: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], [*names, "n"])
 
+        size = 0
         for batch in batches:
             for texts in slices(batch.column("text")):
-                pending.append(np.unique(keys_of(texts), return_counts=True))
-                if sum(len(k) for k, _ in pending) > 2 * PENDING:
+                keys = keys_of(texts)
+                pending.append([*keys, np.ones(len(keys[0]), np.int64)])
+                size += len(keys[0])
+                if size > 2 * PENDING:
                     pending = [merge()]
-                    if len(pending[0][0]) > PENDING:
-                        yield pa.RecordBatch.from_arrays([*map(pa.array, pending.pop())], ["key", "n"])
+                    size = len(pending[0][0])
+                    if size > PENDING:
+                        yield batch_of(pending.pop())
+                        size = 0
         if pending:
-            yield pa.RecordBatch.from_arrays([*map(pa.array, merge())], ["key", "n"])
+            yield batch_of(merge())
+
+    shape = ", ".join(f"{name} long" for name in [*names, "n"])
+    return docs.select("text").mapInArrow(count, shape).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def sieve(keys: DataFrame) -> np.ndarray:
+    """One bit for each ``key``; other keys may share it, so a sieve never misses a key."""
+    size = 1 << min(SIEVE_BITS, (keys.count() // 4).bit_length())
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")
+    found = keys.groupBy(F.col("key").bitwiseAND(F.lit(size - 1)).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(size, np.uint64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return out
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in the sieve."""
+    at = (keys & np.uint64(len(bits) - 1)).view(np.int64)
+    return (bits[at] >> (keys >> np.uint64(58)) & np.uint64(1)).astype(bool)
 
-def position(sorted_keys: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
-    """Index of each wanted key, or ``missing``."""
+
+def position(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Index of each wanted key, or the number of keys if it is missing."""
     if not len(sorted_keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == wanted, at, missing)
-
-
-@dataclass
-class SuffixTree:
-    """State 0 is the root. Contexts pack the numbers of their words, the latest one lowest."""
-
-    words: np.ndarray  # sorted hashes of the frequent words; the number after the last is any other word
-    log_root: np.ndarray  # natural log probabilities at the root, other words included
-    contexts: list[np.ndarray] = field(default_factory=list)  # sorted, for lengths from 1 on
-    states: list[np.ndarray] = field(default_factory=list)  # the state of each context
-    parent: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    log_pass: np.ndarray = field(default_factory=lambda: np.zeros(1))  # weight of the parent's distribution
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # sorted: state and next word
-    log_pair: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        return position(self.words, hashes, len(self.words))
-
-    def before(self, numbers: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-        """Packed context of ``length`` tokens before each token, -1 where the text is too short.
-
-        A text's first token follows an end.
-        """
-        end = int(self.numbers(np.array([END_WORD]))[0])
-        out = np.zeros(len(numbers), np.int64)
-        for k in range(1, length + 1):
-            out[k:] |= numbers[: len(numbers) - k] << (ID_BITS * (k - 1))
-        for k in range(length):
-            at = offsets[:-1] + k
-            at = at[at < offsets[1:]]
-            out[at] = (out[at] & ((1 << (ID_BITS * k)) - 1) | end << (ID_BITS * k)) if k == length - 1 else -1
-        return out
-
-    def state(self, contexts: Callable[[int], np.ndarray], n: int) -> np.ndarray:
-        """The longest state among the contexts of every length."""
-        out = np.zeros(n, np.int64)
-        for length, (known, states) in enumerate(zip(self.contexts, self.states, strict=True), 1):
-            at = position(known, contexts(length), -1)
-            out = np.where(at >= 0, states[at] if len(states) else 0, out)
-        return out
-
-    def log_probability(self, state: np.ndarray, number: np.ndarray) -> np.ndarray:
-        out, open_, state = np.zeros(len(number)), np.arange(len(number)), state.copy()
-        while len(open_):
-            at = position(self.pairs, state << ID_BITS | number[open_], -1)
-            done = (at >= 0) | (state == 0)
-            root = done & (at < 0)
-            out[open_[at >= 0]] += self.log_pair[at[at >= 0]]
-            out[open_[root]] += self.log_root[number[open_[root]]]
-            open_, state = open_[~done], state[~done]
-            out[open_] += self.log_pass[state]
-            state = self.parent[state]
-        return out
-
-    def grow(self, contexts: np.ndarray, pair_context: np.ndarray, pair_word: np.ndarray, n: np.ndarray, total: np.ndarray) -> None:
-        """Adds the contexts of the next length whose distributions are worth a state.
-
-        ``contexts`` occur ``total`` times; the pairs say how often (``n``) a word follows.
-        """
-        length, first = len(self.contexts), len(self.parent)
-        of = np.searchsorted(contexts, pair_context)
-        parent = self.state(lambda k: contexts & ((1 << (ID_BITS * k)) - 1), len(contexts)) if length else np.zeros(len(contexts), np.int64)
-        shorter = np.exp(self.log_probability(parent[of], pair_word))
-        own = np.maximum(n - DISCOUNT, 0)
-        kept = np.bincount(of, own, len(contexts))
-        passed = (total - kept + PRIOR) / (total + PRIOR)
-        p = own / (total[of] + PRIOR) + passed[of] * shorter
-        rest = total - np.bincount(of, n, len(contexts))
-        saved = np.bincount(of, n * np.log(p / shorter), len(contexts)) + rest * np.log(passed)
-        good = saved > PAIR_COST * np.bincount(of, minlength=len(contexts))
-        number = np.where(good, first + np.cumsum(good) - 1, -1)
-        self.contexts.append(contexts[good])
-        self.states.append(number[good])
-        self.parent = np.concatenate([self.parent, parent[good]])
-        self.log_pass = np.concatenate([self.log_pass, np.log(passed[good])])
-        more = good[of]
-        pairs = np.concatenate([self.pairs, number[of][more] << ID_BITS | pair_word[more]])
-        logs, order = np.concatenate([self.log_pair, np.log(p[more])]), np.argsort(pairs)
-        self.pairs, self.log_pair = pairs[order], logs[order]
-
-
-def learn(docs: DataFrame, tree: SuffixTree, frequency: np.ndarray, total: int) -> None:
-    """Grows the tree level by level from all texts; a level's contexts are frequent pairs of the last."""
-    many = CONTEXT_SHARE * total
-    contexts = np.flatnonzero(frequency >= many)
-    occurs = frequency[contexts].astype(np.float64)
-    for length in range(1, DEPTH + 1):
+        return np.zeros(len(wanted), np.int64)
+    order = np.argsort(wanted)  # sorted searches stay in the processor's cache
+    at = np.empty(len(wanted), np.int64)
+    at[order] = np.minimum(np.searchsorted(sorted_keys, wanted[order]), len(sorted_keys) - 1)
+    return np.where(sorted_keys[at] == wanted, at, len(sorted_keys))
+
+
+def _with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, own = (batch[name].to_numpy().view(np.uint64) for name in ("before", "own"))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(before, own).view(np.int64))], [*batch.schema.names, "key"])
+
 
-        def follow(texts: Texts, length: int = length, contexts: np.ndarray = contexts) -> np.ndarray:
-            hashes, offsets = tokens(texts)
-            numbers = tree.numbers(hashes)
-            at = position(contexts, tree.before(numbers, offsets, length), -1)
-            return (at << ID_BITS | numbers)[at >= 0]
+def grow(training: DataFrame, shorter: DataFrame, length: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The states with contexts of ``length`` tokens, and all frequent sequences of one token more.
 
-        got = tally(docs, follow).where(F.col("n") >= WORD_SHARE * total).toPandas().sort_values("key")
-        key, n = got["key"].to_numpy(np.int64), got["n"].to_numpy(np.float64)
-        before, word = contexts[key >> ID_BITS], key & ((1 << ID_BITS) - 1)
-        tree.grow(contexts, before, word, n, occurs)
-        longer = (n >= many) & (word < len(tree.words))
-        packed = before[longer] << ID_BITS | word[longer]
-        order = np.argsort(packed)
-        contexts, occurs = packed[order], n[longer][order]
+    ``shorter`` has the sequences of ``length`` tokens: ``key``, how often they occur (``n``), and
+    ``log_p``, the log probability of their last token after the others. So has the second result,
+    with ``value``, what the last token gains over the shorter state. The first has each state's
+    ``key``, ``n`` and, as ``value``, the log weight that it passes on to the shorter state.
+    """
+    spark = training.sparkSession
+    contexts = shorter.where(F.col("n") >= CONTEXT_COUNT)
+    shared = spark.sparkContext.broadcast((sieve(contexts), sieve(shorter)))
+
+    def follow(texts: Texts) -> list[np.ndarray]:
+        found, place, _ = sequences(texts, length - 1)
+        before, own = np.roll(found[-1], 1), found[-1]
+        good = (place >= length - 1) & passes(shared.value[0], before)
+        before, own = before[good], own[good]
+        good = passes(shared.value[1], own)
+        return [before[good], own[good]]
+
+    counted = tally(training, ["before", "own"], follow).where(F.col("n") >= NEXT_COUNT)
+    counted = counted.mapInArrow(_with_key, "before long, own long, n long, key long")
+    counted = counted.join(contexts.select(F.col("key").alias("before"), F.col("n").alias("total")), "before")
+    counted = counted.join(shorter.select(F.col("key").alias("own"), F.col("log_p").alias("log_shorter")), "own")
+    counted.write.parquet(f"{folder}/counted-{length}")
+    shared.destroy()
+    counted = spark.read.parquet(f"{folder}/counted-{length}")
+
+    n, total, lower = F.col("n"), F.col("total"), F.col("log_shorter")
+    share = (n - DISCOUNT) / (total + PRIOR)
+    saved = n * (F.log(share) - lower) - PAIR_COST
+    sums = counted.where(saved > 0).groupBy("before", "total").agg(F.sum(n - DISCOUNT).alias("kept"), F.sum("n").alias("seen"), F.sum(saved).alias("saved"))
+    sums = sums.withColumn("log_pass", F.log((total - F.col("kept") + PRIOR) / (total + PRIOR)))
+    states = sums.where(F.col("saved") + (total - F.col("seen")) * F.col("log_pass") > 0).select("before", "total", "log_pass")
+    states.write.parquet(f"{folder}/states-{length}")
+    states = spark.read.parquet(f"{folder}/states-{length}")
+
+    passed = lower + F.coalesce("log_pass", F.lit(0.0))
+    own = F.when(F.col("log_pass").isNotNull() & (saved > 0), F.log(share + F.exp(passed))).otherwise(passed)
+    counted.join(states.drop("total"), "before", "left").select("key", "n", own.alias("log_p"), (own - passed).alias("value")).write.parquet(f"{folder}/sequences-{length}")
+    return states.select(F.col("before").alias("key"), total.alias("n"), F.col("log_pass").alias("value")), spark.read.parquet(f"{folder}/sequences-{length}")
+
+
+def most_frequent(tree: DataFrame) -> Column:
+    """Condition for the most frequent rows of the tree, ``BROADCAST_ROWS`` at most."""
+    band = F.floor(8 * F.log2("n"))
+    lowest, rows = 1 << 20, 0
+    for b, more in sorted(tree.groupBy(band).count().collect(), reverse=True):
+        rows += more
+        if rows > BROADCAST_ROWS:
+            break
+        lowest = b
+    return band >= lowest
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -190,55 +203,65 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_folder(spark, "suffix-tree")
     training = docs.where(learn_from)
-    tally(training, lambda texts: tokens(texts)[0]).write.parquet(f"{folder}/words")
+    tally(training, ["key"], lambda texts: [tokens(texts)[0]]).write.parquet(f"{folder}/words")
     vocabulary = spark.read.parquet(f"{folder}/words")
     figures = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     distinct, total, once, twice = map(int, figures)
     # Each seen word gives up `discount` of its count to the words that training has not seen.
     discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    frequent = F.col("n") >= WORD_SHARE * total
-    common = vocabulary.where(frequent).toPandas().sort_values("key")
-    n = common["n"].to_numpy(np.int64)
-    root = (n - discount) / max(1, total)
-    rest = max(1 - root.sum(), 1e-12)
-    tree = SuffixTree(common["key"].to_numpy(np.int64), np.log(np.append(root, rest)))
-    if total:
-        learn(training, tree, n, total)
-    unseen = float(np.log10(discount * distinct / total)) if total else 0.0
-    shared = spark.sparkContext.broadcast((tree, np.append(np.log10(n + 1.0), 0.0)))
+    unseen = float(np.log(discount * distinct / total)) if total else 0.0
+    vocabulary = vocabulary.withColumn("log_p", F.log((F.col("n") - discount) / max(1, total)))
+
+    nothing = F.lit(0.0)
+    parts = [vocabulary.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("gain"), (F.col("log_p") - unseen).alias("value"))]
+    shorter = vocabulary.where(F.col("n") >= NEXT_COUNT)
+    for length in range(1, DEPTH + 1):
+        states, shorter = grow(training, shorter, length, folder)
+        parts += [x.select("key", "n", F.lit(0).alias("known"), nothing.alias("gain"), "value") for x in (states, shorter.where("value <> 0"))]
+    tree = reduce(DataFrame.union, parts).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(x).alias(x) for x in ("known", "gain", "value")))
+    tree.write.parquet(f"{folder}/tree")
+    tree = spark.read.parquet(f"{folder}/tree")
+    frequent = most_frequent(tree)
+    top = tree.where(frequent).toArrow()
+    keys = top["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    figures = [np.append(top[name].to_numpy()[order], 0) for name in ("known", "gain", "value")]
+    shared = spark.sparkContext.broadcast((keys[order], figures, sieve(tree.where(~frequent))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, gains = shared.value
+        keys, figures, others = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for texts in slices(batch.column("text")):
-                hashes, offsets = tokens(texts)
-                numbers = tree.numbers(hashes)
-                state = tree.state(lambda k, numbers=numbers, offsets=offsets: tree.before(numbers, offsets, k), len(numbers))
-                other = numbers == len(tree.words)
-                # Other words count as unseen here; the join adds what the seen ones gain.
-                logs = tree.log_probability(state, numbers) / np.log(10) + np.where(other, unseen - tree.log_root[-1] / np.log(10), 0.0)
-                sums = (pa.array(np.add.reduceat(x, offsets[:-1])) for x in ((~other).astype(np.int64), gains[numbers], logs))
-                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(other)])[offsets], pa.int32()), pa.array(hashes[other]))
+                found, place, offsets = sequences(texts, DEPTH)
+                sums = [np.zeros(len(place), x.dtype) for x in figures]
+                rare = np.zeros((len(place), DEPTH + 1), bool)
+                for length, own in enumerate(found):
+                    at = position(keys, own)
+                    exists = place >= length - 1
+                    at[~exists] = len(keys)
+                    for total_of, x in zip(sums, figures, strict=True):
+                        total_of += x[at]
+                    rare[:, length] = exists & (at == len(keys)) & passes(others, own)
+                ends = np.concatenate([[0], np.cumsum(rare.sum(axis=1))])[offsets]
+                joins = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.stack(found, axis=1)[rare].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(texts.first, texts.rows), pa.array(row + np.arange(texts.rows)), pa.array(np.diff(offsets)), *sums, rare],
-                    ["doc_id", "row", "n_tokens", "known", "gain", "score", "rare"],
+                    [batch["doc_id"].slice(texts.first, texts.rows), pa.array(row + np.arange(texts.rows)), pa.array(np.diff(offsets)), *(pa.array(np.add.reduceat(x, offsets[:-1])) for x in sums), joins],
+                    ["doc_id", "row", "n_tokens", "known", "gain", "value", "rare"],
                 )
                 row += texts.rows
 
-    docs.select("doc_id", "text").mapInArrow(score, "doc_id long, row long, n_tokens long, known long, gain double, score double, rare array<long>").write.parquet(f"{folder}/scored")
+    docs.select("doc_id", "text").mapInArrow(score, "doc_id long, row long, n_tokens long, known long, gain double, value double, rare array<long>").write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(vocabulary.where(~frequent), "key")
-    seen = F.log10((F.col("n") - discount) / max(1, total)) - unseen
-    rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_gain"), F.sum(seen).alias("more_score"))
-    nothing = F.lit(0.0)
+    rare = scored.select("row", F.explode("rare").alias("key")).join(tree.where(~frequent), "key")
+    rare = rare.groupBy("row").agg(*(F.sum(x).alias(f"more_{x}") for x in ("known", "gain", "value")))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("gain") + F.coalesce("more_gain", nothing) - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", nothing)).alias("score"),
+        ((F.col("value") + F.coalesce("more_value", nothing) + F.col("n_tokens") * unseen) / float(np.log(10))).alias("score"),
     )
 
 

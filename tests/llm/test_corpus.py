@@ -176,6 +176,30 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_usual_licence_wordings(spark):
+    gnu = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+        {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY"""
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    want = {
+        gnu.format("program", ":", "", ",", 3): ["GPL-3.0-or-later"],
+        gnu.format("program", ";", "", ";", 2): ["GPL-2.0-or-later"],
+        gnu.format("library", ";", "Lesser ", ";", 2.1): ["LGPL-2.1-or-later"],
+        gnu.format("program", ":", "Affero ", ",", 3): ["AGPL-3.0-or-later"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA-4.0"],
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.": ["GPL-3.0-only"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": ["LGPL-3.0-only"],
+        bsd.format(""): ["BSD-2-Clause"],
+        bsd.format(third): ["BSD-3-Clause"],
+        bsd[:120]: ["BSD"],
+    }
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == list(want.values())
+
+
 def test_section_tokens_add_up(docs, rows, empty):
     got = token_counts.section_tokens(docs).collect()
     assert len(got) == len(rows) and all(sum(r.sections) == r.n_tokens for r in got)

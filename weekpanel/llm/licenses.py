@@ -21,25 +21,49 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.75
 BANDS = 12
 
-# Opening sentences of common licence notices, with their SPDX names.
+# Usual notices, and passages that tell full licence texts apart, with their SPDX names.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        "Apache License Version 2.0, January 2004",
+    ],
     "MIT": [
         "Released under the MIT License",
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0"],
+    # All BSD licences open like this; a document's more exact name replaces it.
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    # Without a third clause, the disclaimer follows the second one.
+    "BSD-2-Clause": [
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES"
+    ],
+    "BSD-3-Clause": ["may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "LGPL-2.1-only": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0 1. Definitions"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0", "Eclipse Public License - v 2.0"],
+    "BSL-1.0": ["Boost Software License - Version 1.0", "Distributed under the Boost Software License, Version 1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to", "Creative Commons CC0 1.0 Universal"],
 }
+for _short, _kind, _version in [("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")]:
+    _terms = f"free software: you can redistribute it and/or modify it under the terms of the GNU {_kind}General Public License as published by the Free Software Foundation"
+    _name = f"{_short}-{_version if '.' in _version else _version + '.0'}"
+    NOTICES.setdefault(f"{_name}-only", []).append(f"{_terms}, version {_version} of the License")
+    NOTICES[f"{_name}-or-later"] = [f"{_terms}, either version {_version} of the License, or (at your option) any later version"]
+for _short, _kind in [("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"), ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")]:
+    NOTICES[f"CC-{_short}-4.0"] = [
+        f"Licensed under CC {_short} 4.0",
+        f"Creative Commons Attribution{_kind} 4.0 International License",
+        f"Creative Commons Attribution{_kind} 4.0 International Public License",
+    ]
+    NOTICES[f"CC-{_short}-3.0"] = [f"Licensed under CC {_short} 3.0", f"Creative Commons Attribution{_kind.replace('Derivatives', 'Derivs')} 3.0 Unported License"]
 
 _FACTOR = np.random.default_rng(3).integers(1, 2**62, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -79,17 +103,26 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -
 
     ``licenses`` lists the names found, sorted; ``notices`` gives each notice's name, first and last
     byte in the UTF-8 text, and the share of the template's shingles that it holds. Where notices
-    overlap, the fullest match stays, the longer one if equal. Case and punctuation do not matter.
+    overlap, the fullest match stays, the longer one if equal. A name that another one of the document
+    makes more exact (BSD, BSD-2-Clause) is left out of ``licenses``. Case and punctuation do not matter.
     NULL and empty texts have none. Other columns are ignored.
     """
     templates = _templates(notices)
+    known = np.unique(np.concatenate([np.zeros(1, np.uint64), *(own for group in templates.values() for _, own, _ in group)]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
                 found = words(texts, True, IS_ALPHANUMERIC)
                 shingles, whole = window_hashes(found, SHINGLE_WORDS)
-                banded, row_of = _bands(shingles), np.repeat(np.arange(texts.rows), found.per_row)
+                row_of = np.repeat(np.arange(texts.rows), found.per_row)
+                # Only rows that share a shingle with a template can hold one.
+                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                hopeful = np.zeros(texts.rows, bool)
+                hopeful[row_of[whole & (known[at] == shingles)]] = True
+                kept = hopeful[row_of]
+                starts, ends, shingles, whole, row_of = (x[kept] for x in (found.starts, found.ends, shingles, whole, row_of))
+                row_ends, banded = np.cumsum(np.where(hopeful, found.per_row, 0)), _bands(shingles)
                 matches: list[list[tuple]] = [[] for _ in range(texts.rows)]
                 for length, group in templates.items():
                     n = length - SHINGLE_WORDS + 1
@@ -102,8 +135,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -
                             window = shingles[at : at + n][whole[at : at + n] & (row_of[at : at + n] == row)]
                             share = len(np.intersect1d(own, window)) / len(own)
                             if share >= CONTAINMENT:
-                                last = min(at + length, found.of_row[row + 1]) - 1
-                                matches[row].append((-share, -length, int(found.starts[at]), int(found.ends[last]), name))
+                                last = min(at + length, row_ends[row]) - 1
+                                matches[row].append((-share, -length, int(starts[at]), int(ends[last]), name))
                 notices_of = []
                 for row, own in enumerate(matches):
                     taken: list[dict] = []
@@ -113,6 +146,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -
                             taken.append({"license": name, "first": start, "last": end, "share": -share})
                     notices_of.append(sorted(taken, key=lambda t: t["first"]))
                 names = [sorted({t["license"] for t in own}) for own in notices_of]
+                names = [[name for name in own if not any(other.startswith(f"{name}-") for other in own)] for own in names]
                 kind = pa.list_(pa.struct([("license", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("share", pa.float64())]))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(texts.first, texts.rows), pa.array(names, pa.list_(pa.string())), pa.array(notices_of, kind)], ["doc_id", "licenses", "notices"]

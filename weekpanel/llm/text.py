@@ -7,6 +7,7 @@ one text, if that is longer), whatever the size of the batch.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -38,6 +39,12 @@ def remainder(doc_id: str | Column, n: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % n
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z as a-z; other letters keep their case."""
+    # For pure ASCII, lower() changes A-Z alone and is much faster than translate().
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 @dataclass
 class Texts:
     """Consecutive rows of a batch: ``data[offsets[i]:offsets[i + 1]]`` is the text of row ``first + i``."""

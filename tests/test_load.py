@@ -37,7 +37,7 @@ def wh(spark, scratch):
 def test_two_loads(spark, wh):
     first = run_load(spark, sheet(spark, ROWS), None, wh)
     assert (first.status, first.lines, first.pasta, first.watermark_after) == ("loaded", 6, "2013-01-06", dt.date(2013, 1, 6))
-    assert wh.read_raw().count() == 6
+    assert wh.read_raw().count() == first.appended == first.archived == 6
     staging = wh.staging.read()
     assert staging.count() == 5
     assert {r.unidade_medida for r in staging.collect()} == {"R$/L"}

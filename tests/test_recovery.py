@@ -10,6 +10,7 @@ from tests.conftest import line, sheet
 from tests.test_ordered import LINES, register, staging_rows
 from weekpanel import jobs
 from weekpanel.operators.analytics import delivery_lag, price_revisions
+from weekpanel.operators.incremental import control_row
 from weekpanel.plans.load import run_load
 from weekpanel.schemas import FILES_SCHEMA
 from weekpanel.sources.sinks import archive_batch, archive_batches, archive_folder
@@ -70,14 +71,17 @@ def test_a_restarted_batch_rejects_the_same_workbook(spark, scratch, monkeypatch
     assert staging_rows(broken) == staging_rows(whole)
     assert [r[0] for r in staging_rows(whole)] == [dt.date(2013, 1, 13)]
     assert spark.read.parquet(broken.failures).count() == 1
+    # What the first attempt appended to raw was replaced.
+    assert broken.read_raw().count() == whole.read_raw().count() == 1
 
 
 def test_a_killed_write_does_not_block_the_table(spark, scratch):
-    table = Warehouse(spark, scratch, staging_seed=f"{scratch}/missing").staging
-    assert table.ensure().count() == 0
-    os.makedirs(f"{table.path}/v00000002/_temporary")
-    assert table.replace(table.read()).endswith("v00000003")
-    assert table.current().endswith("v00000003")
+    control = Warehouse(spark, scratch, control_seed=f"{scratch}/missing").control
+    row = control_row(spark, dt.date(2013, 1, 6))
+    assert control.replace(row).endswith("v00000001")
+    os.makedirs(f"{control.path}/v00000002/_temporary")
+    assert control.replace(control.read()).endswith("v00000003")
+    assert control.current().endswith("v00000003")
 
 
 def test_archive_folders(spark, scratch):

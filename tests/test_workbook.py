@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 
 from weekpanel.plans.load import land_workbooks
 from weekpanel.sources.warehouse import Warehouse
-from weekpanel.sources.workbook import _convert, ascii_name, read_workbooks
-from weekpanel.streaming.arrivals import run_available_workbooks
+from weekpanel.sources import workbook
+from weekpanel.sources.workbook import DELIVERIES_SCHEMA, _convert, ascii_name, read_workbooks
+from weekpanel.streaming.arrivals import run_available_deliveries, run_available_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 HEADERS = [
@@ -135,3 +136,59 @@ def test_deliveries_are_landed_and_registered(spark, scratch):
     got = {r.file_id: (r.lida, r.linhas, r.sheet_name, r.byte_size) for r in register.collect()}
     assert got[0] == got[4] == (True, 3, "Planilha1", len(good))
     assert got[1] == (False, 0, None, len(good) - 40) and got[3] == (False, 0, None, None)
+
+
+def test_any_damaged_file_leaves_the_others(spark, scratch):
+    """Encrypted, oddly compressed and damaged workbooks, made for the test by changing single bytes."""
+    write_xlsx(f"{scratch}/a.xlsx", WEEK1)
+    with open(f"{scratch}/a.xlsx", "rb") as fh:
+        good = fh.read()
+
+    def changed(offset, value):
+        """Sets a byte in every file header and directory entry of the archive."""
+        out = bytearray(good)
+        for mark, at in ((b"PK\x03\x04", offset), (b"PK\x01\x02", offset + 2)):
+            place = out.find(mark)
+            while place >= 0:
+                out[place + at] = value
+                place = out.find(mark, place + 4)
+        return bytes(out)
+
+    encrypted, unknown = changed(6, 1), changed(8, 99)
+    broken = good.replace(b'r="A19"', b'r="?19"')
+    contents = [encrypted, good, unknown, broken, good[: len(good) // 2]]
+    files = spark.createDataFrame([(i, f"{i}.xlsx", dt.datetime(2013, 1, 7), c) for i, c in enumerate(contents)], DELIVERIES_SCHEMA)
+    lines, register = land_workbooks(Warehouse(spark, f"{scratch}/wh"), files)
+    assert {r.file_id: r.lida for r in register.collect()} == {0: False, 1: True, 2: False, 3: False, 4: False}
+    assert {r.file_id for r in lines.collect()} == {1}
+
+
+def test_long_sheets_are_read_in_chunks(scratch, monkeypatch):
+    rows = [[dt.date(2013, 1, 6), None, None, f"S{k}", "GASOLINA COMUM", k] for k in range(25)]
+    write_xlsx(f"{scratch}/a.xlsx", rows)
+    write_xlsx(f"{scratch}/b.xlsx", rows[:10])
+    monkeypatch.setattr(workbook, "_CHUNK_LINES", 10)
+
+    def read(name, damage=lambda content: content):
+        with open(f"{scratch}/{name}.xlsx", "rb") as fh:
+            sheet_name, chunks = workbook.whole_workbook(damage(fh.read()), 18, ())
+        return sheet_name, [c["sheet_row"].to_pylist() for c in chunks]
+
+    assert read("a") == ("Planilha1", [list(range(19, 29)), list(range(29, 39)), list(range(39, 44))])
+    assert read("b") == ("Planilha1", [list(range(19, 29)), []])
+    # The error lies behind the first two chunks, yet none of them comes out.
+    assert read("a", lambda content: content.replace(b'r="B43"', b'r="#43"').replace(b'r="A43"', b'r="#43"')) == (None, [])
+
+
+def test_workbooks_become_a_fact_once(spark, scratch):
+    write_xlsx(f"{scratch}/a.xlsx", WEEK1)
+    write_xlsx(f"{scratch}/b.xlsx", WEEK2)
+    contents = [open(f"{scratch}/{n}.xlsx", "rb").read() for n in "ab"]
+    rows = [(2, "b.xlsx", dt.datetime(2013, 1, 14), contents[1]), (1, "a.xlsx", dt.datetime(2013, 1, 7), contents[0]), (3, "c.xlsx", dt.datetime(2013, 1, 15), b"<html>made-up error page</html>")]
+    spark.createDataFrame(rows, DELIVERIES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    assert [r.loaded for r in run_available_deliveries(spark, f"{scratch}/landing", wh, f"{scratch}/cp")] == [2]
+    assert run_available_deliveries(spark, f"{scratch}/landing", wh, f"{scratch}/cp") == []
+    assert sorted((r.data_inicial, r.preco_medio_revenda) for r in wh.fact.read().collect()) == [(dt.date(2013, 1, 6), 3.2), (dt.date(2013, 1, 13), 3.3)]
+    assert wh.read_raw().count() == 2
+    assert [r.file_name for r in spark.read.parquet(wh.register).where("not lida").collect()] == ["c.xlsx"]

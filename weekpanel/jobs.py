@@ -19,18 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekpanel.functions import midnight
-from weekpanel.operators import analytics, profile, quality
+from weekpanel.operators import analytics, history, profile, quality, summaries
 from weekpanel.operators.calendar import build_calendar, with_calendar
 from weekpanel.operators.clean import clean_sheet, keep_values, nullify_sentinels
 from weekpanel.operators.incremental import newer_than, next_control_row, read_control, read_watermark, watermark_frame
 from weekpanel.operators.staging import dedup_lines
 from weekpanel.plans import ordered
 from weekpanel.plans.load import land_workbooks as land_deliveries
+from weekpanel.plans.load import apply_revisions as merge_revisions
 from weekpanel.plans.load import keep_failures, merge_into_staging, publish_fact, rebuild_staging, refresh_staging, run_load
+from weekpanel.plans.load import restore_from_archive as restore
 from weekpanel.schemas import (
     CALENDAR_END,
     CALENDAR_START,
     SHEET_MEASURES,
+    STAGING_KEYS,
     STAGING_SCHEMA,
     STATES,
     STATION_PRODUCTS,
@@ -42,7 +45,7 @@ from weekpanel.sources.sinks import archive_folder, fact_layout_report
 from weekpanel.sources.tables import is_folder, path_exists, read_files, read_sheet, read_staging
 from weekpanel.sources.warehouse import Warehouse, new_run_folder
 from weekpanel.sources.workbook import parse_deliveries, register
-from weekpanel.streaming.arrivals import run_available
+from weekpanel.streaming.arrivals import run_available, run_available_deliveries
 
 BACKFILL_WATERMARK = _dt.date(2022, 12, 25)
 GAP_SPLIT = _dt.date(2023, 1, 1)
@@ -99,7 +102,8 @@ def _warehouse(spark: SparkSession, folder: str, name: str, from_current_state:
     s = Survey(folder)
     root = new_run_folder(spark, name)
     if from_current_state:
-        return Warehouse(spark, root, staging_seed=s.staging, control_seed=s.control)
+        # The fact copies staging row for row, so the staged table also stands for the fact.
+        return Warehouse(spark, root, staging_seed=s.staging, control_seed=s.control, fact_seed=s.staging)
     return Warehouse(spark, root)
 
 
@@ -167,11 +171,35 @@ def survey_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.survey_gaps(_fact(spark, folder))
 
 
+def ethanol_petrol_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_ratio(_fact(spark, folder))
+
+
+def _valid(lines: DataFrame) -> DataFrame:
+    return lines.where(~quality.any_failure(lines, quality.price_rules()))
+
+
+def _delivered_since(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid lines of weeks that are loaded already, one row per key with its ``file_id``."""
+    loaded = clean_sheet(_sheet(spark, folder).where(F.col("data_inicial") <= midnight(_current_mark(spark, folder))))
+    return dedup_lines(_valid(loaded), _files(spark, folder), keep=["file_id"])
+
+
 def missed_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """What a backfill of the loaded weeks would change in staging."""
-    loaded = clean_sheet(_sheet(spark, folder).where(F.col("data_inicial") <= midnight(_current_mark(spark, folder))))
-    valid = loaded.where(~quality.any_failure(loaded, quality.price_rules()))
-    return analytics.missed_revisions(dedup_lines(valid, _files(spark, folder), keep=["file_id"]), _fact(spark, folder))
+    return analytics.missed_revisions(_delivered_since(spark, folder), _fact(spark, folder))
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each survey row, with the time in which it was the latest delivered."""
+    return history.versions(_valid(clean_sheet(_sheet(spark, folder))), _files(spark, folder))
+
+
+def yearly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing's yearly profile, from the weekly summaries that the warehouse keeps."""
+    wh = _warehouse(spark, folder, "summaries", from_current_state=False)
+    summaries.add_summaries(_sheet(spark, folder), wh.summaries, "landing")
+    return summaries.yearly_profile(summaries.read_summaries(spark, wh.summaries))
 
 
 # Delivered workbooks ---------------------------------------------------------------
@@ -187,6 +215,14 @@ def land_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return land_deliveries(wh, _deliveries(spark, folder))[0]
 
 
+def workbooks_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job from delivered .xlsx workbooks to the published fact, starting from nothing."""
+    wh = _warehouse(spark, folder, "workbooks", from_current_state=False)
+    where, pattern = _landing(spark, folder, "delivered_workbooks")
+    run_available_deliveries(spark, where, wh, f"{wh.root}/_stream", pattern=pattern)
+    return wh.fact.read_or_empty()
+
+
 def workbook_register(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered workbook, and whether it could be read."""
     files = register(parse_deliveries(_deliveries(spark, folder)))
@@ -226,7 +262,8 @@ def dedup_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_staging(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "upsert", from_current_state=True)
-    return merge_into_staging(wh, dedup_lines(_clean_batch(spark, folder), _files(spark, folder)))
+    merge_into_staging(wh, dedup_lines(_clean_batch(spark, folder), _files(spark, folder)))
+    return wh.staging.read()
 
 
 def next_control(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,17 +323,30 @@ def backfill_load(spark: SparkSession, folder: str, watermark: _dt.date = BACKFI
     return _load_output(spark, wh, result.status)
 
 
+def apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after the revisions that incremental loads passed over, and what became of each row."""
+    wh = _warehouse(spark, folder, "revisions", from_current_state=True)
+    changes = merge_revisions(wh, _delivered_since(spark, folder)).select(*STAGING_KEYS, "situacao")
+    rows = wh.staging.read().join(changes, STAGING_KEYS, "left")
+    return rows.select(*STAGING_SCHEMA.fieldNames(), F.coalesce("situacao", F.lit("igual")).alias("situacao"))
+
+
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "initial", from_current_state=False)
     result = run_load(spark, _sheet(spark, folder), _files(spark, folder), wh)
     return _load_output(spark, wh, result.status)
 
 
+def _landing(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern under which a stream finds a table: one file of the survey folder,
+    or a folder of part files."""
+    path = Survey(folder).path(table)
+    return (path, "*.parquet") if is_folder(spark, path) else (folder, f"{table}.parquet")
+
+
 def _stream(spark: SparkSession, folder: str, name: str, from_current_state: bool) -> Warehouse:
     wh = _warehouse(spark, folder, name, from_current_state)
-    # The landed lines are one file of the survey folder, or a folder of part files.
-    landing = Survey(folder).sheet
-    where, pattern = (landing, "*.parquet") if is_folder(spark, landing) else (folder, "sheet_rows.parquet")
+    where, pattern = _landing(spark, folder, "sheet_rows")
     run_available(spark, where, _files(spark, folder), wh, f"{wh.root}/_stream", pattern=pattern)
     return wh
 
@@ -309,6 +359,14 @@ def replay_all_files(spark: SparkSession, folder: str) -> DataFrame:
     return _stream(spark, folder, "replay", from_current_state=False).staging.read_or_empty()
 
 
+def restore_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rebuilt from nothing but the archive that the replayed stream leaves."""
+    archive = _stream(spark, folder, "replay", from_current_state=False).archive
+    wh = Warehouse(spark, new_run_folder(spark, "restored"), archive_root=archive)
+    restore(wh)
+    return wh.staging.read()
+
+
 def raw_after_replay(spark: SparkSession, folder: str) -> DataFrame:
     wh = _stream(spark, folder, "replay", from_current_state=False)
     raw = wh.read_raw()
@@ -327,7 +385,8 @@ def rejected_file_failures(spark: SparkSession, folder: str) -> DataFrame:
 def fact_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact's weekly partitions: their rows, and whether each file is in order."""
     wh = _warehouse(spark, folder, "fact", from_current_state=True)
-    return fact_layout_report(spark, publish_fact(spark, wh, wh.staging.read()))
+    publish_fact(wh)
+    return fact_layout_report(wh.fact)
 
 
 def file_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,7 +411,7 @@ def rebuild_staging_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, folder, "fact", from_current_state=True)
-    publish_fact(spark, wh, wh.staging.read())
+    publish_fact(wh)
     return wh.fact.read()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weekpanel.functions import nan_to_null
 from weekpanel.operators.quality import failure_count, price_rules
-from weekpanel.schemas import REGULAR_PETROL, STAGING_COLUMNS, STAGING_KEYS, STATES, STATION_PRODUCTS
+from weekpanel.schemas import ETHANOL, REGULAR_PETROL, STAGING_COLUMNS, STAGING_KEYS, STATES, STATION_PRODUCTS
 
 PRICE = "preco_medio_revenda"
 
@@ -225,6 +225,23 @@ def price_breakdown(fact: DataFrame) -> DataFrame:
     return means.withColumn("margem_pct", F.try_divide("margem", "revenda") * F.lit(100.0))
 
 
+def price_ratio(fact: DataFrame, product: str = ETHANOL, base: str = REGULAR_PETROL) -> DataFrame:
+    """Weekly price of ``product`` divided by that of ``base``, per state and calendar year.
+
+    ``semanas`` weeks with both prices, the mean and the lowest ratio, and the earliest week that has
+    the lowest. Prices that are missing or not above 0 do not count.
+    """
+    price = F.col(PRICE)
+    priced = fact.where(F.col("produto").isin(product, base) & (price > 0) & ~F.isnan(price))
+    weeks = priced.groupBy("data_inicial", "estado").agg(
+        F.max(F.when(F.col("produto") == product, price)).alias("a"), F.max(F.when(F.col("produto") == base, price)).alias("b")
+    )
+    ratios = weeks.where("a is not null and b is not null").withColumn("razao", F.col("a") / F.col("b"))
+    best = F.min(F.struct("razao", "data_inicial")).alias("melhor")
+    by_year = ratios.groupBy("estado", F.year("data_inicial").cast("bigint").alias("ano")).agg(F.count("*").alias("semanas"), F.avg("razao").alias("razao_media"), best)
+    return by_year.select("estado", "ano", "semanas", "razao_media", F.col("melhor.razao").alias("razao_minima"), F.col("melhor.data_inicial").alias("melhor_semana"))
+
+
 def survey_gaps(fact: DataFrame, states: Sequence[str] = STATES, products: Sequence[str] = STATION_PRODUCTS) -> DataFrame:
     """Unbroken runs of weeks without a row, per expected state and product.
 

@@ -47,8 +47,11 @@ def dedup(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def dedup_lines(lines: DataFrame, files: DataFrame | None, load_order: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Normalize cleaned landing lines and keep one row per (week, state, product).
+def dedup_lines(
+    lines: DataFrame, files: DataFrame | None, load_order: str | None = None, keep: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """Normalize cleaned landing lines and keep one row per (week, state, product), or one per
+    key and value of the columns ``within`` (``file_id``: one per workbook that has the key).
 
     Order: ``load_order`` descending if given (a later load wins outright), then the
     raw start time, the file's landing time (NULL last), file_id, the payload
@@ -71,7 +74,7 @@ def dedup_lines(lines: DataFrame, files: DataFrame | None, load_order: str | Non
         *[F.col(c).desc_nulls_last() for c in PAYLOAD_ORDER],
         F.col("sheet_row").desc_nulls_last(),
     ]
-    return dedup(norm, STAGING_KEYS, order).select(*STAGING_COLUMNS, *keep)
+    return dedup(norm, [*STAGING_KEYS, *within], order).select(*STAGING_COLUMNS, *keep)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = STAGING_KEYS) -> DataFrame:
@@ -86,3 +89,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = STAGING_K
     cols = target.columns
     kept = target.join(source.select(*keys), on=list(keys), how="left_anti")
     return kept.select(*cols).unionByName(source.select(*cols))
+
+
+def changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str] = STAGING_KEYS) -> DataFrame:
+    """The source rows that would change the target, with ``situacao``: 'nova' if the target lacks
+    the key, 'alterada' if another column differs. NULL equals only NULL. Keys are unique."""
+    values = [c for c in target.columns if c not in keys]
+    held = target.select(*keys, F.struct(*values).alias("_held"))
+    compared = source.select(*target.columns).join(held, list(keys), "left")
+    changed = compared.where(~F.struct(*values).eqNullSafe(F.col("_held")))
+    return changed.select(*target.columns, F.when(F.col("_held").isNull(), "nova").otherwise("alterada").alias("situacao"))

@@ -1,9 +1,11 @@
 """The weekly load as one Spark application, and the staging and fact jobs it runs.
 
 Order of a run: watermark -> newer lines -> clean -> gate (one aggregation, before
-any other write; a rejected batch leaves its failure cases only) -> archive -> raw append -> staging merge (new version) -> fact -> control row, last. A failure
-before the control row leaves the watermark where it was, so a rerun takes the same
-batch again; the merge is idempotent, so staging ends the same.
+any other write; a rejected batch leaves its failure cases only) -> archive -> raw append
+-> staging merge -> fact -> control row, last. Staging and fact are rewritten only for the
+weeks of the batch. A failure before the control row leaves the watermark where it was, so
+a rerun takes the same batch again and replaces what it wrote; the merge is idempotent, so
+all tables end the same.
 """
 
 from __future__ import annotations
@@ -21,44 +23,57 @@ from pyspark.sql import functions as F
 from weekpanel.operators.clean import clean_sheet
 from weekpanel.operators.incremental import advance, control_row, newer_than, read_watermark
 from weekpanel.operators.quality import Rule, failure_cases, price_rules, schema_ok
-from weekpanel.operators.staging import dedup_lines, normalize, upsert
+from weekpanel.operators.staging import changed_rows, dedup_lines, normalize, upsert
 from weekpanel.plans import ordered
 from weekpanel.schemas import DEFAULT_WATERMARK, STAGING_COLUMNS, STATES
-from weekpanel.sources.sinks import append_raw, archive_batch, archive_batches, fact_layout, overwrite_weeks
+from weekpanel.sources.sinks import append_raw, archive_batch, archive_batches, read_archive
+from weekpanel.sources.tables import read_sheet
 from weekpanel.sources.warehouse import Warehouse
 from weekpanel.sources.workbook import parse_deliveries, register, sheet_lines
 
 log = logging.getLogger(__name__)
 
 
-def merge_into_staging(wh: Warehouse, source: DataFrame) -> DataFrame:
-    """Upserts ``source`` (at most one row per key) as staging's next version and reads it back.
+Weeks = list[_dt.date | None]
 
-    The source is computed once for both halves of the merge.
+
+def merge_into_staging(wh: Warehouse, source: DataFrame) -> Weeks:
+    """Upserts ``source`` (at most one row per key) into staging and returns the weeks it touched.
+
+    Only these weeks are read and written. The source is computed once for all uses.
     """
-    staging = wh.staging.ensure()
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.staging.replace(upsert(staging, source))
+        # One value for each week of the survey at most.
+        weeks = [r.data_inicial for r in source.select("data_inicial").distinct().collect()]
+        staging = wh.staging.read_or_empty(weeks)
+        if weeks:
+            wh.staging.replace_weeks(upsert(staging, source))
+        else:
+            wh.staging.ensure()
     finally:
         source.unpersist()
-    return wh.staging.read()
+    return weeks
 
 
-def land_workbooks(wh: Warehouse, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Appends the sheet lines of delivered workbooks to the raw landing and a row for each
-    workbook to the register, unreadable ones included; returns (lines, register)."""
+def land_workbooks(wh: Warehouse, deliveries: DataFrame, run: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Adds the sheet lines of delivered workbooks to the landing and a row for each workbook to
+    the register, unreadable ones included; returns (lines, register) of these workbooks.
+
+    ``run`` names the delivery; one that is repeated under its name replaces what it landed before.
+    """
+    run = run or uuid.uuid4().hex
     parsed = parse_deliveries(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_raw(sheet_lines(parsed), wh.raw)
-        register(parsed).write.mode("append").parquet(wh.register)
+        append_raw(sheet_lines(parsed), wh.landing, run)
+        register(parsed).write.mode("overwrite").parquet(f"{wh.register}/carga={run}")
     finally:
         parsed.unpersist()
-    files = wh.spark.read.parquet(wh.register)
+    files = wh.spark.read.parquet(f"{wh.register}/carga={run}")
     unreadable = files.where("not lida").count()
     if unreadable:
         log.warning("%d workbooks could not be read; %s names them (lida = false)", unreadable, wh.register)
-    return wh.read_raw(), files
+    return read_sheet(wh.spark, f"{wh.landing}/carga={run}"), files
 
 
 def keep_failures(cases: DataFrame, wh: Warehouse, run: str | None = None) -> DataFrame:
@@ -77,6 +92,8 @@ class LoadResult:
     pasta: str | None = None
     failures: DataFrame | None = None
     failing_rules: list[tuple[str, str, int]] = field(default_factory=list)
+    archived: int = 0  # lines that the archive and the raw table took, counted while they were written
+    appended: int = 0
 
 
 def gate_stats(batch: DataFrame, rules: Sequence[Rule]) -> dict:
@@ -91,15 +108,15 @@ def gate_stats(batch: DataFrame, rules: Sequence[Rule]) -> dict:
     return {"n": row["n"], "newest": row["newest"], "failing": failing}
 
 
-def publish_fact(spark: SparkSession, wh: Warehouse, staging: DataFrame, weeks: DataFrame | None = None) -> str:
-    """Rebuild the fact from all of staging (a new version, partitioned by week, sorted by
-    state and product), or, given ``weeks``, rewrite only those weeks' partitions."""
-    fact = wh.fact
-    current = fact.current()
-    if weeks is None or current is None:
-        return fact.replace(staging.select(*STAGING_COLUMNS), partition_by=["data_inicial"], sort_by=["estado", "produto"])
-    overwrite_weeks(staging, weeks, current)
-    return current
+def publish_fact(wh: Warehouse, weeks: Weeks | None = None) -> None:
+    """Copies staging to the fact: all of it, or, given ``weeks``, only those weeks' partitions.
+
+    The fact is partitioned by week and sorted by state and product.
+    """
+    if weeks is None or not wh.fact.exists():
+        wh.fact.replace(wh.staging.read_or_empty())
+    elif weeks:
+        wh.fact.replace_weeks(wh.staging.read(weeks))
 
 
 def run_load(
@@ -110,7 +127,6 @@ def run_load(
     watermark: _dt.date | None = None,
     states: Sequence[str] = STATES,
     now: Column | None = None,
-    incremental_fact: bool = True,
 ) -> LoadResult:
     """One incremental load from the landing to the fact (steps in the module docstring).
 
@@ -125,7 +141,7 @@ def run_load(
     # without recomputing them; a lost block is recomputed from the unchanged landing.
     batch = clean_sheet(newer_than(sheet, mark)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _load_batch(spark, batch, files, wh, rules, mark, stored, control is not None, now, incremental_fact)
+        return _load_batch(spark, batch, files, wh, rules, mark, stored, control is not None, now)
     finally:
         batch.unpersist()
 
@@ -140,7 +156,6 @@ def _load_batch(
     stored: _dt.date,
     has_control: bool,
     now: Column | None,
-    incremental_fact: bool,
 ) -> LoadResult:
     if not schema_ok(batch):
         raise ValueError("the landing lacks a column the gate requires, or has it with another type")
@@ -154,20 +169,19 @@ def _load_batch(
         return LoadResult("rejected", mark, stored, stats["n"], failures=failures, failing_rules=stats["failing"])
 
     pasta = stats["newest"].isoformat()
-    archive_batch(batch, wh.archive, pasta)
-    append_raw(batch, wh.raw)
-    new_staging = merge_into_staging(wh, dedup_lines(batch, files))
-    weeks = batch.select(F.to_date("data_inicial").alias("data_inicial")).distinct() if incremental_fact else None
-    publish_fact(spark, wh, new_staging, weeks)
+    archived = archive_batch(batch, wh.archive, pasta)
+    appended = append_raw(batch, wh.raw, wh.next_run())
+    publish_fact(wh, merge_into_staging(wh, dedup_lines(batch, files)))
     new_mark = advance(stored if has_control else None, stats["newest"])
     wh.control.replace(control_row(spark, new_mark, now))
     log.info("loaded %d lines up to %s", stats["n"], pasta)
-    return LoadResult("loaded", mark, new_mark, stats["n"], pasta)
+    return LoadResult("loaded", mark, new_mark, stats["n"], pasta, archived=archived, appended=appended)
 
 
 def refresh_staging(wh: Warehouse, raw: DataFrame, files: DataFrame | None) -> DataFrame:
     """Normalize and deduplicate the whole raw history, then merge it into staging."""
-    return merge_into_staging(wh, dedup_lines(raw, files))
+    merge_into_staging(wh, dedup_lines(raw, files))
+    return wh.staging.read()
 
 
 def rebuild_staging(raw: DataFrame) -> DataFrame:
@@ -175,6 +189,43 @@ def rebuild_staging(raw: DataFrame) -> DataFrame:
     return normalize(raw)
 
 
+def apply_revisions(wh: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Merges revised and late rows into staging and fact, rewriting only the weeks they change.
+
+    ``delivered`` has one row per key. Returns the rows that staging lacked or held with other
+    values, with ``situacao`` ('nova' or 'alterada'). Staging is written last: a run that stops
+    before finds the same changes again and repeats both writes.
+    """
+    path = f"{wh.root}/revisions/{uuid.uuid4().hex}"
+    changed_rows(wh.staging.read_or_empty(), delivered).write.parquet(path)
+    changes = wh.spark.read.parquet(path)
+    weeks = [r.data_inicial for r in changes.select("data_inicial").distinct().collect()]
+    if weeks:
+        if not wh.fact.exists():
+            publish_fact(wh)
+        merged = upsert(wh.staging.read_or_empty(weeks), changes)
+        wh.fact.replace_weeks(merged)
+        wh.staging.replace_weeks(merged)
+    log.info("revisions changed %d weeks", len(weeks))
+    return changes
+
+
+def restore_from_archive(wh: Warehouse) -> None:
+    """Rebuilds staging, fact and control row from the archived batches alone.
+
+    Folders count in order of their names: of a key in several, the last one's row stays, as if
+    the batches had been merged one after another. An empty archive gives empty tables.
+    """
+    lines = read_archive(wh.spark, wh.archive).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.staging.replace(dedup_lines(lines, None, load_order="pasta"))
+        newest = lines.agg(F.max("pasta").cast("date")).first()[0]
+    finally:
+        lines.unpersist()
+    publish_fact(wh)
+    if newest is not None:
+        wh.control.replace(control_row(wh.spark, newest))
+
 
 @dataclass
 class FilesResult:
@@ -198,12 +249,12 @@ def run_file_loads(
 
     The effect equals one ``run_load`` per file in order; the writes are batched:
     one archive write (a folder per loaded file's newest week; a later file with the
-    same name wins), one raw append, one staging version, the touched fact weeks,
-    and the control row last. Every failure case of a rejected workbook goes to the
+    same name wins), one raw append, the touched weeks of staging and fact, and the
+    control row last. Every failure case of a rejected workbook goes to the
     warehouse's failure table.
 
     ``start`` replaces the stored watermark as the mark before the first workbook, and
-    ``run`` names the run's failure cases; a run that is repeated passes the same ones.
+    ``run`` names what the run appends; a run that is repeated passes the same ones.
     """
     rules = price_rules(states)
     control = wh.control.read()
@@ -221,7 +272,7 @@ def run_file_loads(
 
     lines = ordered.batch_lines(sheet, outcome).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _load_files(spark, lines, files, outcome, report, loaded, stored, control is not None, wh, now)
+        return _load_files(spark, lines, files, outcome, report, loaded, stored, control is not None, wh, now, run or wh.next_run())
     finally:
         lines.unpersist()
 
@@ -237,26 +288,12 @@ def _load_files(
     has_control: bool,
     wh: Warehouse,
     now: Column | None,
+    run: str,
 ) -> FilesResult:
     archive_batches(ordered.archive_rows(lines, outcome), wh.archive, "pasta")
-    append_raw(lines, wh.raw)
+    append_raw(lines, wh.raw, run)
     # Sequential merges as one: a later workbook's batch wins a key outright.
-    new_staging = merge_into_staging(wh, dedup_lines(lines, files, load_order="ordem"))
-    weeks = lines.select(F.to_date("data_inicial").alias("data_inicial")).distinct()
-    publish_fact(spark, wh, new_staging, weeks)
+    publish_fact(wh, merge_into_staging(wh, dedup_lines(lines, files, load_order="ordem")))
     mark = ordered.final_mark(outcome, stored)
     wh.control.replace(control_row(spark, advance(stored if has_control else None, mark), now))
     return FilesResult(report, loaded, mark)
-
-
-__all__ = [
-    "FilesResult",
-    "LoadResult",
-    "fact_layout",
-    "gate_stats",
-    "publish_fact",
-    "rebuild_staging",
-    "refresh_staging",
-    "run_file_loads",
-    "run_load",
-]

@@ -152,3 +152,4 @@ CALENDAR_START = _dt.date(2012, 12, 30)
 CALENDAR_END = _dt.date(2026, 12, 31)
 
 REGULAR_PETROL = "GASOLINA COMUM"
+ETHANOL = "ETANOL HIDRATADO"

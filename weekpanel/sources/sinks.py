@@ -1,15 +1,23 @@
-"""Sinks of the load: batch files, the weekly archive, the raw append, the fact table."""
+"""Sinks of the load: the weekly archive, the raw append, and what the stored fact looks like."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekpanel.schemas import SHEET_COLUMNS, STAGING_COLUMNS
-from weekpanel.sources.tables import Folder
+from weekpanel.schemas import SHEET_COLUMNS, SHEET_SCHEMA
+from weekpanel.sources.tables import Folder, WeeklyTable
+
+
+def counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Writes ``df`` and returns its number of rows, counted by the write itself."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("linhas")))
+    return seen.get.get("linhas", 0)
 
 
 def archive_folder(root: str, pasta: str) -> str:
@@ -17,9 +25,9 @@ def archive_folder(root: str, pasta: str) -> str:
     return f"{root.rstrip('/')}/{pasta}"
 
 
-def archive_batch(df: DataFrame, root: str, pasta: str) -> None:
-    """Store one batch in its folder, replacing an earlier one; every task writes its own part."""
-    df.select(*SHEET_COLUMNS).write.mode("overwrite").parquet(archive_folder(root, pasta))
+def archive_batch(df: DataFrame, root: str, pasta: str) -> int:
+    """Store one batch in its folder, replacing an earlier one; returns its number of lines."""
+    return counted(df.select(*SHEET_COLUMNS), lambda rows: rows.write.mode("overwrite").parquet(archive_folder(root, pasta)))
 
 
 def archive_batches(df: DataFrame, root: str, pasta: str) -> None:
@@ -38,51 +46,37 @@ def archive_batches(df: DataFrame, root: str, pasta: str) -> None:
         files.move(f"{aside}/{name}", target)
 
 
-def append_raw(df: DataFrame, path: str) -> None:
-    """Append lines in their landing columns, without deduplication; creates the table on first use."""
-    df.select(*SHEET_COLUMNS).write.mode("append").parquet(path)
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """All archived lines with ``pasta``, the name of their folder."""
+    folders = [archive_folder(root, name) for name in Folder(spark, root).child_dirs() if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name)]
+    if not folders:
+        return spark.createDataFrame([], SHEET_SCHEMA).withColumn("pasta", F.lit(None).cast("string"))
+    lines = spark.read.schema(SHEET_SCHEMA).parquet(*folders)
+    return lines.withColumn("pasta", F.element_at(F.split("_metadata.file_path", "/"), -2))
 
 
-def fact_layout(df: DataFrame, partition: str = "data_inicial", cluster: Sequence[str] = ("estado", "produto")) -> DataFrame:
-    """Rows shuffled by week, sorted by state and product within each week: one file per week."""
-    return df.select(*STAGING_COLUMNS).repartition(partition).sortWithinPartitions(partition, *cluster)
+def append_raw(df: DataFrame, path: str, run: str) -> int:
+    """Append lines in their landing columns, without deduplication; returns their number.
 
+    Each run has a folder of its own in the table, so a run that is repeated replaces what it
+    appended before.
+    """
+    return counted(df.select(*SHEET_COLUMNS), lambda rows: rows.write.mode("overwrite").parquet(f"{path}/carga={run}"))
 
-def fact_layout_report(spark: SparkSession, path: str, partition: str = "data_inicial") -> DataFrame:
+
+def fact_layout_report(fact: WeeklyTable) -> DataFrame:
     """Per stored partition: linhas, estados, produtos, and ordenada (true if each of its
     files holds its rows in ascending order of state and product).
 
     A file's rows are compared with the row stored before them. Row positions come from the
     files themselves, so reading in splits does not matter.
     """
-    stored = spark.read.parquet(path).select(partition, "estado", "produto", "_metadata.file_path", "_metadata.row_index")
+    stored = fact.stored().select(fact.week, "estado", "produto", "_metadata.file_path", "_metadata.row_index")
     before = F.lag(F.struct("estado", "produto")).over(Window.partitionBy("file_path").orderBy("row_index"))
     placed = stored.withColumn("certo", F.coalesce(before <= F.struct("estado", "produto"), F.lit(True)))
-    return placed.groupBy(partition).agg(
+    return placed.groupBy(fact.week).agg(
         F.count(F.lit(1)).alias("linhas"),
         F.count_distinct("estado").alias("estados"),
         F.count_distinct("produto").alias("produtos"),
         F.bool_and("certo").alias("ordenada"),
     )
-
-
-def overwrite_weeks(staging: DataFrame, weeks: DataFrame, path: str, partition: str = "data_inicial") -> None:
-    """Rewrite only the fact partitions of ``weeks`` (a small distinct set) from staging."""
-    touched = staging.join(weeks.select(partition).distinct(), partition, "left_semi")
-    (
-        fact_layout(touched, partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-
-
-__all__ = [
-    "append_raw",
-    "archive_batch",
-    "archive_batches",
-    "archive_folder",
-    "fact_layout",
-    "overwrite_weeks",
-]

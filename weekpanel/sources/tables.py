@@ -1,18 +1,23 @@
 """Reading the landing and the load's tables, and the versioned table layout.
 
-All tables are plain Parquet. A table that the load replaces as a whole (staging,
-control) is a folder of numbered versions, ``v00000001``, ``v00000002``, ...; the
-newest version whose write committed (Spark's ``_SUCCESS`` marker) is current. A
-new version never touches the one being read, so a table can be rebuilt from itself,
-and readers never see a half-written table. Older versions stay as history.
+All tables are plain Parquet. A table that the load replaces as a whole (control) is a
+folder of numbered versions, ``v00000001``, ``v00000002``, ...; the newest version whose
+write committed (Spark's ``_SUCCESS`` marker) is current. A table that grows by weeks
+(staging, fact) is a folder of numbered writes, each of which holds only the weeks it
+changed. A new write never touches what is being read, so a table can be rebuilt from
+itself, and readers never see a half-written table. Older writes stay as history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weekpanel.schemas import FILES_SCHEMA, SHEET_SCHEMA, STAGING_SCHEMA
+from weekpanel.schemas import FILES_SCHEMA, SHEET_SCHEMA, STAGING_KEYS, STAGING_SCHEMA
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -46,6 +51,11 @@ class Folder:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.root) if s.isDirectory()]
 
+    def matches(self, pattern: str) -> list[str]:
+        """Paths below the folder that match a glob pattern, relative to it."""
+        depth = pattern.count("/") + 1
+        found = self.fs.globStatus(self._Path(self.root, pattern)) or []
+        return ["/".join(s.getPath().toString().split("/")[-depth:]) for s in found]
 
     def is_folder(self) -> bool:
         return bool(self.fs.exists(self.root)) and bool(self.fs.getFileStatus(self.root).isDirectory())
@@ -54,6 +64,10 @@ class Folder:
         if not self.fs.rename(self._Path(source), self._Path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def remove(self) -> None:
+        """Removes the folder with all it holds; only for what the caller made itself."""
+        self.fs.delete(self.root, True)
+
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).is_folder()
@@ -102,29 +116,112 @@ class VersionedTable:
             return None
         return self.spark.read.schema(self.schema).parquet(cur).select(*self.schema.fieldNames())
 
-    def read_or_empty(self) -> DataFrame:
-        df = self.read()
+    def next_number(self) -> int:
+        """Number of the next committed version; a write that fails does not change it."""
+        return max(self._versions(), default=0) + 1
+
+    def replace(self, df: DataFrame) -> str:
+        """Write ``df`` as the next version; it becomes current once its write commits."""
+        # Numbered past every folder, so that what a killed write left is never in the way.
+        taken = [int(n[1:]) for n in Folder(self.spark, self.path).child_dirs() if n.startswith(self.PREFIX) and n[1:].isdigit()]
+        target = f"{self.path}/{self.PREFIX}{max(taken, default=0) + 1:08d}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
+        return target
+
+
+class WeeklyTable:
+    """A table stored by week, of which a load rewrites only the weeks it touches.
+
+    Each write is a folder of its own with one folder for each week in it, such as
+    ``escrita=00000007-semanas/data_inicial=2013-01-06``. The newest committed write that has a
+    week holds all rows of that week. A write whose name ends in ``-tudo`` replaces the whole table,
+    weeks that it lacks included. Rows are stored in order of ``keys``, and a large week spreads over
+    several files.
+
+    ``seed`` is a Parquet path that stands for all weeks that were not written yet (the state an
+    earlier system left behind).
+    """
+
+    WRITE = "escrita"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str] = STAGING_KEYS, seed: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.week = self.keys[0]
+        self.seed = seed
+
+    def _writes(self) -> list[str]:
+        """Committed writes that count, oldest first: from the last whole one on."""
+        done = sorted(p.split("/")[0] for p in Folder(self.spark, self.path).matches(f"{self.WRITE}=*/_SUCCESS"))
+        whole = [i for i, name in enumerate(done) if name.endswith("-tudo")]
+        return done[whole[-1] :] if whole else done
+
+    def exists(self) -> bool:
+        return bool(self._writes() or self.seed)
+
+    def _folders(self, writes: list[str]) -> dict[_dt.date | None, str]:
+        """Where each stored week lies."""
+        out = {}
+        for path in sorted(Folder(self.spark, self.path).matches(f"{self.WRITE}=*/{self.week}=*")):
+            write, week = path.split("/")
+            if write in writes:
+                day = week.split("=")[1]
+                out[None if day.startswith("__") else _dt.date.fromisoformat(day)] = path
+        return out
+
+    def _is_one_of(self, weeks: Iterable[_dt.date | None]) -> Column:
+        days = [d for d in weeks if d is not None]
+        known = F.coalesce(F.col(self.week).isin(days), F.lit(False)) if days else F.lit(False)
+        return known | F.col(self.week).isNull() if None in weeks else known
+
+    def stored(self, weeks: Iterable[_dt.date | None] | None = None) -> DataFrame:
+        """The rows in the table's own files, of all weeks or of some, with the files' metadata."""
+        folders = self._folders(self._writes())
+        paths = [f"{self.path}/{p}" for day, p in folders.items() if weeks is None or day in weeks]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        schema = T.StructType([*self.schema.fields, T.StructField(self.WRITE, T.StringType())])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def read(self, weeks: Iterable[_dt.date | None] | None = None) -> DataFrame | None:
+        """The table, or the given weeks of it; None if it does not exist."""
+        writes, columns = self._writes(), self.schema.fieldNames()
+        if not writes and not self.seed:
+            return None
+        weeks = None if weeks is None else set(weeks)
+        rows = self.stored(weeks).select(*columns)
+        if not self.seed or any(w.endswith("-tudo") for w in writes):
+            return rows
+        seeded = self.spark.read.schema(self.schema).parquet(self.seed).select(*columns)
+        if weeks is not None:
+            seeded = seeded.where(self._is_one_of(weeks))
+        written = set(self._folders(writes))
+        return rows.unionByName(seeded.where(~self._is_one_of(written))) if written else seeded
+
+    def read_or_empty(self, weeks: Iterable[_dt.date | None] | None = None) -> DataFrame:
+        df = self.read(weeks)
         return self.spark.createDataFrame([], self.schema) if df is None else df
 
     def ensure(self) -> DataFrame:
-        """Create an empty typed first version unless the table exists (CREATE TABLE IF NOT EXISTS)."""
+        """Create an empty table unless it exists (CREATE TABLE IF NOT EXISTS)."""
         if not self.exists():
             self.replace(self.spark.createDataFrame([], self.schema))
         return self.read()
 
-    def replace(self, df: DataFrame, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version; it becomes current once its write commits."""
-        # Numbered past every folder, so that what a killed write left is never in the way.
-        taken = [int(n[1:]) for n in Folder(self.spark, self.path).child_dirs() if n.startswith(self.PREFIX) and n[1:].isdigit()]
-        nxt = max(taken, default=0) + 1
-        target = f"{self.path}/{self.PREFIX}{nxt:08d}"
-        out = df.select(*[f.name for f in self.schema.fields])
-        if partition_by:
-            out = out.repartition(*partition_by).sortWithinPartitions(*partition_by, *(sort_by or []))
-        elif sort_by:
-            out = out.sortWithinPartitions(*sort_by)
-        writer = out.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+    def replace(self, df: DataFrame) -> str:
+        """Write ``df`` as the whole table."""
+        return self._write(df, "tudo")
+
+    def replace_weeks(self, df: DataFrame) -> str:
+        """Write ``df`` as the whole content of the weeks it has; all other weeks stay as they are."""
+        return self._write(df, "semanas")
+
+    def _write(self, df: DataFrame, kind: str) -> str:
+        taken = [int(p.split("=")[1].split("-")[0]) for p in Folder(self.spark, self.path).matches(f"{self.WRITE}=*")]
+        target = f"{self.path}/{self.WRITE}={max(taken, default=0) + 1:08d}-{kind}"
+        # By range and not by week alone, so that a week with most of the rows is no single task.
+        ranged = df.select(*self.schema.fieldNames()).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        ranged.write.mode("errorifexists").partitionBy(self.week).parquet(target)
         return target

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from weekpanel.schemas import CONTROL_SCHEMA, SHEET_SCHEMA, STAGING_SCHEMA
-from weekpanel.sources.tables import VersionedTable, path_exists
+from weekpanel.sources.tables import VersionedTable, WeeklyTable, path_exists
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,31 +42,44 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 class Warehouse:
     """Table locations of one load target.
 
-    ``staging_seed`` and ``control_seed`` are Parquet paths that serve as the current
-    content until the load writes versions of its own (the state an earlier load left).
+    ``staging_seed``, ``fact_seed`` and ``control_seed`` are Parquet paths that serve as the
+    content until the load writes its own (the state an earlier load left). ``archive_root``
+    is an archive outside ``root``, such as that of a warehouse that was lost.
     """
 
     spark: SparkSession
     root: str
     staging_seed: str | None = None
     control_seed: str | None = None
+    fact_seed: str | None = None
+    archive_root: str | None = None
+
+    def next_run(self) -> str:
+        """Name of the next load. It stays the same until a load has written its control row, so a
+        load that failed before and is repeated has the same name."""
+        return f"carga-{self.control.next_number():08d}"
 
     @property
     def archive(self) -> str:
-        return f"{self.root}/archive"
+        return self.archive_root or f"{self.root}/archive"
 
     @property
     def raw(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def landing(self) -> str:
+        """Sheet lines of delivered workbooks, as read."""
+        return f"{self.root}/landing"
+
     @property
     def register(self) -> str:
         """Delivered workbooks, readable or not."""
         return f"{self.root}/register"
 
     @property
-    def staging(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/staging", STAGING_SCHEMA, self._seed(self.staging_seed))
+    def staging(self) -> WeeklyTable:
+        return WeeklyTable(self.spark, f"{self.root}/staging", STAGING_SCHEMA, seed=self._seed(self.staging_seed))
 
     @property
     def failures(self) -> str:
@@ -74,8 +87,13 @@ class Warehouse:
         return f"{self.root}/failures"
 
     @property
-    def fact(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/fact", STAGING_SCHEMA)
+    def summaries(self) -> str:
+        """Weekly summaries of the landed lines, one folder per run."""
+        return f"{self.root}/summaries"
+
+    @property
+    def fact(self) -> WeeklyTable:
+        return WeeklyTable(self.spark, f"{self.root}/fact", STAGING_SCHEMA, seed=self._seed(self.fact_seed))
 
     @property
     def control(self) -> VersionedTable:
@@ -87,4 +105,4 @@ class Warehouse:
     def read_raw(self) -> DataFrame | None:
         if not path_exists(self.spark, self.raw):
             return None
-        return self.spark.read.schema(SHEET_SCHEMA).parquet(self.raw)
+        return self.spark.read.schema(SHEET_SCHEMA).parquet(self.raw).select(*SHEET_SCHEMA.fieldNames())

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import io
+import logging
 import re
 import sys
 import unicodedata
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from xml.etree import ElementTree as ET
@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 
 from weekpanel.schemas import FILES_SCHEMA, SHEET_SCHEMA
 
+log = logging.getLogger(__name__)
+
 # The parse travels to executors by value: executors need pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -48,13 +50,13 @@ _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 # Cell texts that mean a missing value; the publisher's '-' stays as it is.
 NA_TOKENS = ("", "NA", "N/A", "n/a", "null", "NULL")
 
-# What a file that is no whole workbook raises while it is read.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, LookupError, ValueError)
-
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 _CELL_TYPES = {f.name: f.dataType for f in SHEET_SCHEMA.fields if f.name not in ("file_id", "sheet_row")}
 _CHUNK_LINES = 10_000
 
+# Workbooks that arrive as rows of a table.
+DELIVERIES_SCHEMA = "file_id long, file_name string, landed_at timestamp, content binary"
+
 # A parsed row is a sheet line or, without a sheet_row, the register's row of its workbook.
 _DELIVERY = ["file_name", "landed_at", "byte_size", "content_sha256"]
 PARSED_SCHEMA = T.StructType(
@@ -103,9 +105,12 @@ def _cells(zf: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator[tupl
     Kinds: 's' text, 'n' number, 'd' ISO date, 'b' boolean. Error cells are missing values.
     """
     row_no = 0
+    rows = None
     with zf.open(sheet) as fh:
-        for _, el in ET.iterparse(fh):
-            if el.tag != f"{_NS}row":
+        for event, el in ET.iterparse(fh, events=("start", "end")):
+            if el.tag == f"{_NS}sheetData":
+                rows = el
+            if event == "start" or el.tag != f"{_NS}row":
                 continue
             row_no = int(el.get("r", row_no + 1))
             values: dict[int, tuple[str, str]] = {}
@@ -127,7 +132,8 @@ def _cells(zf: zipfile.ZipFile, sheet: str, strings: list[str]) -> Iterator[tupl
                 else:
                     values[col] = ("s" if kind == "str" else kind, v.text)
             yield row_no, values
-            el.clear()
+            if rows is not None:
+                rows.clear()  # a row that was read leaves nothing behind
 
 
 def _convert(kind: str, raw: str, dtype: T.DataType, na_tokens: frozenset):
@@ -154,21 +160,19 @@ def _convert(kind: str, raw: str, dtype: T.DataType, na_tokens: frozenset):
 
 def parse_workbook(
     content: bytes, header_row: int = HEADER_ROW, na_tokens: Sequence[str] = NA_TOKENS
-) -> tuple[str, list[dict[str, pa.Array]]]:
-    """The first sheet's name and its lines below the header row, as chunks of Arrow columns.
+) -> Iterator[tuple[str, dict[str, pa.Array]]]:
+    """The first sheet's lines below the header row, in chunks: (sheet name, Arrow columns).
 
     The columns are the landing's, without ``file_id``; ``sheet_row`` is the 1-based sheet
-    row. Unknown headers are ignored, and so are rows without any value.
+    row. Unknown headers are ignored, and so are rows without any value. The last chunk may
+    be empty, so there is always one.
     """
     tokens = frozenset(na_tokens)
     types = {"sheet_row": pa.int64()} | {c: _ARROW_TYPES[t.simpleString()] for c, t in _CELL_TYPES.items()}
-    chunks: list[dict[str, pa.Array]] = []
     lines: list[dict] = []
 
-    def close_chunk() -> None:
-        if lines:
-            chunks.append({c: pa.array([ln.get(c) for ln in lines], t) for c, t in types.items()})
-            lines.clear()
+    def chunk() -> dict[str, pa.Array]:
+        return {c: pa.array([ln.get(c) for ln in lines], t) for c, t in types.items()}
 
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         name, sheet = _first_sheet(zf)
@@ -182,9 +186,27 @@ def parse_workbook(
                 if any(v is not None for v in line.values()):
                     lines.append({"sheet_row": row_no, **line})
                 if len(lines) == _CHUNK_LINES:
-                    close_chunk()
-    close_chunk()
-    return name, chunks
+                    yield name, chunk()
+                    lines.clear()
+    yield name, chunk()
+
+
+def whole_workbook(content: bytes, header_row: int, na_tokens: Sequence[str]) -> tuple[str | None, Iterator[dict[str, pa.Array]]]:
+    """The sheet's name and its chunks if all of the workbook can be read, else (None, nothing).
+
+    A sheet of several chunks is read twice, first to see that it is whole, so that no more than
+    one chunk is in memory and a damaged file gives no lines at all.
+    """
+    try:
+        chunks = parse_workbook(content, header_row, na_tokens)
+        name, first = next(chunks)
+        more = sum(1 for _ in chunks)
+    except MemoryError:
+        raise
+    except Exception as exc:  # whatever is wrong with one file must not stop the others
+        log.warning("unreadable workbook: %r", exc)
+        return None, iter(())
+    return name, (c for _, c in parse_workbook(content, header_row, na_tokens)) if more else iter([first])
 
 
 def _parse_batches(header_row: int, na_tokens: Sequence[str]):
@@ -201,10 +223,7 @@ def _parse_batches(header_row: int, na_tokens: Sequence[str]):
             for i in range(batch.num_rows):
                 delivery = batch.slice(i, 1)
                 file_id = delivery["file_id"][0].as_py()
-                try:
-                    sheet_name, chunks = parse_workbook(delivery["content"][0].as_py() or b"", header_row, na_tokens)
-                except _UNREADABLE:
-                    sheet_name, chunks = None, []
+                sheet_name, chunks = whole_workbook(delivery["content"][0].as_py() or b"", header_row, na_tokens)
                 total = 0
                 for chunk in chunks:
                     n = len(chunk["sheet_row"])
@@ -248,20 +267,18 @@ def register(parsed: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     )
 
 
-def parse_workbooks(files: DataFrame, header_row: int = HEADER_ROW, na_tokens: Sequence[str] = NA_TOKENS) -> tuple[DataFrame, DataFrame]:
-    """(sheet lines, register) of ``binaryFile`` rows.
+def as_deliveries(files: DataFrame) -> DataFrame:
+    """``binaryFile`` rows as deliveries.
 
     ``file_id`` is a 64-bit hash of the path and arrival time, so a name delivered
     again with new content is a new workbook.
     """
-    deliveries = files.select(
+    return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         "content",
     )
-    parsed = parse_deliveries(deliveries, header_row, na_tokens)
-    return sheet_lines(parsed), register(parsed, header_row)
 
 
 def read_workbooks(
@@ -269,4 +286,5 @@ def read_workbooks(
 ) -> tuple[DataFrame, DataFrame]:
     """(sheet lines, register) of every workbook under ``path`` matching ``pattern``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    return parse_workbooks(files, header_row, na_tokens)
+    parsed = parse_deliveries(as_deliveries(files), header_row, na_tokens)
+    return sheet_lines(parsed), register(parsed, header_row)

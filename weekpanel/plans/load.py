@@ -46,11 +46,10 @@ def merge_into_staging(wh: Warehouse, source: DataFrame) -> Weeks:
     try:
         # One value for each week of the survey at most.
         weeks = [r.data_inicial for r in source.select("data_inicial").distinct().collect()]
-        staging = wh.staging.read_or_empty(weeks)
-        if weeks:
-            wh.staging.replace_weeks(upsert(staging, source))
-        else:
-            wh.staging.ensure()
+        if not wh.staging.exists():
+            wh.staging.replace(source)
+        elif weeks:
+            wh.staging.replace_weeks(upsert(wh.staging.read(weeks), source))
     finally:
         source.unpersist()
     return weeks
@@ -179,8 +178,12 @@ def _load_batch(
 
 
 def refresh_staging(wh: Warehouse, raw: DataFrame, files: DataFrame | None) -> DataFrame:
-    """Normalize and deduplicate the whole raw history, then merge it into staging."""
-    merge_into_staging(wh, dedup_lines(raw, files))
+    """Normalize and deduplicate the whole raw history, then merge it into staging as a whole."""
+    source = dedup_lines(raw, files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.staging.replace(upsert(wh.staging.read_or_empty(), source))
+    finally:
+        source.unpersist()
     return wh.staging.read()
 
 

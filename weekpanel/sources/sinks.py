@@ -71,7 +71,7 @@ def fact_layout_report(fact: WeeklyTable) -> DataFrame:
     A file's rows are compared with the row stored before them. Row positions come from the
     files themselves, so reading in splits does not matter.
     """
-    stored = fact.stored().select(fact.week, "estado", "produto", "_metadata.file_path", "_metadata.row_index")
+    stored = fact.read(columns=[fact.week, "estado", "produto", "_metadata.file_path", "_metadata.row_index"])
     before = F.lag(F.struct("estado", "produto")).over(Window.partitionBy("file_path").orderBy("row_index"))
     placed = stored.withColumn("certo", F.coalesce(before <= F.struct("estado", "produto"), F.lit(True)))
     return placed.groupBy(fact.week).agg(

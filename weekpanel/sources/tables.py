@@ -3,8 +3,8 @@
 All tables are plain Parquet. A table that the load replaces as a whole (control) is a
 folder of numbered versions, ``v00000001``, ``v00000002``, ...; the newest version whose
 write committed (Spark's ``_SUCCESS`` marker) is current. A table that grows by weeks
-(staging, fact) is a folder of numbered writes, each of which holds only the weeks it
-changed. A new write never touches what is being read, so a table can be rebuilt from
+(staging, fact) is a folder of numbered writes, each of which holds the whole table or only
+the weeks it changed. A new write never touches what is being read, so a table can be rebuilt from
 itself, and readers never see a half-written table. Older writes stay as history.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,75 +131,75 @@ class VersionedTable:
 
 
 class WeeklyTable:
-    """A table stored by week, of which a load rewrites only the weeks it touches.
+    """A table of weeks, of which a load rewrites only those it touches.
 
-    Each write is a folder of its own with one folder for each week in it, such as
-    ``escrita=00000007-semanas/data_inicial=2013-01-06``. The newest committed write that has a
-    week holds all rows of that week. A write whose name ends in ``-tudo`` replaces the whole table,
-    weeks that it lacks included. Rows are stored in order of ``keys``, and a large week spreads over
-    several files.
+    Each write is a folder of its own. One whose name ends in ``-tudo`` holds the whole table. One that
+    ends in ``-semanas`` holds some weeks, each in a folder such as
+    ``escrita=00000007-semanas/data_inicial=2013-01-06``, and takes their place in all earlier writes.
+    A write counts once it has committed. Rows are stored in order of ``keys``, and a large week
+    spreads over several files. With ``partitioned``, whole writes have a folder for each week too.
 
-    ``seed`` is a Parquet path that stands for all weeks that were not written yet (the state an
-    earlier system left behind).
+    ``seed`` is a Parquet path that stands for the first whole write (the state an earlier system
+    left behind).
     """
 
     WRITE = "escrita"
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str] = STAGING_KEYS, seed: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str] = STAGING_KEYS, seed: str | None = None, partitioned: bool = False
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.week = self.keys[0]
         self.seed = seed
-
-    def _writes(self) -> list[str]:
-        """Committed writes that count, oldest first: from the last whole one on."""
-        done = sorted(p.split("/")[0] for p in Folder(self.spark, self.path).matches(f"{self.WRITE}=*/_SUCCESS"))
-        whole = [i for i, name in enumerate(done) if name.endswith("-tudo")]
-        return done[whole[-1] :] if whole else done
+        self.partitioned = partitioned
+
+    def _state(self) -> tuple[str | None, dict[_dt.date | None, str]]:
+        """The last whole write, and for each week that was rewritten since, the folder that has it."""
+        folder = Folder(self.spark, self.path)
+        done = sorted(p.split("/")[0] for p in folder.matches(f"{self.WRITE}=*/_SUCCESS"))
+        whole = max((name for name in done if name.endswith("-tudo")), default="")
+        weeks = {}
+        for path in sorted(folder.matches(f"{self.WRITE}=*-semanas/{self.week}=*")):
+            write, day = path.split("/")
+            if write in done and write > whole:
+                day = day.split("=")[1]
+                weeks[None if day.startswith("__") else _dt.date.fromisoformat(day)] = f"{self.path}/{path}"
+        return f"{self.path}/{whole}" if whole else self.seed, weeks
 
     def exists(self) -> bool:
-        return bool(self._writes() or self.seed)
-
-    def _folders(self, writes: list[str]) -> dict[_dt.date | None, str]:
-        """Where each stored week lies."""
-        out = {}
-        for path in sorted(Folder(self.spark, self.path).matches(f"{self.WRITE}=*/{self.week}=*")):
-            write, week = path.split("/")
-            if write in writes:
-                day = week.split("=")[1]
-                out[None if day.startswith("__") else _dt.date.fromisoformat(day)] = path
-        return out
+        base, weeks = self._state()
+        return bool(base or weeks)
 
     def _is_one_of(self, weeks: Iterable[_dt.date | None]) -> Column:
         days = [d for d in weeks if d is not None]
         known = F.coalesce(F.col(self.week).isin(days), F.lit(False)) if days else F.lit(False)
         return known | F.col(self.week).isNull() if None in weeks else known
 
-    def stored(self, weeks: Iterable[_dt.date | None] | None = None) -> DataFrame:
-        """The rows in the table's own files, of all weeks or of some, with the files' metadata."""
-        folders = self._folders(self._writes())
-        paths = [f"{self.path}/{p}" for day, p in folders.items() if weeks is None or day in weeks]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        schema = T.StructType([*self.schema.fields, T.StructField(self.WRITE, T.StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+    def read(self, weeks: Iterable[_dt.date | None] | None = None, columns: Sequence[str] = ()) -> DataFrame | None:
+        """The table, or the given weeks of it; None if it does not exist.
 
-    def read(self, weeks: Iterable[_dt.date | None] | None = None) -> DataFrame | None:
-        """The table, or the given weeks of it; None if it does not exist."""
-        writes, columns = self._writes(), self.schema.fieldNames()
-        if not writes and not self.seed:
+        ``columns`` may name others than the table's own, such as the files' metadata.
+        """
+        base, rewritten = self._state()
+        if not base and not rewritten:
             return None
-        weeks = None if weeks is None else set(weeks)
-        rows = self.stored(weeks).select(*columns)
-        if not self.seed or any(w.endswith("-tudo") for w in writes):
-            return rows
-        seeded = self.spark.read.schema(self.schema).parquet(self.seed).select(*columns)
-        if weeks is not None:
-            seeded = seeded.where(self._is_one_of(weeks))
-        written = set(self._folders(writes))
-        return rows.unionByName(seeded.where(~self._is_one_of(written))) if written else seeded
+        columns = columns or self.schema.fieldNames()
+        parts = []
+        if base:
+            rows = self.spark.read.schema(self.schema).parquet(base)
+            if weeks is not None:
+                rows = rows.where(self._is_one_of(weeks))
+            parts.append((rows.where(~self._is_one_of(rewritten)) if rewritten else rows).select(*columns))
+        paths = [p for day, p in rewritten.items() if weeks is None or day in weeks]
+        if paths:
+            schema = T.StructType([*self.schema.fields, T.StructField(self.WRITE, T.StringType())])
+            parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*columns))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return reduce(DataFrame.union, parts)
 
     def read_or_empty(self, weeks: Iterable[_dt.date | None] | None = None) -> DataFrame:
         df = self.read(weeks)
@@ -212,16 +213,17 @@ class WeeklyTable:
 
     def replace(self, df: DataFrame) -> str:
         """Write ``df`` as the whole table."""
-        return self._write(df, "tudo")
+        return self._write(df, "tudo", self.partitioned)
 
     def replace_weeks(self, df: DataFrame) -> str:
         """Write ``df`` as the whole content of the weeks it has; all other weeks stay as they are."""
-        return self._write(df, "semanas")
+        return self._write(df, "semanas", True)
 
-    def _write(self, df: DataFrame, kind: str) -> str:
+    def _write(self, df: DataFrame, kind: str, by_week: bool) -> str:
         taken = [int(p.split("=")[1].split("-")[0]) for p in Folder(self.spark, self.path).matches(f"{self.WRITE}=*")]
         target = f"{self.path}/{self.WRITE}={max(taken, default=0) + 1:08d}-{kind}"
         # By range and not by week alone, so that a week with most of the rows is no single task.
         ranged = df.select(*self.schema.fieldNames()).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-        ranged.write.mode("errorifexists").partitionBy(self.week).parquet(target)
+        writer = ranged.write.mode("errorifexists")
+        (writer.partitionBy(self.week) if by_week else writer).parquet(target)
         return target

@@ -93,7 +93,7 @@ class Warehouse:
 
     @property
     def fact(self) -> WeeklyTable:
-        return WeeklyTable(self.spark, f"{self.root}/fact", STAGING_SCHEMA, seed=self._seed(self.fact_seed))
+        return WeeklyTable(self.spark, f"{self.root}/fact", STAGING_SCHEMA, seed=self._seed(self.fact_seed), partitioned=True)
 
     @property
     def control(self) -> VersionedTable:

@@ -3,7 +3,11 @@
 import base64
 import hashlib
 import itertools
+import math
+import os
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,6 +157,19 @@ def test_suffix_tree_beats_word_frequencies(spark, empty):
     assert suffix_tree.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_base_scores_equal_brute_force(docs, rows):
+    texts = [(i, (text or "").encode().lower().split()) for i, text, *_ in rows]
+    counts = Counter(w for i, words in texts if i % 3 for w in [*words, None])
+    total, distinct = sum(counts.values()), len(counts)
+    want = {}
+    for i, words in texts:
+        tokens = [*words, None]
+        want[i] = (len(tokens), sum(w in counts for w in tokens), sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in tokens))
+    for r in suffix_tree.score_texts(docs, F.col("doc_id") % 3 != 0).collect():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (*want[r.doc_id][:2], total)
+        assert r.base_score == pytest.approx(want[r.doc_id][2]) and r.score < 0
+
+
 def test_suffix_tree_keeps_rare_contexts(spark, monkeypatch):
     # Each of 11,000 words has one successor and is less than one in 10,000 tokens.
     n = 11_000
@@ -207,6 +224,20 @@ def test_section_tokens_add_up(docs, rows, empty):
     assert token_counts.section_tokens(empty).count() == 0
 
 
+def test_long_runs_of_blanks(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    with open(path, "rb") as file:
+        encoder, _ = token_counts._encoder(file.read())
+    monkeypatch.setattr(token_counts, "_BLANKS", re.compile(r"[\t-\r \x85\u3000]{3,}"))
+    rng = random.Random(7)
+    for text in ["   ", "a   ", "   b", "a   \nb", "\n\n\n1", *("".join(rng.choices("ab1. \n\t\u3000", (3, 1, 1, 1, 9, 3, 2, 1), k=60)) for _ in range(200))]:
+        assert token_counts.encode(encoder, text).tolist() == encoder.encode_ordinary(text)
+    monkeypatch.undo()
+    docs = spark.createDataFrame([(1, "one" + " " * 1_000_000 + "two"), (2, "\n" * 1_000_000)], "doc_id long, text string")
+    got = {r.doc_id: r for r in token_counts.section_tokens(docs).collect()}
+    assert got[1].n_tokens > 100_000 and len(got[2].sections) == 1_000_000
+
+
 def test_archives_round_trip(spark, scratch):
     html = ["<p>é\r\n\r\nWARC/1.0</p>", "same", None, "same", "", "same", "x" * 300_000]
     pages = [(2**60 + i, [None, "http://b.example/x y", "https://a.b.example/?q=1"][i % 3], h, None if i == 1 else "2024-01-01 00:00:00") for i, h in enumerate(html)]

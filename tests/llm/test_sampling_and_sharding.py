@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from weekpanel.llm import sharding, source_divergence, target_sampling
+from weekpanel.llm import draws, mixing, sharding, source_divergence, target_sampling
 
 SCHEMA = "doc_id long, text string, lang string, source string, n long, shard string"
 ODD = [None, "", " \n\t ", "\n\n", "one", "one\n", "É é\nÉ", "THE the\n\nTHE", "\U0001f600 \U0001f600", "a-b\r\nc\n-\nd"]
@@ -144,8 +144,18 @@ def test_shuffle_is_uniform(spark, empty):
 
 def test_hypergeometric_draws():
     rng = np.random.default_rng(1)
-    got = np.array([sharding.hypergeometric(rng, 30, 70, 20) for _ in range(4000)])
+    got = np.array([draws.hypergeometric(rng, 30, 70, 20) for _ in range(4000)])
     assert got.mean() == pytest.approx(6, abs=0.15) and got.var() == pytest.approx(20 * 0.3 * 0.7 * 80 / 99, rel=0.12)
-    assert [sharding.hypergeometric(rng, *x) for x in [(0, 5, 3), (5, 0, 3), (5, 5, 0), (5, 5, 10)]] == [0, 3, 0, 5]
-    many = sharding.hypergeometric(rng, 10**11, 3 * 10**11, 2 * 10**11)
+    assert [draws.hypergeometric(rng, *x) for x in [(0, 5, 3), (5, 0, 3), (5, 5, 0), (5, 5, 10)]] == [0, 3, 0, 5]
+    many = draws.hypergeometric(rng, 10**11, 3 * 10**11, 2 * 10**11)
     assert abs(many - 5 * 10**10) < 6 * 140_000
+
+
+@pytest.mark.parametrize("scale", [1, 10**9])
+def test_shards_of_a_mix_use_up_the_quotas(scale):
+    quotas = np.array([5, 0, 40, 300, 7]) * scale
+    slots = 50 * scale
+    dealt = [mixing.draw(k, 8, slots, quotas, 3, {}) for k in range(8)]
+    assert (sum(counts for counts, _ in dealt) == quotas).all()
+    assert [int(counts.sum()) for counts, _ in dealt] == [slots] * 7 + [2 * scale]
+    assert all((before == sum([c for c, _ in dealt[:k]], np.zeros(5, int))).all() for k, (_, before) in enumerate(dealt))

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekpanel.llm.text import mix, slices, words
+from weekpanel.llm.draws import deal, permuted
+from weekpanel.llm.text import slices, words
 from weekpanel.sources.warehouse import new_run_folder
 
 BLOCK_WORDS = 64
@@ -26,7 +27,6 @@ SHARD_SLOTS = 4096
 MAX_PASSES = 3
 WEIGHTS = (1, 2, 3)
 MAX_SOURCES = 1_000_000
-EXACT_DRAW = 10**9  # numpy draws without replacement from fewer items than this
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -45,22 +45,20 @@ def targets(sizes: np.ndarray, weights: np.ndarray, passes: int = MAX_PASSES) ->
     return out
 
 
-def draw(shard: int, shards: int, slots: int, quotas: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def draw(shard: int, shards: int, slots: int, quotas: np.ndarray, seed: int, known: dict) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each source in one shard, and in all shards before it.
 
     Halves the row of shards until one is left. The quotas of a half are drawn without
     replacement, seeded by the half's place, so all shards agree without exchanging anything.
+    ``known`` keeps the draws that shards of one task share.
     """
     low, high, before = 0, shards, np.zeros_like(quotas)
     while high - low > 1:
         middle = (low + high) // 2
-        size = min((middle - low) * slots, int(quotas.sum()))
-        if quotas.sum() < EXACT_DRAW:
-            left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(quotas, size, method="marginals")
-        else:  # so many slots that the draw's spread is below a part in ten thousand
-            ends = np.floor(np.cumsum(quotas) * (size / quotas.sum())).astype(np.int64)
-            ends[-1] = size
-            left = np.diff(ends, prepend=0)
+        if (low, high) not in known:
+            size = min((middle - low) * slots, int(quotas.sum()))
+            known[low, high] = deal(np.random.default_rng([seed, low, high]), quotas, size)
+        left = known[low, high]
         if shard < middle:
             high, quotas = middle, left
         else:
@@ -68,22 +66,6 @@ def draw(shard: int, shards: int, slots: int, quotas: np.ndarray, seed: int) ->
     return quotas, before
 
 
-def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
-    """Places of ``index`` in a pseudorandom permutation of range(n): a four-round Feistel cipher,
-    repeated for values that fall outside."""
-    half = max(1, (int(n - 1).bit_length() + 1) // 2)
-    mask = np.uint64((1 << half) - 1)
-    out, todo = index.astype(np.uint64), np.arange(len(index))
-    while len(todo):
-        left, right = out[todo] >> np.uint64(half), out[todo] & mask
-        for turn in range(4):
-            with np.errstate(over="ignore"):
-                left, right = right, left ^ (mix(right + np.uint64((key * 4 + turn) % 2**40 << 20)) & mask)
-        out[todo] = left << np.uint64(half) | right
-        todo = todo[out[todo] >= n]
-    return out.astype(np.int64)
-
-
 def source_table(sized: DataFrame) -> pd.DataFrame:
     """Per source, in code point order with NULL last: words, target, blocks and slots."""
     grouped = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -100,15 +82,19 @@ def source_table(sized: DataFrame) -> pd.DataFrame:
     return out
 
 
-def slot_table(spark: SparkSession, sources: pd.DataFrame, seed: int) -> DataFrame:
-    """The mix: ``shard`` and ``slot``, with the source ``number`` and ``block`` that fills it."""
+def slot_table(spark: SparkSession, sources: pd.DataFrame, seed: int, folder: str) -> DataFrame:
+    """The mix: ``shard`` and ``slot``, with the source ``number`` and ``block`` that fills it.
+
+    Written and read again, so that Spark knows its size when it plans joins.
+    """
     quotas, blocks = sources["slots"].to_numpy(np.int64), sources["blocks"].to_numpy(np.int64)
     shards = -(-int(quotas.sum()) // SHARD_SLOTS)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict = {}
         for batch in batches:
             for shard in batch["id"]:
-                counts, before = draw(int(shard), shards, SHARD_SLOTS, quotas, seed)
+                counts, before = draw(int(shard), shards, SHARD_SLOTS, quotas, seed, known)
                 number = np.repeat(np.arange(len(counts)), counts)
                 block = np.zeros(len(number), np.int64)
                 at = 0
@@ -121,7 +107,8 @@ def slot_table(spark: SparkSession, sources: pd.DataFrame, seed: int) -> DataFra
                 slot = np.random.default_rng([seed, shard]).permutation(len(number))
                 yield pd.DataFrame({"shard": shard, "slot": slot, "number": number, "block": block})
 
-    return spark.range(shards).mapInPandas(fill, "shard long, slot long, number long, block long")
+    spark.range(shards).mapInPandas(fill, "shard long, slot long, number long, block long").write.parquet(f"{folder}/slots")
+    return spark.read.parquet(f"{folder}/slots")
 
 
 def placed_documents(docs: DataFrame, folder: str, seed: int) -> tuple[DataFrame, pd.DataFrame]:
@@ -155,7 +142,7 @@ def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
     placed, sources = placed_documents(docs, folder, seed)
     placed.select("doc_id", "row", "size", "source_size", "target", "number", "offset").write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
-    times = slot_table(spark, sources, seed).groupBy("number", "block").agg(F.count("*").alias("times"))
+    times = slot_table(spark, sources, seed, folder).groupBy("number", "block").agg(F.count("*").alias("times"))
     last = F.expr(f"(offset + size - 1) div {BLOCK_WORDS}")
     pieces = placed.where("size > 0").select("number", "offset", "size", F.explode(F.sequence(F.expr(f"offset div {BLOCK_WORDS}"), last)).alias("block"))
     inside = F.least(F.col("offset") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("offset", F.col("block") * BLOCK_WORDS)
@@ -196,7 +183,7 @@ def mixed_texts(docs: DataFrame, seed: int = 7) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*own.columns, pa.array(blocks, pa.int64()), pa.array(parts, pa.string())], [*own.schema.names, "block", "text"])
 
     pieces = located.mapInArrow(cut, "doc_id long, source string, number long, offset long, block long, text string")
-    return slot_table(spark, sources, seed).join(pieces, ["number", "block"]).select("shard", "slot", F.col("offset").alias("part"), "doc_id", "source", "text")
+    return slot_table(spark, sources, seed, folder).join(pieces, ["number", "block"]).select("shard", "slot", F.col("offset").alias("part"), "doc_id", "source", "text")
 
 
 def documents_mix(spark: SparkSession, folder: str) -> DataFrame:

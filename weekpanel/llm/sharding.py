@@ -17,40 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekpanel.llm.mixing import permuted
+from weekpanel.llm.draws import deal, permuted
 from weekpanel.sources.warehouse import new_run_folder
 
 SHARDS = 8
 TASK_ROWS = 20_000  # rows of a shard that travel to one task
-_TRIES = 1 << 18
-
-
-def hypergeometric(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    """Good items among ``taken`` drawn without replacement, for populations of any size.
-
-    Takes each item by a coin of its own and repeats until the number taken is right; given that
-    number, all selections are equally likely.
-    """
-    if not bad or not taken:
-        return taken
-    if not good or taken == good + bad:
-        return good
-    p = taken / (good + bad)
-    tries = min(_TRIES, 16 + int(4 * np.sqrt((good + bad) * p * (1 - p))))
-    while True:
-        chosen = rng.binomial(good, p, tries)
-        right = np.flatnonzero(chosen + rng.binomial(bad, p, tries) == taken)
-        if len(right):
-            return int(chosen[right[0]])
-
-
-def deal(rng: np.random.Generator, room: np.ndarray, taken: int) -> np.ndarray:
-    """Deals ``taken`` rows to shards with so much ``room``, as if drawn from all free places."""
-    if len(room) == 1:
-        return np.array([taken])
-    half = len(room) // 2
-    left = hypergeometric(rng, int(room[:half].sum()), int(room[half:].sum()), taken)
-    return np.concatenate([deal(rng, room[:half], left), deal(rng, room[half:], taken - left)])
 
 
 def sent(part: int, sizes: np.ndarray, room: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:

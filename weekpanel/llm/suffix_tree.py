@@ -36,7 +36,7 @@ NEXT_COUNT = 3
 DISCOUNT = 0.8  # taken off each count inside a state
 PRIOR = 5.0  # occurrences that a state lends to the shorter state at least
 PAIR_COST = 3.0  # nats that each next word of a state must save
-END_WORD = 0  # stands for the end of a text among the word hashes
+END_WORD = 0x5851F42D4C957F2D  # stands for the end of a text among the word hashes; with 0, two ends would be one
 PENDING = 1_000_000
 BROADCAST_ROWS = 1 << 20
 SIEVE_BITS = 22  # a sieve has at most 2^22 numbers of 64 bits
@@ -46,7 +46,7 @@ HELD_OUT_FOLD = 2
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens, each row closed by its end, and the rows' offsets in them."""
     found = words(texts, fold_case=True)
-    return np.insert(found.hashes, found.of_row[1:], END_WORD), found.of_row + np.arange(len(found.of_row))
+    return np.insert(found.hashes, found.of_row[1:], np.uint64(END_WORD)), found.of_row + np.arange(len(found.of_row))
 
 
 def joined(before: np.ndarray, own: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,10 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's makers split text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern cannot match a run of some hundred thousand blanks; from this length on, runs are encoded apart.
+LONG_RUN = 10_000
+_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
+
 
 @lru_cache(maxsize=1)
 def _encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -33,6 +38,22 @@ def _encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), lengths
 
 
+def encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a whole text.
+
+    The pattern takes a run of blanks as one piece, but leaves the last one to what follows. So long
+    runs can be merged on their own, without the pattern, and give the same tokens.
+    """
+    parts, done = [], 0
+    for run in _BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts.append(encoder.encode_to_numpy(text[done : run.start()], disallowed_special=()))
+        parts.append(np.array(encoder._encode_single_piece(text[run.start() : end]), np.uint32))
+        done = end
+    parts.append(encoder.encode_to_numpy(text[done:], disallowed_special=()))
+    return np.concatenate(parts)
+
+
 def section_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Token counts of every row of ``docs`` (doc_id, text) and of its sections, the lines.
 
@@ -52,7 +73,7 @@ def section_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 n, crossing, sections = [], [], []
                 for a, b in zip(texts.offsets[:-1], texts.offsets[1:], strict=True):
                     data = texts.data[a:b]
-                    size = lengths[encoder.encode_to_numpy(data.tobytes().decode("utf-8", "replace"), disallowed_special=())]
+                    size = lengths[encode(encoder, data.tobytes().decode("utf-8", "replace"))]
                     ends = np.cumsum(size)
                     breaks = np.flatnonzero(data[:-1] == 10) + 1
                     starts = np.concatenate([[0], breaks]) if b > a else breaks

@@ -9,13 +9,16 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from weekpanel.llm import language_id, licenses, mixing, quality_classifier, suffix_tree, token_counts, web_archive
+from weekpanel.llm import language_id, licenses, mixing, perplexity_rules, quality_classifier, suffix_tree, token_counts, web_archive
 from weekpanel.llm.decontamination import contamination
 from weekpanel.llm.near_duplicates import near_duplicates
 from weekpanel.llm.perplexity_rules import document_rules
+from weekpanel.llm.text import slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 ODD = [None, "", " \n\t ", "one", "é", "THE the THE", "\U0001f600 \U0001f600"]
@@ -119,6 +122,39 @@ def test_rules(docs, rows, empty):
     assert document_rules(empty).count() == 0
 
 
+def test_bands_reject_random_letters(spark):
+    """Real words stay and random letters go, in each alphabet. All texts are made up for the test."""
+    rng = random.Random(8)
+    words = {
+        "en": "the river runs past an old stone house where people sit and talk about their work every evening".split(),
+        "ru": "река течёт мимо старого каменного дома где люди сидят и говорят о своей работе каждый вечер".split(),
+        "el": "το ποτάμι περνά δίπλα από ένα παλιό πέτρινο σπίτι όπου κάθονται και μιλούν για τη δουλειά τους".split(),
+    }
+    texts = [(lang, " ".join(rng.choices(own, k=rng.randrange(60, 200)))) for lang, own in words.items() for _ in range(80)]
+    good = len(texts)
+    for lang, own in words.items():
+        letters = sorted(set("".join(own)))
+        texts += [(lang, " ".join("".join(rng.choices(letters, k=len(w))) for w in rng.choices(own, k=100))) for _ in range(4)]
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in document_rules(docs).collect()}
+    assert not any(r.base_failed for r in got.values() if r.doc_id >= good)
+    assert not any(got[i].kept for i in range(good, len(texts)))
+    passing = [i for i in range(good) if not got[i].base_failed]
+    assert passing and sum(got[i].kept for i in passing) >= 0.98 * len(passing)
+
+
+def test_estimates_are_probabilities():
+    rng = random.Random(9)
+    column = pa.array(["".join(rng.choices("abc dé\u0436\u6c34\U0001f600", k=400)) for _ in range(20)])
+    packed, whole, offsets = perplexity_rules.grams(next(slices(column)))
+    assert offsets.tolist() == list(range(0, 8001, 400)) and whole.sum() == 20 * 397
+    model = perplexity_rules.fit(*np.unique(packed[whole], return_counts=True))
+    n = np.uint32(perplexity_rules.CLASSES)
+    for context in [*packed[whole][:20] % n**3, np.uint32(63 * 64 * 64)]:
+        after = context * n + np.arange(n, dtype=np.uint32)
+        assert np.exp(model.log_probability(after)).sum() == pytest.approx(1, abs=1e-6)
+
+
 def test_quality_is_learned(spark, empty):
     rng = random.Random(2)
     texts = [(i, prose(rng, 60) if i % 2 else " ".join(w + "###" for w in prose(rng, 60).upper().split())) for i in range(300)] + [(900 + k, t) for k, t in enumerate(ODD)]

@@ -57,10 +57,6 @@ def newer_than(df: DataFrame, watermark: _dt.date, column: str = "data_inicial")
     return df.where(F.col(column) > midnight(watermark))
 
 
-def has_rows(df: DataFrame) -> bool:
-    return not df.isEmpty()
-
-
 def newest_week(batch: DataFrame, column: str = "data_inicial") -> _dt.date | None:
     """The newest week start of a batch as a date (a one-row aggregate), or None if empty."""
     return batch.agg(F.max(F.to_date(column)).alias("nova")).first()["nova"]

@@ -251,11 +251,6 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "contagem") -> Data
     return df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).orderBy(*keys)
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """The distinct non-NULL values of a column, in code-point order."""
-    return df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column)
-
-
 def preview(df: DataFrame, n: int, order: Sequence) -> DataFrame:
     """The first ``n`` rows in ``order``: a top-k per partition, then a merge of k-sized lists."""
     return df.orderBy(*order).limit(n)

@@ -248,6 +248,13 @@ def test_usual_licence_wordings(spark):
         bsd.format(""): ["BSD-2-Clause"],
         bsd.format(third): ["BSD-3-Clause"],
         bsd[:120]: ["BSD"],
+        "modify it under the terms of the GNU General Public License version 2 as\n * published by the Free Software Foundation.": ["GPL-2.0-only"],
+        "under the terms of the GNU General Public License version 3 as published by the Free Software Foundation": ["GPL-3.0-only"],
+        gnu.format("program", ":", "", ",", 3).split(", or (")[0] + ".": ["GPL-3.0-only"],
+        gnu.format("program", ":", "", ",", 2).split(", or (")[0] + ".": ["GPL-2.0-only"],
+        # No version that is known.
+        gnu.format("program", ":", "", ",", 7): [],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that": ["ISC"],
     }
     got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licenses for r in got] == list(want.values())

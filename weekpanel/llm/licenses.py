@@ -4,7 +4,8 @@ Every run of words as long as a template is a window, so windows overlap at each
 a template are sets of five-word shingles. Each of ``BANDS`` bands is one minwise hash; a window that
 holds ``CONTAINMENT`` of a template has a Jaccard similarity of at least 0.6 with it, so at least one
 band agrees with probability 1 - 0.4^12, above 0.99998. Windows with an agreeing band are compared
-with the template's shingles exactly.
+with the template's shingles exactly. Notices of two versions differ in little more than a number, so
+a window must also hold a shingle of the template with its number.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from weekpanel.llm.text import IS_ALPHANUMERIC, mix, slices, window_hashes, words
+from weekpanel.llm.text import IS_ALPHANUMERIC, Texts, Words, mix, slices, window_hashes, words
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.75
@@ -40,7 +41,10 @@ NOTICES = {
         "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES"
     ],
     "BSD-3-Clause": ["may be used to endorse or promote products derived from this software without specific prior written permission"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+    ],
     "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "LGPL-2.1-only": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
@@ -55,7 +59,13 @@ NOTICES = {
 for _short, _kind, _version in [("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser ", "2.1"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")]:
     _terms = f"free software: you can redistribute it and/or modify it under the terms of the GNU {_kind}General Public License as published by the Free Software Foundation"
     _name = f"{_short}-{_version if '.' in _version else _version + '.0'}"
-    NOTICES.setdefault(f"{_name}-only", []).append(f"{_terms}, version {_version} of the License")
+    NOTICES.setdefault(f"{_name}-only", []).extend(
+        [
+            f"{_terms}, version {_version} of the License",
+            f"{_terms}, either version {_version} of the License",
+            f"under the terms of the GNU {_kind}General Public License version {_version} as published by the Free Software Foundation",
+        ]
+    )
     NOTICES[f"{_name}-or-later"] = [f"{_terms}, either version {_version} of the License, or (at your option) any later version"]
 for _short, _kind in [("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"), ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")]:
     NOTICES[f"CC-{_short}-4.0"] = [
@@ -83,18 +93,26 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _templates(notices: Mapping[str, list[str]]) -> dict[int, list[tuple[str, np.ndarray, np.ndarray]]]:
-    """By length in words: name, shingles and bands of each template."""
+def _numbered(part: Texts, found: Words) -> np.ndarray:
+    """Whether the shingle from each word on has a word with a digit."""
+    digits = np.concatenate([[0], np.cumsum((part.data >= ord("0")) & (part.data <= ord("9")))])
+    has = np.concatenate([digits[found.ends] > digits[found.starts], np.zeros(SHINGLE_WORDS - 1, bool)])
+    return np.lib.stride_tricks.sliding_window_view(has, SHINGLE_WORDS).any(axis=1)
+
+
+def _templates(notices: Mapping[str, list[str]]) -> dict[int, list[tuple[str, np.ndarray, np.ndarray, np.ndarray]]]:
+    """By length in words: name, shingles, those of them with a number, and bands of each template."""
     out: dict[int, list] = {}
     for name, texts in notices.items():
         for part in slices(pa.array(texts)):
             found = words(part, True, IS_ALPHANUMERIC)
             hashes, whole = window_hashes(found, SHINGLE_WORDS)
+            numbered = whole & _numbered(part, found)
             for a, b in zip(found.of_row[:-1], found.of_row[1:], strict=True):
                 if b - a < SHINGLE_WORDS:
                     raise ValueError(f"a notice of {name} has fewer than {SHINGLE_WORDS} words")
                 own = hashes[a:b][whole[a:b]]
-                out.setdefault(int(b - a), []).append((name, np.unique(own), _bands(own).min(axis=1)))
+                out.setdefault(int(b - a), []).append((name, np.unique(own), hashes[a:b][numbered[a:b]], _bands(own).min(axis=1)))
     return out
 
 
@@ -108,7 +126,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -
     NULL and empty texts have none. Other columns are ignored.
     """
     templates = _templates(notices)
-    known = np.unique(np.concatenate([np.zeros(1, np.uint64), *(own for group in templates.values() for _, own, _ in group)]))
+    known = np.unique(np.concatenate([np.zeros(1, np.uint64), *(own for group in templates.values() for _, own, _, _ in group)]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,12 +147,12 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -
                     if len(shingles) < n:
                         continue
                     low = _lowest(banded, n)
-                    for name, own, bands in group:
+                    for name, own, numbered, bands in group:
                         for at in np.flatnonzero((low == bands[:, None]).any(axis=0)):
                             row = row_of[at]
                             window = shingles[at : at + n][whole[at : at + n] & (row_of[at : at + n] == row)]
                             share = len(np.intersect1d(own, window)) / len(own)
-                            if share >= CONTAINMENT:
+                            if share >= CONTAINMENT and (not len(numbered) or np.isin(numbered, window).any()):
                                 last = min(at + length, row_ends[row]) - 1
                                 matches[row].append((-share, -length, int(starts[at]), int(ends[last]), name))
                 notices_of = []

@@ -178,6 +178,17 @@ def test_language_is_learned(spark, empty):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(empty)).collect()} == {"und"}
 
 
+def test_language_sample_has_the_lowest_hashes(spark, empty):
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat('word ', id) as text", "if(id % 9 = 0, 'fr', if(id % 9 = 1, null, 'en')) as lang")
+    docs = docs.union(spark.createDataFrame([(None, "no id", "en"), (9001, None, "de"), (9002, "", "de")], "doc_id long, text string, lang string"))
+    by_lang = {}
+    for r in docs.where("lang is not null and doc_id is not null").select("lang", F.xxhash64("doc_id").alias("h"), "doc_id").collect():
+        by_lang.setdefault(r.lang, []).append((r.h, r.doc_id))
+    want = {(lang, i) for lang, own in by_lang.items() for _, i in sorted(own)[:50]}
+    assert sorted((r.lang, r.doc_id) for r in language_id.sample(docs, 50).collect()) == sorted(want)
+    assert language_id.sample(empty, 50).count() == 0
+
+
 def test_suffix_tree_beats_word_frequencies(spark, empty):
     # After each word one of two others follows, which single frequencies cannot tell.
     rng, texts = random.Random(4), []

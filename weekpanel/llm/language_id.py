@@ -125,6 +125,24 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([own["doc_id"], own["lang"], pa.array(index, pa.binary()), pa.array(share, pa.binary())], ["doc_id", "lang", "at", "share"])
 
 
+def sample(docs: DataFrame, per_language: int) -> DataFrame:
+    """The ``per_language`` documents of each language with the lowest hashes of their ids, as
+    sparse vectors; rows without an id or language are left out.
+
+    A first bound by the language's size keeps all but a few more from being moved. It only assumes
+    that ids are distinct; a language whose ids repeat may have fewer, but at least one.
+    """
+    place = F.xxhash64("doc_id")
+    named = docs.where("lang is not null and doc_id is not null")
+    # Hashes are even, so the lowest `per_language` lie below this bound, by ten standard deviations.
+    enough = per_language + 10 * per_language**0.5 + 10
+    bounds = {lang: max(float(low), enough / n * 2.0**64 - 2.0**63) for lang, n, low in named.groupBy("lang").agg(F.count("*"), F.min(place)).collect()}
+    bound = F.create_map(*(F.lit(x) for pair in bounds.items() for x in pair))[F.col("lang")] if bounds else F.lit(None)
+    drawn = named.where(place <= bound).select("doc_id", "lang", "text").mapInArrow(_vectors, "doc_id long, lang string, at binary, share binary")
+    order = Window.partitionBy("lang").orderBy(place, "doc_id", "at", "share")
+    return drawn.withColumn("k", F.row_number().over(order)).where(F.col("k") <= per_language).drop("k")
+
+
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """Learns from ``docs`` (doc_id, text, lang); rows without a language only enter the document
     frequencies.
@@ -134,10 +152,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """
     df, n = document_frequencies(docs)
     idf = np.log((n + 1) / (df + 1)) + 1
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang", F.row_number().over(draw).alias("k")).where(F.col("k") <= per_language)
-    texts = docs.select("doc_id", "text").join(sample.drop("k").dropDuplicates(["doc_id"]), "doc_id").select("doc_id", "lang", "text")
-    rows = texts.mapInArrow(_vectors, "doc_id long, lang string, at binary, share binary").toPandas()
+    rows = sample(docs, per_language).toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     languages = sorted(set(rows["lang"]))
     if not languages:

@@ -38,7 +38,7 @@ PRIOR = 5.0  # occurrences that a state lends to the shorter state at least
 PAIR_COST = 3.0  # nats that each next word of a state must save
 END_WORD = 0x5851F42D4C957F2D  # stands for the end of a text among the word hashes; with 0, two ends would be one
 PENDING = 1_000_000
-BROADCAST_ROWS = 1 << 20
+BROADCAST_ROWS = 1 << 22  # 12 bytes each, 20 for single words
 SIEVE_BITS = 22  # a sieve has at most 2^22 numbers of 64 bits
 HELD_OUT_FOLD = 2
 
@@ -192,6 +192,14 @@ def most_frequent(tree: DataFrame) -> Column:
     return band >= lowest
 
 
+def table(rows: DataFrame) -> list[np.ndarray]:
+    """The columns, sorted by the first one, ``key``; the others end with a zero for missing keys."""
+    found = rows.toArrow()
+    keys = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return [keys[order], *(np.append(found[name].to_numpy()[order], found[name].type.to_pandas_dtype()(0)) for name in found.column_names[1:])]
+
+
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text) with models of the rows in ``learn_from``.
 
@@ -218,35 +226,36 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     for length in range(1, DEPTH + 1):
         states, shorter = grow(training, shorter, length, folder)
         parts += [x.select("key", "n", F.lit(0).alias("known"), nothing.alias("gain"), "value") for x in (states, shorter.where("value <> 0"))]
-    tree = reduce(DataFrame.union, parts).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(x).alias(x) for x in ("known", "gain", "value")))
+    sums = [F.sum(x).alias(x) for x in ("known", "gain")]
+    tree = reduce(DataFrame.union, parts).groupBy("key").agg(F.max("n").alias("n"), *sums, F.sum("value").cast("float").alias("value"))
     tree.write.parquet(f"{folder}/tree")
     tree = spark.read.parquet(f"{folder}/tree")
     frequent = most_frequent(tree)
-    top = tree.where(frequent).toArrow()
-    keys = top["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    figures = [np.append(top[name].to_numpy()[order], 0) for name in ("known", "gain", "value")]
-    shared = spark.sparkContext.broadcast((keys[order], figures, sieve(tree.where(~frequent))))
+    top = tree.where(frequent)
+    words_of = table(top.where("known = 1").select("key", "value", "gain"))
+    longer = table(top.where("known = 0").select("key", "value"))
+    shared = spark.sparkContext.broadcast((words_of, longer, sieve(tree.where(~frequent))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, figures, others = shared.value
+        words_of, longer, others = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for texts in slices(batch.column("text")):
                 found, place, offsets = sequences(texts, DEPTH)
-                sums = [np.zeros(len(place), x.dtype) for x in figures]
+                value = np.zeros(len(place))
                 rare = np.zeros((len(place), DEPTH + 1), bool)
                 for length, own in enumerate(found):
-                    at = position(keys, own)
+                    keys, values, *gains = longer if length else words_of
                     exists = place >= length - 1
-                    at[~exists] = len(keys)
-                    for total_of, x in zip(sums, figures, strict=True):
-                        total_of += x[at]
+                    at = np.where(exists, position(keys, own), len(keys))
+                    value += values[at]
                     rare[:, length] = exists & (at == len(keys)) & passes(others, own)
+                    if not length:
+                        known, gain = (at < len(keys)).astype(np.int64), gains[0][at]
                 ends = np.concatenate([[0], np.cumsum(rare.sum(axis=1))])[offsets]
                 joins = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.stack(found, axis=1)[rare].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(texts.first, texts.rows), pa.array(row + np.arange(texts.rows)), pa.array(np.diff(offsets)), *(pa.array(np.add.reduceat(x, offsets[:-1])) for x in sums), joins],
+                    [batch["doc_id"].slice(texts.first, texts.rows), pa.array(row + np.arange(texts.rows)), pa.array(np.diff(offsets)), *(pa.array(np.add.reduceat(x, offsets[:-1])) for x in (known, gain, value)), joins],
                     ["doc_id", "row", "n_tokens", "known", "gain", "value", "rare"],
                 )
                 row += texts.rows

@@ -230,6 +230,27 @@ def test_suffix_tree_keeps_rare_contexts(spark, monkeypatch):
     assert all(r.score == pytest.approx(got[r.doc_id].score) and r.n_known == got[r.doc_id].n_known for r in again)
 
 
+def test_frequent_sequences_are_counted_exactly(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices("abcdefgh", [30, 20, 10, 5, 3, 2, 1, 1], k=rng.randrange(60))) for _ in range(200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    vocabulary = suffix_tree.count_words(docs)
+    words = np.sort(vocabulary.toPandas()["key"].to_numpy().view(np.uint64))
+    everything = np.full(1, 2**64 - 1, np.uint64)
+    monkeypatch.setattr(suffix_tree, "PENDING", 500)  # tasks send many times
+    for length in (1, 2, 4):
+        want = Counter()
+        for t in texts:
+            tokens = ["", *t.split(), ""]
+            want.update(tuple(tokens[i : i + length + 1]) for i in range(len(tokens) - length))
+        # With half of the words unnumbered, their sequences are sent as hashes.
+        for numbered in (words, words[::2]):
+            shared = [spark.sparkContext.broadcast(x) for x in (numbered, (everything, everything))]
+            got = suffix_tree.count_sequences(docs, length, 4, *shared).collect()
+            assert sorted(r.n for r in got) == sorted(n for n in want.values() if n >= suffix_tree.NEXT_COUNT)
+            assert len({r.key for r in got}) == len(got) and len({r.before for r in got}) <= len(got)
+
+
 def test_licenses(spark, empty):
     texts = ["x " * 30 + "Licensed under the APACHE License - version 2.0!", "é Released under the MIT License. Licensed under CC BY-NC 4.0.", "the licence is unclear", None, ""]
     texts.append("This work is licensed under the GNU General Public License, version 3")

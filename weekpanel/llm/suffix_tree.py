@@ -8,7 +8,9 @@ occurrences after it. Distributions are smoothed towards the shorter state, down
 word frequencies at the root. Each token is scored in the longest state that is a suffix of what
 came before it.
 
-These are counts, not shares, so the tree grows with the corpus and is a Spark table. The logarithm
+These are counts, not shares, so the tree grows with the corpus and is a Spark table. Most word
+sequences occur once or twice and are in no table, but they have to be counted. Tasks send them as
+sorted word numbers, a few bytes each, in buckets whose number grows with the corpus. The logarithm
 of a text's probability is a sum over its word sequences of up to ``DEPTH + 1`` tokens: a sequence
 adds what it passes on as a context and what it gains as a next word. The table has that figure by
 the sequence's hash. Its most frequent rows are broadcast, all others are joined; how many are
@@ -18,19 +20,19 @@ from being sent.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekpanel.llm.text import Texts, mix, remainder, slices, words
 from weekpanel.sources.warehouse import new_run_folder
 
-DEPTH = 2
+DEPTH = 4  # at most five, the longest sequence that two packed numbers hold
 CONTEXT_COUNT = 20
 NEXT_COUNT = 3
 DISCOUNT = 0.8  # taken off each count inside a state
@@ -38,6 +40,8 @@ PRIOR = 5.0  # occurrences that a state lends to the shorter state at least
 PAIR_COST = 3.0  # nats that each next word of a state must save
 END_WORD = 0x5851F42D4C957F2D  # stands for the end of a text among the word hashes; with 0, two ends would be one
 PENDING = 1_000_000
+NUMBERED_WORDS = (1 << 21) - 1  # three word numbers fill 63 bits; sequences of other words are sent as hashes
+BUCKET_TOKENS = 1 << 21
 BROADCAST_ROWS = 1 << 22  # 12 bytes each, 20 for single words
 SIEVE_BITS = 22  # a sieve has at most 2^22 numbers of 64 bits
 HELD_OUT_FOLD = 2
@@ -49,10 +53,10 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, found.of_row[1:], np.uint64(END_WORD)), found.of_row + np.arange(len(found.of_row))
 
 
-def joined(before: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Hash of a sequence from the hashes of its parts without the last and without the first token."""
+def joined(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of a sequence from the hashes of all before its last token and of that token."""
     with np.errstate(over="ignore"):
-        return mix(before * np.uint64(0x9E3779B97F4A7C15) + own)
+        return mix(before * np.uint64(0x9E3779B97F4A7C15) + last)
 
 
 def sequences(texts: Texts, depth: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -64,45 +68,131 @@ def sequences(texts: Texts, depth: int) -> tuple[list[np.ndarray], np.ndarray, n
     hashes, offsets = tokens(texts)
     out = [hashes]
     for _ in range(depth):
-        out.append(joined(np.roll(out[-1], 1), out[-1]))
+        out.append(joined(np.roll(out[-1], 1), hashes))
     return out, np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets)), offsets
 
 
-def tally(docs: DataFrame, names: list[str], keys_of: Callable[[Texts], list[np.ndarray]]) -> DataFrame:
-    """How often each key, of one or two columns, occurs over all texts; tasks add up before they send."""
+def add_up(keys: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of the key columns in ascending order, and the sum of ``n`` for each."""
+    order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
+    keys = [k[order] for k in keys]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    first = np.flatnonzero(fresh)
+    return [k[first] for k in keys], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each token (``key``) occurs over all texts; tasks add up before they send."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[list[np.ndarray]] = []
+        pending: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def merge() -> list[np.ndarray]:
-            *keys, n = (np.concatenate(x) for x in zip(*pending, strict=True))
-            order = np.argsort(keys[0] if len(keys) == 1 else joined(*keys))
-            keys = [k[order] for k in keys]
-            fresh = np.ones(len(order), bool)
-            fresh[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-            first = np.flatnonzero(fresh)
-            return [*(k[first] for k in keys), np.add.reduceat(n[order], first) if len(first) else n]
+        def merge() -> tuple[np.ndarray, np.ndarray]:
+            keys, n = (np.concatenate(x) for x in zip(*pending, strict=True))
+            (keys,), n = add_up([keys], n)
+            return keys, n
 
-        def batch_of(columns: list[np.ndarray]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], [*names, "n"])
+        def batch_of(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
         size = 0
         for batch in batches:
             for texts in slices(batch.column("text")):
-                keys = keys_of(texts)
-                pending.append([*keys, np.ones(len(keys[0]), np.int64)])
-                size += len(keys[0])
+                keys, _ = tokens(texts)
+                pending.append((keys, np.ones(len(keys), np.int64)))
+                size += len(keys)
                 if size > 2 * PENDING:
                     pending = [merge()]
                     size = len(pending[0][0])
                     if size > PENDING:
-                        yield batch_of(pending.pop())
+                        yield batch_of(*pending.pop())
                         size = 0
         if pending:
-            yield batch_of(merge())
+            yield batch_of(*merge())
+
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def pack(columns: list[np.ndarray]) -> bytes:
+    """Compresses columns of 64-bit numbers, of which the first ascends, byte by byte."""
+    columns = [np.diff(columns[0], prepend=np.uint64(0)), *columns[1:]]
+    planes = np.stack([x.view(np.uint64) for x in columns]).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
+
+
+def unpack(packed: bytes, width: int, rows: int) -> np.ndarray:
+    """The columns that ``pack`` was given, one per row of the result."""
+    planes = np.frombuffer(pa.Codec("zstd").decompress(packed, width * rows * 8), np.uint8).reshape(width, 8, rows)
+    columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
+    columns[0] = np.cumsum(columns[0])
+    return columns
+
 
-    shape = ", ".join(f"{name} long" for name in [*names, "n"])
-    return docs.select("text").mapInArrow(count, shape).groupBy(*names).agg(F.sum("n").alias("n"))
+def count_sequences(training: DataFrame, length: int, buckets: int, numbered: Broadcast, sieves: Broadcast) -> DataFrame:
+    """Sequences of ``length + 1`` tokens that occur ``NEXT_COUNT`` times: the hashes of all but the
+    last token (``before``), of all but the first (``own``) and of all (``key``), and the count ``n``.
+
+    A sequence goes to a bucket by its hash, so a frequent word's sequences spread over all buckets.
+    """
+    size = length + 1
+    bits = np.uint64(21)
+
+    def send(pending: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys = [np.concatenate(x) for x in zip(*pending, strict=True)]
+        keys, n = add_up(keys, np.ones(len(keys[0]), np.int64))
+        bucket = (mix(np.bitwise_xor.reduce(keys)) & np.uint64(buckets - 1)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        columns, bucket = [x[order] for x in (*keys, n)], bucket[order]
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+        found = [(int(bucket[a]), len(keys), int(b - a), pack([x[a:b] for x in columns])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found, strict=True), (pa.int32(), pa.int32(), pa.int32(), pa.binary()), strict=True)], ["bucket", "width", "size", "packed"])
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts, shorter = sieves.value
+        pending: dict[bool, list[list[np.ndarray]]] = {True: [], False: []}
+        held = {True: 0, False: 0}
+        for batch in batches:
+            for texts in slices(batch.column("text")):
+                found, place, _ = sequences(texts, length)
+                before = np.roll(found[length - 1], 1)
+                at = np.flatnonzero((place >= length - 1) & passes(contexts, before) & passes(shorter, found[length - 1]))
+                number = position(numbered.value, found[0])
+                parts = [number[at - back].astype(np.uint64) for back in range(length, -1, -1)]
+                known = np.all([x < len(numbered.value) for x in parts], axis=0)
+                packed = []
+                for first in range(0, size, 3):
+                    packed.append(np.zeros(int(known.sum()), np.uint64))
+                    for x in parts[first : first + 3]:
+                        packed[-1] = packed[-1] << bits | x[known]
+                other = at[~known]
+                for kind, keys in ((True, packed), (False, [found[length][other], before[other], found[length - 1][other]])):
+                    pending[kind].append(keys)
+                    held[kind] += len(keys[0])
+                    if held[kind] > 4 * PENDING:
+                        yield from send(pending[kind])
+                        pending[kind], held[kind] = [], 0
+        for rest in pending.values():
+            if rest:
+                yield from send(rest)
+
+    def count(group: pa.Table) -> pa.Table:
+        width = group["width"][0].as_py()
+        columns = np.concatenate([unpack(x, width + 1, n) for x, n in zip(group["packed"].to_pylist(), group["size"].to_pylist(), strict=True)], axis=1)
+        keys, n = add_up(list(columns[:-1]), columns[-1].astype(np.int64))
+        keys, n = [k[n >= NEXT_COUNT] for k in keys], n[n >= NEXT_COUNT]
+        if width < 3:
+            words_of = []
+            for first in range(0, size, 3):
+                here = min(3, size - first)
+                words_of += [numbered.value[keys[first // 3] >> np.uint64(21 * (here - 1 - i)) & np.uint64(NUMBERED_WORDS)] for i in range(here)]
+            before, own = reduce(joined, words_of[:-1]), reduce(joined, words_of[1:])
+            keys = [joined(before, words_of[-1]), before, own]
+        return pa.table([*(pa.array(k.view(np.int64)) for k in keys), pa.array(n)], ["key", "before", "own", "n"])
+
+    sent = training.select("text").mapInArrow(follow, "bucket int, width int, size int, packed binary")
+    return sent.groupBy("bucket", "width").applyInArrow(count, "key long, before long, own long, n long")
 
 
 def sieve(keys: DataFrame) -> np.ndarray:
@@ -131,13 +221,7 @@ def position(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == wanted, at, len(sorted_keys))
 
 
-def _with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        before, own = (batch[name].to_numpy().view(np.uint64) for name in ("before", "own"))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(before, own).view(np.int64))], [*batch.schema.names, "key"])
-
-
-def grow(training: DataFrame, shorter: DataFrame, length: int, folder: str) -> tuple[DataFrame, DataFrame]:
+def grow(training: DataFrame, shorter: DataFrame, length: int, folder: str, buckets: int, numbered: Broadcast) -> tuple[DataFrame, DataFrame]:
     """The states with contexts of ``length`` tokens, and all frequent sequences of one token more.
 
     ``shorter`` has the sequences of ``length`` tokens: ``key``, how often they occur (``n``), and
@@ -148,17 +232,7 @@ def grow(training: DataFrame, shorter: DataFrame, length: int, folder: str) -> t
     spark = training.sparkSession
     contexts = shorter.where(F.col("n") >= CONTEXT_COUNT)
     shared = spark.sparkContext.broadcast((sieve(contexts), sieve(shorter)))
-
-    def follow(texts: Texts) -> list[np.ndarray]:
-        found, place, _ = sequences(texts, length - 1)
-        before, own = np.roll(found[-1], 1), found[-1]
-        good = (place >= length - 1) & passes(shared.value[0], before)
-        before, own = before[good], own[good]
-        good = passes(shared.value[1], own)
-        return [before[good], own[good]]
-
-    counted = tally(training, ["before", "own"], follow).where(F.col("n") >= NEXT_COUNT)
-    counted = counted.mapInArrow(_with_key, "before long, own long, n long, key long")
+    counted = count_sequences(training, length, buckets, numbered, shared)
     counted = counted.join(contexts.select(F.col("key").alias("before"), F.col("n").alias("total")), "before")
     counted = counted.join(shorter.select(F.col("key").alias("own"), F.col("log_p").alias("log_shorter")), "own")
     counted.write.parquet(f"{folder}/counted-{length}")
@@ -180,13 +254,13 @@ def grow(training: DataFrame, shorter: DataFrame, length: int, folder: str) -> t
     return states.select(F.col("before").alias("key"), total.alias("n"), F.col("log_pass").alias("value")), spark.read.parquet(f"{folder}/sequences-{length}")
 
 
-def most_frequent(tree: DataFrame) -> Column:
-    """Condition for the most frequent rows of the tree, ``BROADCAST_ROWS`` at most."""
+def most_frequent(tree: DataFrame, limit: int) -> Column:
+    """Condition for the most frequent rows of the tree, ``limit`` at most."""
     band = F.floor(8 * F.log2("n"))
     lowest, rows = 1 << 20, 0
     for b, more in sorted(tree.groupBy(band).count().collect(), reverse=True):
         rows += more
-        if rows > BROADCAST_ROWS:
+        if rows > limit:
             break
         lowest = b
     return band >= lowest
@@ -211,7 +285,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_folder(spark, "suffix-tree")
     training = docs.where(learn_from)
-    tally(training, ["key"], lambda texts: [tokens(texts)[0]]).write.parquet(f"{folder}/words")
+    count_words(training).write.parquet(f"{folder}/words")
     vocabulary = spark.read.parquet(f"{folder}/words")
     figures = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     distinct, total, once, twice = map(int, figures)
@@ -223,14 +297,17 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     nothing = F.lit(0.0)
     parts = [vocabulary.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("gain"), (F.col("log_p") - unseen).alias("value"))]
     shorter = vocabulary.where(F.col("n") >= NEXT_COUNT)
+    numbers = shorter.where(most_frequent(shorter, NUMBERED_WORDS)).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+    numbered = spark.sparkContext.broadcast(np.sort(numbers))
+    buckets = 1 << (total // BUCKET_TOKENS).bit_length()
     for length in range(1, DEPTH + 1):
-        states, shorter = grow(training, shorter, length, folder)
+        states, shorter = grow(training, shorter, length, folder, buckets, numbered)
         parts += [x.select("key", "n", F.lit(0).alias("known"), nothing.alias("gain"), "value") for x in (states, shorter.where("value <> 0"))]
     sums = [F.sum(x).alias(x) for x in ("known", "gain")]
     tree = reduce(DataFrame.union, parts).groupBy("key").agg(F.max("n").alias("n"), *sums, F.sum("value").cast("float").alias("value"))
     tree.write.parquet(f"{folder}/tree")
     tree = spark.read.parquet(f"{folder}/tree")
-    frequent = most_frequent(tree)
+    frequent = most_frequent(tree, BROADCAST_ROWS)
     top = tree.where(frequent)
     words_of = table(top.where("known = 1").select("key", "value", "gain"))
     longer = table(top.where("known = 0").select("key", "value"))

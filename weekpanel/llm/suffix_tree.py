@@ -26,7 +26,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekpanel.llm.text import Texts, mix, remainder, slices, words
@@ -158,8 +158,12 @@ def count_sequences(training: DataFrame, length: int, buckets: int, numbered: Br
                 found, place, _ = sequences(texts, length)
                 before = np.roll(found[length - 1], 1)
                 at = np.flatnonzero((place >= length - 1) & passes(contexts, before) & passes(shorter, found[length - 1]))
-                number = position(numbered.value, found[0])
-                parts = [number[at - back].astype(np.uint64) for back in range(length, -1, -1)]
+                needed = np.zeros(len(place), bool)
+                for back in range(size):
+                    needed[at - back] = True
+                number = np.zeros(len(place), np.uint64)
+                number[needed] = position(numbered.value, found[0][needed])
+                parts = [number[at - back] for back in range(length, -1, -1)]
                 known = np.all([x < len(numbered.value) for x in parts], axis=0)
                 packed = []
                 for first in range(0, size, 3):
@@ -205,6 +209,13 @@ def sieve(keys: DataFrame) -> np.ndarray:
     return out
 
 
+def local_sieve(keys: np.ndarray) -> np.ndarray:
+    """As ``sieve``, for keys in memory."""
+    out = np.zeros(1 << min(SIEVE_BITS, (len(keys) // 4).bit_length()), np.uint64)
+    np.bitwise_or.at(out, (keys & np.uint64(len(out) - 1)).view(np.int64), np.uint64(1) << (keys >> np.uint64(58)))
+    return out
+
+
 def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be in the sieve."""
     at = (keys & np.uint64(len(bits) - 1)).view(np.int64)
@@ -233,25 +244,26 @@ def grow(training: DataFrame, shorter: DataFrame, length: int, folder: str, buck
     contexts = shorter.where(F.col("n") >= CONTEXT_COUNT)
     shared = spark.sparkContext.broadcast((sieve(contexts), sieve(shorter)))
     counted = count_sequences(training, length, buckets, numbered, shared)
+    counted = counted.join(shorter.select(F.col("key").alias("own"), F.col("log_p").alias("log_shorter")), "own").drop("own")
     counted = counted.join(contexts.select(F.col("key").alias("before"), F.col("n").alias("total")), "before")
-    counted = counted.join(shorter.select(F.col("key").alias("own"), F.col("log_p").alias("log_shorter")), "own")
-    counted.write.parquet(f"{folder}/counted-{length}")
-    shared.destroy()
-    counted = spark.read.parquet(f"{folder}/counted-{length}")
 
     n, total, lower = F.col("n"), F.col("total"), F.col("log_shorter")
     share = (n - DISCOUNT) / (total + PRIOR)
     saved = n * (F.log(share) - lower) - PAIR_COST
-    sums = counted.where(saved > 0).groupBy("before", "total").agg(F.sum(n - DISCOUNT).alias("kept"), F.sum("n").alias("seen"), F.sum(saved).alias("saved"))
-    sums = sums.withColumn("log_pass", F.log((total - F.col("kept") + PRIOR) / (total + PRIOR)))
-    states = sums.where(F.col("saved") + (total - F.col("seen")) * F.col("log_pass") > 0).select("before", "total", "log_pass")
-    states.write.parquet(f"{folder}/states-{length}")
-    states = spark.read.parquet(f"{folder}/states-{length}")
+    # The join has brought each context's sequences together: one row for each next word.
+    context = Window.partitionBy("before")
+    kept, seen, saved_by_all = (F.sum(F.when(saved > 0, x)).over(context) for x in (n - DISCOUNT, n, saved))
+    counted = counted.withColumns({"kept": kept, "seen": seen, "saved": saved_by_all}).withColumn("log_pass", F.log((total - F.col("kept") + PRIOR) / (total + PRIOR)))
+    is_state = F.col("saved") + (total - F.col("seen")) * F.col("log_pass") > 0
+    counted = counted.withColumn("log_pass", F.when(is_state, F.col("log_pass")))
 
     passed = lower + F.coalesce("log_pass", F.lit(0.0))
     own = F.when(F.col("log_pass").isNotNull() & (saved > 0), F.log(share + F.exp(passed))).otherwise(passed)
-    counted.join(states.drop("total"), "before", "left").select("key", "n", own.alias("log_p"), (own - passed).alias("value")).write.parquet(f"{folder}/sequences-{length}")
-    return states.select(F.col("before").alias("key"), total.alias("n"), F.col("log_pass").alias("value")), spark.read.parquet(f"{folder}/sequences-{length}")
+    counted.select("key", "n", own.alias("log_p"), (own - passed).alias("value"), "before", "total", "log_pass").write.parquet(f"{folder}/sequences-{length}")
+    shared.destroy()
+    found = spark.read.parquet(f"{folder}/sequences-{length}")
+    states = found.where("log_pass is not null").groupBy(F.col("before").alias("key")).agg(F.max("total").alias("n"), F.max("log_pass").alias("value"))
+    return states, found.select("key", "n", "log_p", "value")
 
 
 def most_frequent(tree: DataFrame, limit: int) -> Column:
@@ -295,26 +307,26 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     vocabulary = vocabulary.withColumn("log_p", F.log((F.col("n") - discount) / max(1, total)))
 
     nothing = F.lit(0.0)
-    parts = [vocabulary.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("gain"), (F.col("log_p") - unseen).alias("value"))]
+    parts = [vocabulary.select("key", "n", F.lit(1).alias("known"), (F.col("log_p") - unseen).alias("value"))]
     shorter = vocabulary.where(F.col("n") >= NEXT_COUNT)
     numbers = shorter.where(most_frequent(shorter, NUMBERED_WORDS)).select("key").toArrow()["key"].to_numpy().view(np.uint64)
     numbered = spark.sparkContext.broadcast(np.sort(numbers))
     buckets = 1 << (total // BUCKET_TOKENS).bit_length()
     for length in range(1, DEPTH + 1):
         states, shorter = grow(training, shorter, length, folder, buckets, numbered)
-        parts += [x.select("key", "n", F.lit(0).alias("known"), nothing.alias("gain"), "value") for x in (states, shorter.where("value <> 0"))]
-    sums = [F.sum(x).alias(x) for x in ("known", "gain")]
-    tree = reduce(DataFrame.union, parts).groupBy("key").agg(F.max("n").alias("n"), *sums, F.sum("value").cast("float").alias("value"))
+        parts += [x.select("key", "n", F.lit(0).alias("known"), "value") for x in (states, shorter.where("value <> 0"))]
+    tree = reduce(DataFrame.union, parts).groupBy("key").agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("value").cast("float").alias("value"))
+    tree = tree.withColumn("gain", F.when(F.col("known") == 1, F.log10(F.col("n") + 1)).otherwise(nothing))
     tree.write.parquet(f"{folder}/tree")
     tree = spark.read.parquet(f"{folder}/tree")
     frequent = most_frequent(tree, BROADCAST_ROWS)
     top = tree.where(frequent)
     words_of = table(top.where("known = 1").select("key", "value", "gain"))
     longer = table(top.where("known = 0").select("key", "value"))
-    shared = spark.sparkContext.broadcast((words_of, longer, sieve(tree.where(~frequent))))
+    shared = spark.sparkContext.broadcast((words_of, longer, local_sieve(longer[0]), sieve(tree.where(~frequent))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of, longer, others = shared.value
+        words_of, longer, likely, others = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for texts in slices(batch.column("text")):
@@ -324,7 +336,9 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                 for length, own in enumerate(found):
                     keys, values, *gains = longer if length else words_of
                     exists = place >= length - 1
-                    at = np.where(exists, position(keys, own), len(keys))
+                    sought = exists & passes(likely, own) if length else exists
+                    at = np.full(len(own), len(keys))
+                    at[sought] = position(keys, own[sought])
                     value += values[at]
                     rare[:, length] = exists & (at == len(keys)) & passes(others, own)
                     if not length:

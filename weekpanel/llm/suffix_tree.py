@@ -174,7 +174,7 @@ def count_sequences(training: DataFrame, length: int, buckets: int, numbered: Br
                 for kind, keys in ((True, packed), (False, [found[length][other], before[other], found[length - 1][other]])):
                     pending[kind].append(keys)
                     held[kind] += len(keys[0])
-                    if held[kind] > 4 * PENDING:
+                    if held[kind] > PENDING:
                         yield from send(pending[kind])
                         pending[kind], held[kind] = [], 0
         for rest in pending.values():

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from weekpanel.llm import near_duplicates as near_duplicates_module
 from weekpanel.llm import language_id, licenses, mixing, perplexity_rules, quality_classifier, suffix_tree, token_counts, web_archive
 from weekpanel.llm.decontamination import contamination
 from weekpanel.llm.near_duplicates import near_duplicates
@@ -57,20 +58,45 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(docs, rows, empty):
-    sets = {r[0]: shingles(r[1]) for r in rows}
+def smallest_linked(sets):
     group = {i: i for i in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
         both = len(sets[a] & sets[b])
         if both and 100 * both >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+def test_near_duplicates(docs, rows, empty):
+    sets = {r[0]: shingles(r[1]) for r in rows}
+    group = smallest_linked(sets)
     got = near_duplicates(docs).collect()
     assert len(got) == len(rows) and len(set(group.values())) < len(group)
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
     assert near_duplicates(empty).count() == 0
 
 
+def test_pages_with_a_common_footer_are_not_all_compared(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates_module, "SHARED", 1)
+    rng = random.Random(3)
+    footer = prose(rng, 60)
+    texts = [f"{prose(rng, 60)} {footer}" for _ in range(80)]
+    for k in range(24):  # two groups of near copies, each a little further from the last
+        near = (texts[k % 2] if k < 2 else texts[-2]).split()
+        near[rng.randrange(60)] = f"changed{k}"
+        texts.append(" ".join(near))
+    sets = {i: shingles(text) for i, text in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    sketched = near_duplicates_module.sketches(docs)
+    together = docs.select("id", F.lit(0).cast("long").alias("cluster"))
+    found = near_duplicates_module.linked_components(docs, sketched, together, f"{scratch}/footers")
+    assert {r.id: r.component for r in found.collect()} == {i: g for i, g in smallest_linked(sets).items() if i != g}
+    rare = spark.read.parquet(f"{scratch}/footers/rare").where("id < 80")
+    assert rare.where("short").groupBy("shingle").count().where("count > 10").count() == 0
+
+
 def test_contamination(spark, docs, rows, empty):
     long = next(r[1] for r in rows if r[1] and len(r[1].split()) == 150).split()
     items = [(1, " ".join(long[20:35]).upper()), (2, "one"), (3, None), (4, "..."), (10, " ".join(long[25:40])), (5, "no such words here")]

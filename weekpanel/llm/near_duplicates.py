@@ -13,9 +13,9 @@ Jaccard similarity is at least ``SIMILARITY``. The join runs in four steps:
    The rest branches on. The result is a set of loose clusters that no link crosses.
 3. Exact links: each document's text goes once to its cluster, where full sets are compared.
    Pairs that are already connected are skipped, so a group of n copies costs about n
-   comparisons. A large cluster is dealt over blocks that share some of its documents; then all
-   documents outside its largest component are compared with every block, which leaves no pair
-   untested that could still join two components.
+   comparisons. A large cluster is dealt over blocks that share some of its documents. Between
+   blocks, documents of different components are compared if they share one of their rarest
+   shingles, as any two linked documents do. So pages with a common footer cost no more than others.
 4. Connected components of the links.
 
 A pair at the threshold shares a small node of at least one tree with probability above
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekpanel.llm.graph import components
@@ -215,21 +215,15 @@ def _linked(similarity: float):
         ids = table["id"].to_numpy()
         order = np.argsort(ids, kind="stable")
         ids, table = ids[order], table.take(order)
-        before = table["label"].to_numpy()
-        label = before.copy()
-        visitor = table["visitor"].to_numpy(zero_copy_only=False)
+        label = ids.copy()
         sketch = _sketch_rows(table["sketch"])
         sets: list[np.ndarray] = []
         for texts in slices(table["text"]):
             hashes, offsets = shingle_sets(texts, SHINGLE_WORDS)
             sets += [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         n = np.array([len(x) for x in sets])
-        all_pairs = not visitor.any() or (label == ids).all()
         for i in range(1, len(ids)):
-            hopeful = (label[:i] != label[i]) & (np.minimum(n[:i], n[i]) >= similarity * np.maximum(n[:i], n[i]))
-            if not all_pairs:
-                hopeful &= visitor[:i] | visitor[i]
-            at = np.flatnonzero(hopeful)
+            at = np.flatnonzero((label[:i] != label[i]) & (np.minimum(n[:i], n[i]) >= similarity * np.maximum(n[:i], n[i])))
             if not len(at):
                 continue
             alike = (sketch[at] == sketch[i]).mean(axis=1)
@@ -239,13 +233,56 @@ def _linked(similarity: float):
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * shared >= round(100 * similarity) * (n[i] + n[j] - shared):
                     label[(label == label[i]) | (label == label[j])] = min(label[i], label[j])
-        # One link from each label to the smallest one it is connected to.
-        changed = np.unique(np.stack([before, label])[:, before != label], axis=1)
-        return pa.table({"a": pa.array(changed[0], pa.int64()), "b": pa.array(changed[1], pa.int64())})
+        # One link from each document to the smallest one it is connected to.
+        changed = ids != label
+        return pa.table({"a": pa.array(ids[changed]), "b": pa.array(label[changed])})
 
     return link
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in slices(batch.column("text")):
+            hashes, offsets = shingle_sets(texts, SHINGLE_WORDS)
+            sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(texts.first, texts.rows), sets], ["id", "shingles"])
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which each document (``id``, ``shingles``) meets its partners.
+
+    With every set in the same order, rarest first, two sets that share enough shingles share one
+    near the start of both. Of the larger set this start is longer; ``short`` marks the part that
+    counts if the document is the smaller of the two. Shingles that only one document has take up
+    places, but nobody can be met by them.
+    """
+    n = F.size("shingles").cast("long")
+    rows = sets.select("id", n.alias("n"), F.explode("shingles").alias("shingle"))
+    rows = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1"), "shingle")
+    own = Window.partitionBy("id")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("docs", "shingle"))
+    rows = rows.withColumn("place", place)
+    start = F.expr(f"n - ({percent} * n + 99) div 100 + 1")
+    short = F.expr(f"n - (2 * {percent} * n + {99 + percent}) div {100 + percent} + 1")
+    return rows.where(F.col("place") <= start).select("shingle", "id", "n", (F.col("place") <= short).alias("short"))
+
+
+def _meetings(rare: DataFrame, labels: DataFrame, percent: int, lowest: bool) -> DataFrame:
+    """Pairs of documents with different labels that meet by a rare shingle: all of them, or, with
+    ``lowest``, each document's with the smallest id that has the shingle."""
+    rows = rare.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    groups = rows.groupBy("shingle", "label").agg(F.count("*").alias("rows"), F.min("id").alias("low"))
+    groups = groups.groupBy("shingle").agg(F.max(F.struct("rows", "label"))["label"].alias("top"), F.min("low").alias("low"), F.count("*").alias("labels"))
+    rows = rows.join(groups.where("labels > 1"), "shingle")
+    # Most documents with a shingle are often connected already, so only the others look for partners.
+    seekers = rows if lowest else rows.where("label <> top")
+    others = rows.where("id = low") if lowest else rows
+    others = others.select("shingle", *(F.col(x).alias(f"other_{x}") for x in ("id", "n", "short", "label")))
+    fits = F.expr(f"(n <= other_n and short and 100 * n >= {percent} * other_n) or (other_n <= n and other_short and 100 * other_n >= {percent} * n)")
+    met = seekers.join(others, "shingle").where("label <> other_label").where(fits)
+    return met.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
+
+
 def linked_components(docs: DataFrame, sets: DataFrame, clusters: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame:
     """Components of the verified links: ``id`` and ``component`` of all but each one's smallest id."""
     spark = docs.sparkSession
@@ -260,45 +297,38 @@ def linked_components(docs: DataFrame, sets: DataFrame, clusters: DataFrame, fol
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     split = members.where("blocks > 1")
-    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns = ["cluster", "part", "block", "id", "label", "visitor", "sketch", "text"]
-    shape = "a long, b long"
-
+    columns = ["cluster", "block", "id", "sketch", "text"]
     guests = (
         split.where(F.pmod(F.xxhash64("id", F.lit(1)), "members") < SHARED)
         .withColumn("home", F.col("block"))
-        .withColumn("block", everywhere)
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .where("block <> home")
     )
-    own = members.withColumns({"part": F.lit(0).cast("long"), "label": F.col("id"), "visitor": F.lit(False)})
-    guests = guests.withColumns({"part": F.lit(0).cast("long"), "label": F.col("id"), "visitor": F.lit(True)})
-    links = own.select(columns).union(guests.select(columns)).groupBy("cluster", "part", "block").applyInArrow(_linked(similarity), shape)
+    links = members.select(columns).union(guests.select(columns)).groupBy("cluster", "block").applyInArrow(_linked(similarity), "a long, b long")
     links.write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    found = components(links, f"{folder}/blocks")
+    found = components(spark.read.parquet(f"{folder}/links"), f"{folder}/blocks")
     if split.isEmpty():
         return found
 
-    # Documents outside the largest component of a split cluster meet every block of it.
-    split = split.join(found, "id", "left").withColumn("label", F.coalesce("component", "id"))
-    groups = split.groupBy("cluster", "label").agg(F.count("*").alias("n"))
-    largest = groups.groupBy("cluster").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("all"))
-    largest = largest.select("cluster", F.col("top.label").alias("top"), F.ceil((F.col("all") - F.col("top.n")) / BLOCK).alias("parts"))
-    split = split.join(largest, "cluster").where("parts > 0")
-    outside = (
-        split.where("label <> top")
-        .withColumn("part", F.pmod(F.xxhash64("id", F.lit(2)), "parts"))
-        .withColumn("home", F.col("block"))
-        .withColumn("block", everywhere)
-        .withColumn("visitor", F.lit(True))
-    )
-    hosts = split.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumn("visitor", F.lit(False))
-    more = outside.select(columns).union(hosts.select(columns)).groupBy("cluster", "part", "block").applyInArrow(_linked(similarity), shape)
-    more.write.parquet(f"{folder}/more-links")
-    more = spark.read.parquet(f"{folder}/more-links")
-    if more.isEmpty():
-        return found
-    return components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), f"{folder}/joined")
+    # Links between blocks: whatever may still join two components meets by a rare shingle.
+    percent = round(100 * similarity)
+    split.select("id", "text").mapInArrow(_shingles, "id long, shingles array<long>").write.parquet(f"{folder}/shingles")
+    full = spark.read.parquet(f"{folder}/shingles")
+    rare_shingles(full, percent).write.parquet(f"{folder}/rare")
+    rare = spark.read.parquet(f"{folder}/rare")
+    for step, lowest in (("lowest", True), ("all", False)):
+        labels = found.select("id", F.col("component").alias("label"))
+        # A pair is a few bytes but long to compare, so pairs are dealt by number and not by size.
+        pairs = _meetings(rare, labels, percent, lowest).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        for end in ("a", "b"):
+            pairs = pairs.join(full.select(F.col("id").alias(end), F.col("shingles").alias(f"of_{end}")), end)
+        shared = F.size(F.array_intersect("of_a", "of_b"))
+        linked = (100 + percent) * shared >= percent * (F.size("of_a") + F.size("of_b"))
+        pairs.where(linked).select("a", "b").write.parquet(f"{folder}/links-{step}")
+        more = spark.read.parquet(f"{folder}/links-{step}")
+        if not more.isEmpty():
+            found = components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), f"{folder}/joined-{step}")
+    return found
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:

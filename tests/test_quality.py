@@ -100,6 +100,18 @@ def test_gate_each_file_drops_whole_files(spark):
     assert [r.file_id for r in fails.collect()] == [1]
 
 
+def test_gate_each_file_moves_no_lines(spark, scratch, capsys):
+    sheet(spark, [line("2012-12-30", "ACRE", "GASOLINA COMUM")]).write.parquet(f"{scratch}/sheet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the landing were large
+    try:
+        gate_each_file(spark.read.parquet(f"{scratch}/sheet"), RULES)[0].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_failures_by_file_reports_smallest_value(spark):
     rows = [
         line("2012-12-30", "acre", "GASOLINA COMUM", file_id=7, row=19),

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.conftest import line, sheet
+from weekpanel.operators import staging
 from weekpanel.operators.staging import dedup_lines, normalize, upsert
 from weekpanel.schemas import STAGING_SCHEMA
 
@@ -91,3 +92,15 @@ def test_upsert_is_idempotent_and_keys_stay_unique(spark, old, new):
     assert {(r[3], r[0]): r[7] for r in a} == {
         (s, base + dt.timedelta(weeks=w)): p for (s, w), p in {**old, **new}.items()
     }
+
+
+def test_outdated_deliveries_are_not_sorted(spark, monkeypatch):
+    files = [(i, dt.datetime(2013, 2, i)) for i in range(1, 9)] + [(9, None)]
+    states = ["ACRE", "BAHIA", None]
+    rows = [line("2013-01-06", s, "ETANOL", retail=float(i), file_id=i) for i, _ in files for s in states if (i, s) != (8, "BAHIA")]
+    landed = sheet(spark, rows).join(spark.createDataFrame(files, "file_id long, _landed timestamp"), "file_id")
+    landed = landed.withColumn("_ts", landed["data_inicial"])
+    expected = {("ACRE", 8), ("BAHIA", 7), (None, 8), ("ACRE", 9), ("BAHIA", 9), (None, 9)}
+    assert {(r.estado, r.file_id) for r in staging.without_outdated(landed).collect()} == expected
+    monkeypatch.setattr(staging, "NEWEST_GROUPS", 1)  # all share a group, whose earliest is BAHIA's
+    assert {(r.estado, r.file_id) for r in staging.without_outdated(landed).collect()} == expected | {("ACRE", 7), (None, 7)}

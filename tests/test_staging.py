@@ -104,3 +104,12 @@ def test_outdated_deliveries_are_not_sorted(spark, monkeypatch):
     assert {(r.estado, r.file_id) for r in staging.without_outdated(landed).collect()} == expected
     monkeypatch.setattr(staging, "NEWEST_GROUPS", 1)  # all share a group, whose earliest is BAHIA's
     assert {(r.estado, r.file_id) for r in staging.without_outdated(landed).collect()} == expected | {("ACRE", 7), (None, 7)}
+
+
+def test_one_row_per_workbook_is_sorted_after_the_shuffle_only(spark, capsys):
+    files = spark.createDataFrame([(1, dt.datetime(2013, 1, 10))], "file_id long, landed_at timestamp")
+    rows = sheet(spark, [line("2013-01-06", "ACRE", "ETANOL"), line("2013-01-06", "ACRE", "ETANOL", retail=4.0, row=20)])
+    chosen = dedup_lines(rows, files, within=["file_id"])
+    chosen.explain()
+    assert "WindowGroupLimit" not in capsys.readouterr().out
+    assert [r.preco_medio_revenda for r in chosen.collect()] == [4.0]

@@ -97,6 +97,25 @@ def test_pages_with_a_common_footer_are_not_all_compared(spark, scratch, monkeyp
     assert rare.where("short").groupBy("shingle").count().where("count > 10").count() == 0
 
 
+def test_near_copies_that_differ_too_much_do_not_meet(spark):
+    # One made-up text in versions with one or six changed words; only those with one are linked.
+    rng = random.Random(5)
+    base, texts = prose(rng, 150).split(), []
+    for k in range(120):
+        changed = list(base)
+        for at in rng.sample(range(5, 145, 10), 1 + k % 2 * 5):
+            changed[at] = f"changed{k}x{at}"
+        texts.append(" ".join(changed))
+    sets = [shingles(text) for text in texts]
+    linked = {(b, a) for a, b in itertools.combinations(range(120), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    numbers = {s: i for i, s in enumerate(sorted(set().union(*sets)))}
+    full = spark.createDataFrame([(i, [numbers[x] for x in s]) for i, s in enumerate(sets)], "id long, shingles array<long>")
+    rare = near_duplicates_module.rare_shingles(full, 75)
+    nobody = spark.createDataFrame([], "id long, label long")
+    met = {(r.a, r.b) for r in near_duplicates_module._meetings(rare, nobody, 75, False).collect()}
+    assert len(linked) == 60 * 59 // 2 and met == linked
+
+
 def test_contamination(spark, docs, rows, empty):
     long = next(r[1] for r in rows if r[1] and len(r[1].split()) == 150).split()
     items = [(1, " ".join(long[20:35]).upper()), (2, "one"), (3, None), (4, "..."), (10, " ".join(long[25:40])), (5, "no such words here")]

@@ -252,9 +252,9 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles by which each document (``id``, ``shingles``) meets its partners.
 
     With every set in the same order, rarest first, two sets that share enough shingles share one
-    near the start of both. Of the larger set this start is longer; ``short`` marks the part that
-    counts if the document is the smaller of the two. Shingles that only one document has take up
-    places, but nobody can be met by them.
+    near the start of both. ``place`` counts from the start, and ``short`` marks the part that
+    counts if the document is the smaller of the two; if it is the larger one, it has a longer start.
+    Shingles that only one document has take up places, but nobody can be met by them.
     """
     n = F.size("shingles").cast("long")
     rows = sets.select("id", n.alias("n"), F.explode("shingles").alias("shingle"))
@@ -264,21 +264,27 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     rows = rows.withColumn("place", place)
     start = F.expr(f"n - ({percent} * n + 99) div 100 + 1")
     short = F.expr(f"n - (2 * {percent} * n + {99 + percent}) div {100 + percent} + 1")
-    return rows.where(F.col("place") <= start).select("shingle", "id", "n", (F.col("place") <= short).alias("short"))
+    return rows.where(F.col("place") <= start).select("shingle", "id", "n", "place", (F.col("place") <= short).alias("short"))
 
 
 def _meetings(rare: DataFrame, labels: DataFrame, percent: int, lowest: bool) -> DataFrame:
     """Pairs of documents with different labels that meet by a rare shingle: all of them, or, with
-    ``lowest``, each document's with the smallest id that has the shingle."""
+    ``lowest``, each document's with the smallest id that has the shingle.
+
+    Linked documents share a number of shingles that follows from their sizes. The first one that they
+    share has all others behind it in both sets, so it must leave room for them in each. Near copies
+    that differ too much have so many shingles of their own before it that they do not meet.
+    """
     rows = rare.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    groups = rows.groupBy("shingle", "label").agg(F.count("*").alias("rows"), F.min("id").alias("low"))
-    groups = groups.groupBy("shingle").agg(F.max(F.struct("rows", "label"))["label"].alias("top"), F.min("low").alias("low"), F.count("*").alias("labels"))
-    rows = rows.join(groups.where("labels > 1"), "shingle")
+    groups = rows.groupBy("shingle", "label").agg(F.count("*").alias("rows"), F.min("id").alias("low"), F.max("short").alias("short"))
+    groups = groups.groupBy("shingle").agg(F.max(F.struct("rows", "label"))["label"].alias("top"), F.min("low").alias("low"), F.count("*").alias("labels"), F.max("short").alias("counts"))
+    rows = rows.join(groups.where("labels > 1 and counts").drop("counts"), "shingle")
     # Most documents with a shingle are often connected already, so only the others look for partners.
     seekers = rows if lowest else rows.where("label <> top")
     others = rows.where("id = low") if lowest else rows
-    others = others.select("shingle", *(F.col(x).alias(f"other_{x}") for x in ("id", "n", "short", "label")))
-    fits = F.expr(f"(n <= other_n and short and 100 * n >= {percent} * other_n) or (other_n <= n and other_short and 100 * other_n >= {percent} * n)")
+    others = others.select("shingle", *(F.col(x).alias(f"other_{x}") for x in ("id", "n", "place", "label")))
+    shared = f"({percent} * (n + other_n) + {99 + percent}) div {100 + percent}"
+    fits = F.expr(f"least(n - place, other_n - other_place) + 1 >= {shared}")
     met = seekers.join(others, "shingle").where("label <> other_label").where(fits)
     return met.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
 

@@ -39,6 +39,8 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 
         both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         hung = both.where("b > a").join(lowest(both, F.least(F.min("b"), F.col("a"))), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        hung.write.parquet(f"{path}-hung")  # used twice below
+        hung = spark.read.parquet(f"{path}-hung")
         pairs = F.inline(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
         edges = hung.join(lowest(hung, F.min("b")), "a").select(pairs).where("a <> b").distinct()
     raise RuntimeError(f"links did not settle within {MAX_STEPS} steps")

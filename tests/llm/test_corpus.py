@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from weekpanel.llm import near_duplicates as near_duplicates_module
 from weekpanel.llm import language_id, licenses, mixing, perplexity_rules, quality_classifier, suffix_tree, token_counts, web_archive
 from weekpanel.llm.decontamination import contamination
+from weekpanel.llm.graph import components
 from weekpanel.llm.near_duplicates import near_duplicates
 from weekpanel.llm.perplexity_rules import document_rules
 from weekpanel.llm.text import slices
@@ -116,6 +117,17 @@ def test_near_copies_that_differ_too_much_do_not_meet(spark):
     assert len(linked) == 60 * 59 // 2 and met == linked
 
 
+def test_links_of_a_large_component_are_soon_few(spark, scratch):
+    # 500 ids with links to half of the same 12 others each, and a chain.
+    rng = random.Random(6)
+    links = [(i, other) for i in range(12, 512) for other in rng.sample(range(12), 6)]
+    links += [(i, i + 1) for i in range(600, 640)]
+    found = components(spark.createDataFrame(links, "a long, b long"), f"{scratch}/links")
+    assert {r.id: r.component for r in found.collect()} == dict.fromkeys(range(1, 512), 0) | dict.fromkeys(range(601, 641), 600)
+    written = {name: spark.read.parquet(f"{scratch}/links/{name}").count() for name in os.listdir(f"{scratch}/links")}
+    assert written.pop("step-0") == len(links) and max(written.values()) < 700
+
+
 def test_contamination(spark, docs, rows, empty):
     long = next(r[1] for r in rows if r[1] and len(r[1].split()) == 150).split()
     items = [(1, " ".join(long[20:35]).upper()), (2, "one"), (3, None), (4, "..."), (10, " ".join(long[25:40])), (5, "no such words here")]

@@ -12,11 +12,12 @@ BROADCAST_LINKS = 500_000  # up to 8 MB of ids; longer tables are joined by a sh
 def components(links: DataFrame, folder: str) -> DataFrame:
     """Smallest reachable id of every linked id.
 
-    ``links`` has integer columns ``a`` and ``b``. Each step first hangs an id's larger
-    neighbours under its smallest one, then the smaller ones too, until every component is a
-    star around its smallest id (a logarithmic number of steps). Steps are aggregations and
-    equi-joins, so an id with very many links is split like any skewed join. Every step is
-    written below ``folder``; a lost executor costs at most one step.
+    ``links`` has integer columns ``a`` and ``b``. Each step first hangs an id's smaller
+    neighbours under its smallest one, then the larger ones too, until every component is a
+    star around its smallest id (a logarithmic number of steps). In a large component most ids
+    have links to the same few others, so the first half of a step leaves about one link for each
+    id. Steps are aggregations and equi-joins, so an id with very many links is split like any
+    skewed join. Every step is written below ``folder``; a lost executor costs at most one step.
 
     Returns ``id`` and ``component`` for ids that are not the smallest of their component.
     """
@@ -33,14 +34,15 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         if not open_ids:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
-        def lowest(pairs: DataFrame, value, small: bool = count <= BROADCAST_LINKS) -> DataFrame:
-            found = pairs.groupBy("a").agg(value.alias("low"))
+        def lowest(pairs: DataFrame, small: bool = count <= BROADCAST_LINKS) -> DataFrame:
+            found = pairs.groupBy("a").agg(F.min("b").alias("low"))
             return F.broadcast(found) if small else found
 
-        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        hung = both.where("b > a").join(lowest(both, F.least(F.min("b"), F.col("a"))), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        # In every link ``a`` is the larger id.
+        others = edges.join(lowest(edges), "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        hung = edges.groupBy("a").agg(F.min("b").alias("b")).union(others).distinct()
         hung.write.parquet(f"{path}-hung")  # used twice below
         hung = spark.read.parquet(f"{path}-hung")
-        pairs = F.inline(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
-        edges = hung.join(lowest(hung, F.min("b")), "a").select(pairs).where("a <> b").distinct()
+        above = lowest(hung).withColumnRenamed("a", "b")
+        edges = hung.join(above, "b", "left").select("a", F.coalesce("low", "b").alias("b")).distinct()
     raise RuntimeError(f"links did not settle within {MAX_STEPS} steps")

@@ -7,9 +7,11 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -347,6 +349,29 @@ def test_frequent_sequences_are_counted_exactly(spark, monkeypatch):
             assert len({r.key for r in got}) == len(got) and len({r.before for r in got}) <= len(got)
 
 
+def test_sieves_let_few_other_keys_pass(spark):
+    keys = np.random.default_rng(3).integers(0, 2**64, 130_000, dtype=np.uint64)
+    own, others = keys[:30_000], keys[30_000:]
+    local = suffix_tree.local_sieve(own)
+    assert np.array_equal(local, suffix_tree.sieve(spark.createDataFrame(pd.DataFrame({"key": own.view(np.int64)}))))
+    assert suffix_tree.passes(local, own).all() and suffix_tree.passes(local, others).mean() < 0.02
+
+
+def test_scoring_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {x for x in found.split("\n") if "/shuffle_" in x}
+
+    docs = spark.createDataFrame([(i, f"a b c {i % 7} " * 20) for i in range(100)], "doc_id long, text string")
+    before = shuffle_files()
+    scored = suffix_tree.score_texts(docs, F.lit(True))
+    until = time.monotonic() + 20  # Spark removes them in the background
+    while (left := shuffle_files() - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left and scored.count() == 100
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_licenses(spark, empty):
     texts = ["x " * 30 + "Licensed under the APACHE License - version 2.0!", "é Released under the MIT License. Licensed under CC BY-NC 4.0.", "the licence is unclear", None, ""]
     texts.append("This work is licensed under the GNU General Public License, version 3")

@@ -15,7 +15,7 @@ of a text's probability is a sum over its word sequences of up to ``DEPTH + 1``
 adds what it passes on as a context and what it gains as a next word. The table has that figure by
 the sequence's hash. Its most frequent rows are broadcast, all others are joined; how many are
 broadcast changes no result. Sieves of a fixed largest size keep most sequences that cannot be in a table
-from being sent.
+from being sent. Each step's shuffle files go when it is done, so they never add up on disk.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekpanel.llm.text import Texts, mix, remainder, slices, words
-from weekpanel.sources.warehouse import new_run_folder
+from weekpanel.sources.warehouse import new_run_folder, short_lived_shuffles
 
 DEPTH = 4  # at most five, the longest sequence that two packed numbers hold
 CONTEXT_COUNT = 20
@@ -200,26 +200,32 @@ def count_sequences(training: DataFrame, length: int, buckets: int, numbered: Br
 
 
 def sieve(keys: DataFrame) -> np.ndarray:
-    """One bit for each ``key``; other keys may share it, so a sieve never misses a key."""
+    """Two bits for each ``key``; other keys may share both, so a sieve never misses a key."""
     size = 1 << min(SIEVE_BITS, (keys.count() // 4).bit_length())
-    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")
-    found = keys.groupBy(F.col("key").bitwiseAND(F.lit(size - 1)).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int)) | shiftleft(1L, cast(shiftrightunsigned(key, 52) & 63 as int))")
+    found = keys.groupBy(F.col("key").bitwiseAND(F.lit(size - 1)).alias("at")).agg(F.bit_or(bits).alias("bits")).toArrow()
     out = np.zeros(size, np.uint64)
     out[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return out
 
 
+def bits_of(keys: np.ndarray) -> np.ndarray:
+    """The two bits that stand for each key in its number of a sieve."""
+    one = np.uint64(1)
+    return one << (keys >> np.uint64(58)) | one << (keys >> np.uint64(52) & np.uint64(63))
+
+
 def local_sieve(keys: np.ndarray) -> np.ndarray:
     """As ``sieve``, for keys in memory."""
     out = np.zeros(1 << min(SIEVE_BITS, (len(keys) // 4).bit_length()), np.uint64)
-    np.bitwise_or.at(out, (keys & np.uint64(len(out) - 1)).view(np.int64), np.uint64(1) << (keys >> np.uint64(58)))
+    np.bitwise_or.at(out, (keys & np.uint64(len(out) - 1)).view(np.int64), bits_of(keys))
     return out
 
 
 def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be in the sieve."""
-    at = (keys & np.uint64(len(bits) - 1)).view(np.int64)
-    return (bits[at] >> (keys >> np.uint64(58)) & np.uint64(1)).astype(bool)
+    wanted = bits_of(keys)
+    return bits[(keys & np.uint64(len(bits) - 1)).view(np.int64)] & wanted == wanted
 
 
 def position(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -253,17 +259,17 @@ def grow(training: DataFrame, shorter: DataFrame, length: int, folder: str, buck
     # The join has brought each context's sequences together: one row for each next word.
     context = Window.partitionBy("before")
     kept, seen, saved_by_all = (F.sum(F.when(saved > 0, x)).over(context) for x in (n - DISCOUNT, n, saved))
-    counted = counted.withColumns({"kept": kept, "seen": seen, "saved": saved_by_all}).withColumn("log_pass", F.log((total - F.col("kept") + PRIOR) / (total + PRIOR)))
+    counted = counted.withColumns({"kept": kept, "seen": seen, "saved": saved_by_all, "one": F.max("key").over(context)}).withColumn("log_pass", F.log((total - F.col("kept") + PRIOR) / (total + PRIOR)))
     is_state = F.col("saved") + (total - F.col("seen")) * F.col("log_pass") > 0
     counted = counted.withColumn("log_pass", F.when(is_state, F.col("log_pass")))
 
     passed = lower + F.coalesce("log_pass", F.lit(0.0))
     own = F.when(F.col("log_pass").isNotNull() & (saved > 0), F.log(share + F.exp(passed))).otherwise(passed)
-    counted.select("key", "n", own.alias("log_p"), (own - passed).alias("value"), "before", "total", "log_pass").write.parquet(f"{folder}/sequences-{length}")
+    state = F.when(F.col("log_pass").isNotNull() & (F.col("key") == F.col("one")), F.struct(F.col("before").alias("key"), F.col("total").alias("n"), F.col("log_pass").alias("value")))
+    counted.select("key", "n", own.alias("log_p"), (own - passed).alias("value"), state.alias("state")).write.parquet(f"{folder}/sequences-{length}")
     shared.destroy()
     found = spark.read.parquet(f"{folder}/sequences-{length}")
-    states = found.where("log_pass is not null").groupBy(F.col("before").alias("key")).agg(F.max("total").alias("n"), F.max("log_pass").alias("value"))
-    return states, found.select("key", "n", "log_p", "value")
+    return found.where("state is not null").select("state.*"), found.select("key", "n", "log_p", "value")
 
 
 def most_frequent(tree: DataFrame, limit: int) -> Column:
@@ -286,17 +292,13 @@ def table(rows: DataFrame) -> list[np.ndarray]:
     return [keys[order], *(np.append(found[name].to_numpy()[order], found[name].type.to_pandas_dtype()(0)) for name in found.column_names[1:])]
 
 
-def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
-    """Scores every row of ``docs`` (doc_id, text) with models of the rows in ``learn_from``.
+def grow_tree(training: DataFrame, folder: str) -> tuple[DataFrame, int, int, float]:
+    """The tree, how many tokens and distinct tokens it was learned from, and the log probability of an unseen word.
 
-    ``n_tokens`` counts words and one end per text, ``n_known`` those seen in training,
-    ``train_tokens`` all training tokens. ``base_score`` is the log10 probability of the text under
-    word frequencies with add-one smoothing, ``score`` that under the suffix tree. NULL and empty
-    texts consist of their end alone. Without training rows all counts and scores are zero.
+    A sequence that is a word, a context and a next word has a row for each (``key``, ``n``,
+    ``known``, ``value``, ``gain``), whose figures add up.
     """
-    spark = docs.sparkSession
-    folder = new_run_folder(spark, "suffix-tree")
-    training = docs.where(learn_from)
+    spark = training.sparkSession
     count_words(training).write.parquet(f"{folder}/words")
     vocabulary = spark.read.parquet(f"{folder}/words")
     figures = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
@@ -306,7 +308,6 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     unseen = float(np.log(discount * distinct / total)) if total else 0.0
     vocabulary = vocabulary.withColumn("log_p", F.log((F.col("n") - discount) / max(1, total)))
 
-    nothing = F.lit(0.0)
     parts = [vocabulary.select("key", "n", F.lit(1).alias("known"), (F.col("log_p") - unseen).alias("value"))]
     shorter = vocabulary.where(F.col("n") >= NEXT_COUNT)
     numbers = shorter.where(most_frequent(shorter, NUMBERED_WORDS)).select("key").toArrow()["key"].to_numpy().view(np.uint64)
@@ -315,12 +316,19 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     for length in range(1, DEPTH + 1):
         states, shorter = grow(training, shorter, length, folder, buckets, numbered)
         parts += [x.select("key", "n", F.lit(0).alias("known"), "value") for x in (states, shorter.where("value <> 0"))]
-    tree = reduce(DataFrame.union, parts).groupBy("key").agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("value").cast("float").alias("value"))
-    tree = tree.withColumn("gain", F.when(F.col("known") == 1, F.log10(F.col("n") + 1)).otherwise(nothing))
-    tree.write.parquet(f"{folder}/tree")
-    tree = spark.read.parquet(f"{folder}/tree")
+    numbered.destroy()
+    tree = reduce(DataFrame.union, parts)
+    return tree.withColumn("gain", F.when(F.col("known") == 1, F.log10(F.col("n") + 1)).otherwise(F.lit(0.0))), total, distinct, unseen
+
+
+def look_up(docs: DataFrame, tree: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each text's sums over the most frequent rows of the tree, with the keys that may be among the others, and those others."""
+    spark = docs.sparkSession
+    # All rows of a key have the same count, so they are on the same side.
     frequent = most_frequent(tree, BROADCAST_ROWS)
-    top = tree.where(frequent)
+    top = tree.where(frequent).groupBy("key").agg(F.max("known").alias("known"), F.sum("value").cast("float").alias("value"), F.sum("gain").alias("gain"))
+    top.write.parquet(f"{folder}/frequent")
+    top = spark.read.parquet(f"{folder}/frequent")
     words_of = table(top.where("known = 1").select("key", "value", "gain"))
     longer = table(top.where("known = 0").select("key", "value"))
     shared = spark.sparkContext.broadcast((words_of, longer, local_sieve(longer[0]), sieve(tree.where(~frequent))))
@@ -352,8 +360,24 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                 row += texts.rows
 
     docs.select("doc_id", "text").mapInArrow(score, "doc_id long, row long, n_tokens long, known long, gain double, value double, rare array<long>").write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(tree.where(~frequent), "key")
+    shared.destroy()
+    return spark.read.parquet(f"{folder}/scored"), tree.where(~frequent)
+
+
+def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
+    """Scores every row of ``docs`` (doc_id, text) with models of the rows in ``learn_from``.
+
+    ``n_tokens`` counts words and one end per text, ``n_known`` those seen in training,
+    ``train_tokens`` all training tokens. ``base_score`` is the log10 probability of the text under
+    word frequencies with add-one smoothing, ``score`` that under the suffix tree. NULL and empty
+    texts consist of their end alone. Without training rows all counts and scores are zero.
+    """
+    folder = new_run_folder(docs.sparkSession, "suffix-tree")
+    with short_lived_shuffles(docs.sparkSession):
+        tree, total, distinct, unseen = grow_tree(docs.where(learn_from), folder)
+        scored, others = look_up(docs, tree, folder)
+    nothing = F.lit(0.0)
+    rare = scored.select("row", F.explode("rare").alias("key")).join(others, "key")
     rare = rare.groupBy("row").agg(*(F.sum(x).alias(f"more_{x}") for x in ("known", "gain", "value")))
     return scored.join(rare, "row", "left").select(
         "doc_id",
